@@ -24,6 +24,47 @@ from auditlens.sources.schemas import FINDING_COLUMNS
 
 FAILED_LOGIN_ACTIONS = ("DATABASE AUTHENTICATION FAILED", "LOGIN FAILED")
 
+# Fixed wording of each detection: (reason, recommended action).  Reasons
+# that state a count, hour or label end with the text after the number.
+WORDING = {
+    "high_risk_statement": ("Statement destroys data or changes privileges",
+                            "Match the change to an approved ticket and confirm the actor"),
+    "sensitive_by_standard_user": ("A non-privileged account touched a catalogued sensitive table",
+                                   "Check the business need and the account's entitlements"),
+    "failed_login_burst": (" failed authentications within 5 minutes",
+                           "Look for password spraying or a misconfigured client; consider lockout"),
+    "break_glass_used": ("The emergency break-glass account was used or named",
+                         "Confirm an approved incident and rotate the credentials afterwards"),
+    "permission_escalation": ("A grant, role membership or permission changed",
+                              "Verify the approval and that the grantee should hold the permission"),
+    "schema_tampering": ("Objects or principals were structurally changed",
+                         "Find the change record and confirm the actor was authorised"),
+    "sensitive_access_anomaly": (
+        "First access to the sensitive customer table for this user and object compared with "
+        "the baseline week",
+        "Confirm the business reason and compare with peers in the same role"),
+    "outside_working_hours": ("Activity at %d:00 UTC is outside the expected hours %d-%d",
+                              "Check for on-call or batch work and how sensitive the objects were"),
+    "out_of_role_access": ("' schema allowed for the role",
+                           "Review segregation of duties and confirm the access was authorised"),
+    "privileged_unusual_object": (
+        "A privileged account touched a business-sensitive object it does not normally use",
+        "Privileged access is allowed but unusual here; confirm the task"),
+    "object_enumeration": (" distinct objects touched within 5 minutes",
+                           "Look for schema discovery ahead of data exfiltration"),
+    "risky_statement_anomaly": ("A high-risk DDL, DCL or DML statement ran",
+                                "Confirm change control and authorisation"),
+    "break_glass_activity": ("The break-glass account was active",
+                             "Confirm an approved incident and rotate the credentials"),
+    "vip_access_spike": (" access(es) to VIP, salary or credit fields within 10 minutes",
+                         "Confirm the justification for handling VIP records"),
+    "cross_domain_access": ("Cross-domain access: ",
+                            "Review segregation of duties and the justification for the access"),
+    "volume_anomaly": ("Query volume departs from the user's own trend-adjusted baseline",
+                       "Review what was queried and check for bulk export"),
+}
+
+
 
 def _lit(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
@@ -75,16 +116,14 @@ def high_risk_statement(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     """Destructive or privilege-changing statements, or deletes on money tables."""
     return as_findings(audit.where(high_risk_rule(policy)), "High-risk statement",
                        "HighRiskStatement", 80,
-                       "Statement destroys data or changes privileges",
-                       "Match the change to an approved ticket and confirm the actor")
+                       *WORDING["high_risk_statement"])
 
 
 def sensitive_by_standard_user(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Standard accounts touching the core sensitive tables."""
     return as_findings(audit.where(standard_sensitive(policy)),
                        "Normal user accessing sensitive table", "SensitiveDataAccess", 75,
-                       "A non-privileged account touched a catalogued sensitive table",
-                       "Check the business need and the account's entitlements")
+                       *WORDING["sensitive_by_standard_user"])
 
 
 def failed_login_burst(audit: DataFrame, n: int = 5, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -99,31 +138,27 @@ def failed_login_burst(audit: DataFrame, n: int = 5, policy: Policy = DEFAULT_PO
         F.col("_b").alias("EventTime"), "UserName", "DatabaseName", F.lit("").alias("ObjectName"),
         F.col("_stmts").alias("Statement"), "_n")
     return as_findings(grouped, "Failed login burst", "Authentication", 60,
-                       F.concat(F.col("_n").cast("string"),
-                                F.lit(" failed authentications within 5 minutes")),
-                       "Look for password spraying or a misconfigured client; consider lockout")
+                       F.concat(F.col("_n").cast("string"), F.lit(WORDING["failed_login_burst"][0])),
+                       WORDING["failed_login_burst"][1])
 
 
 def break_glass_used(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Any activity by, or naming, the break-glass account."""
     return as_findings(audit.where(break_glass_named(policy)), "Break-glass account used",
-                       "BreakGlass", 100, "The emergency break-glass account was used or named",
-                       "Confirm an approved incident and rotate the credentials afterwards")
+                       "BreakGlass", 100, *WORDING["break_glass_used"])
 
 
 def permission_escalation(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Grants, role membership changes and permission-change actions."""
     return as_findings(audit.where(escalation(policy)), "Permission escalation",
-                       "PermissionChange", 85, "A grant, role membership or permission changed",
-                       "Verify the approval and that the grantee should hold the permission")
+                       "PermissionChange", 85, *WORDING["permission_escalation"])
 
 
 def schema_tampering(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Table, user, login and authorization changes."""
     cond = kw("Statement", policy.kw_ddl) | has_any("Action", [policy.act_schema])
     return as_findings(audit.where(cond), "Schema tampering", "SchemaChange", 80,
-                       "Objects or principals were structurally changed",
-                       "Find the change record and confirm the actor was authorised")
+                       *WORDING["schema_tampering"])
 
 
 # ---------------------------------------------------------- behaviour layer
@@ -143,9 +178,7 @@ def sensitive_access_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     base = broadcast_if_small(base, policy.broadcast_max_rows)
     fresh = recent.join(base, ["UserName", "ObjectName"], "left_anti")
     return as_findings(fresh, "Sensitive object access anomaly", "SensitiveDataAccess", 70,
-                       "First access to the sensitive customer table for this user and object "
-                       "compared with the baseline week",
-                       "Confirm the business reason and compare with peers in the same role")
+                       *WORDING["sensitive_access_anomaly"])
 
 
 def outside_working_hours(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -157,10 +190,10 @@ def outside_working_hours(audit: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     rows = (audit.withColumn("_r", r).withColumn("_h", h)
             .where(F.col("_r").isNotNull()
                    & ((F.col("_h") < F.col("_r.s")) | (F.col("_h") >= F.col("_r.e")))))
-    reason = F.format_string("Activity at %d:00 UTC is outside the expected hours %d-%d",
+    reason = F.format_string(WORDING["outside_working_hours"][0],
                              F.col("_h"), F.col("_r.s"), F.col("_r.e"))
     return as_findings(rows, "After-hours behavioural anomaly", "BehaviorAnomaly", 55, reason,
-                       "Check for on-call or batch work and how sensitive the objects were")
+                       WORDING["outside_working_hours"][1])
 
 
 def _scope_schema(pairs) -> Column:
@@ -184,9 +217,9 @@ def out_of_role_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     rows = audit.where((F.col("ObjectName") != "") & has_any("ObjectName", policy.sens7)
                        & F.coalesce(outside, F.lit(False)))
     reason = F.concat(F.lit("Object is outside the '"), _scope_schema(policy.scope5),
-                      F.lit("' schema allowed for the role"))
+                      F.lit(WORDING["out_of_role_access"][0]))
     return as_findings(rows, "Out-of-role data access", "SegregationOfDuties", 70, reason,
-                       "Review segregation of duties and confirm the access was authorised")
+                       WORDING["out_of_role_access"][1])
 
 
 def privileged_unusual_object(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
@@ -200,9 +233,7 @@ def privileged_unusual_object(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     base = broadcast_if_small(base, policy.broadcast_max_rows)
     fresh = recent.join(base, ["UserName", "ObjectName"], "left_anti")
     return as_findings(fresh, "Privileged unusual object access", "SensitiveDataAccess", 75,
-                       "A privileged account touched a business-sensitive object it does not "
-                       "normally use",
-                       "Privileged access is allowed but unusual here; confirm the task")
+                       *WORDING["privileged_unusual_object"])
 
 
 def object_enumeration(audit: DataFrame, n: int = 8, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -218,23 +249,20 @@ def object_enumeration(audit: DataFrame, n: int = 8, policy: Policy = DEFAULT_PO
         F.col("_objs").alias("ObjectName"), F.lit("").alias("Statement"), "_d")
     return as_findings(grouped, "High velocity object enumeration", "BehaviorAnomaly",
                        F.lit(50) + F.col("_d"),
-                       F.concat(F.col("_d").cast("string"),
-                                F.lit(" distinct objects touched within 5 minutes")),
-                       "Look for schema discovery ahead of data exfiltration")
+                       F.concat(F.col("_d").cast("string"), F.lit(WORDING["object_enumeration"][0])),
+                       WORDING["object_enumeration"][1])
 
 
 def risky_statement_anomaly(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Statements with broad risky keywords."""
     return as_findings(audit.where(kw("Statement", policy.kw_broad)), "High-risk statement anomaly",
-                       "HighRiskStatement", 80, "A high-risk DDL, DCL or DML statement ran",
-                       "Confirm change control and authorisation")
+                       "HighRiskStatement", 80, *WORDING["risky_statement_anomaly"])
 
 
 def break_glass_activity(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every action of the break-glass account itself."""
     return as_findings(audit.where(user_lower() == policy.break_glass), "Break-glass account used",
-                       "BreakGlass", 100, "The break-glass account was active",
-                       "Confirm an approved incident and rotate the credentials")
+                       "BreakGlass", 100, *WORDING["break_glass_activity"])
 
 
 def vip_access_spike(audit: DataFrame, n: int = 1, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -247,9 +275,8 @@ def vip_access_spike(audit: DataFrame, n: int = 1, policy: Policy = DEFAULT_POLI
                .where(F.col("_hits") >= n))
     return as_findings(grouped, "VIP record access spike", "SensitiveDataAccess",
                        F.lit(60) + F.col("_hits"),
-                       F.concat(F.col("_hits").cast("string"),
-                                F.lit(" access(es) to VIP, salary or credit fields within 10 minutes")),
-                       "Confirm the justification for handling VIP records")
+                       F.concat(F.col("_hits").cast("string"), F.lit(WORDING["vip_access_spike"][0])),
+                       WORDING["vip_access_spike"][1])
 
 
 def cross_domain_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -261,8 +288,8 @@ def cross_domain_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     rows = (audit.where(user_lower().isin(sorted({u for u, _, _ in policy.forbidden})))
             .withColumn("_label", F.explode(F.filter(matches, lambda x: x.isNotNull()))))
     return as_findings(rows, "Cross-domain access anomaly", "SegregationOfDuties", 72,
-                       F.concat(F.lit("Cross-domain access: "), F.col("_label")),
-                       "Review segregation of duties and the justification for the access")
+                       F.concat(F.lit(WORDING["cross_domain_access"][0]), F.col("_label")),
+                       WORDING["cross_domain_access"][1])
 
 
 def volume_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_seconds: int = 900,
@@ -285,8 +312,7 @@ def volume_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_secon
                            stmt.alias("Statement"), "score")
     return as_findings(prepared, "Query volume anomaly", "BehaviorAnomaly",
                        (F.lit(50) + F.lit(10) * F.round(F.col("score"), 6)).cast("int"),
-                       "Query volume departs from the user's own trend-adjusted baseline",
-                       "Review what was queried and check for bulk export")
+                       *WORDING["volume_anomaly"])
 
 
 RULE_DETECTIONS = (high_risk_statement, sensitive_by_standard_user, failed_login_burst,
