@@ -9,17 +9,31 @@ from auditlens.sources.normalize import (normalize_history, normalize_native, pa
 from auditlens.sources.readers import read_table
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as a few large row groups scans in a few tasks, which
+    would leave the per-row matching on one or two cores.  Only such inputs
+    are redistributed (round robin); a large table already has many splits
+    and is left as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def native_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows of the cloud audit log only (what the deployed alerts read)."""
-    return normalize_native(read_table(spark, tables_dir, "sql_audit_log"))
+    return normalize_native(spread(read_table(spark, tables_dir, "sql_audit_log")))
 
 
 def audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Audit rows of all three sources."""
     return union_sources(
-        normalize_native(read_table(spark, tables_dir, "sql_audit_log")),
-        parse_event_log(read_table(spark, tables_dir, "host_event_log")),
-        normalize_history(read_table(spark, tables_dir, "history_audit")))
+        normalize_native(spread(read_table(spark, tables_dir, "sql_audit_log"))),
+        parse_event_log(spread(read_table(spark, tables_dir, "host_event_log"))),
+        normalize_history(spread(read_table(spark, tables_dir, "history_audit"))))
 
 
 def stored(spark: SparkSession, tables_dir: str) -> DataFrame:
