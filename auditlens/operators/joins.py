@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``max_rows`` rows.
 
-    The count runs as its own small job over the (usually pruned and
-    filtered) side.  Larger sides are returned as they are and the join falls
-    back to a shuffle join, which adaptive execution can split when a key is
-    skewed.
+    The side is first materialised with a reliable checkpoint (in the
+    session's checkpoint folder), so the size check and the join read the
+    same stored rows instead of computing them twice.  Larger sides are
+    returned as they are and the join falls back to a shuffle join, which
+    adaptive execution can split when a key is skewed.
     """
     if df.isStreaming:
         return df
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    stored = df.checkpoint(eager=True)
+    n = stored.limit(max_rows + 1).count()
+    return F.broadcast(stored) if n <= max_rows else stored

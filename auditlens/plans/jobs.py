@@ -128,10 +128,20 @@ def first_sensitive_access_job(spark: SparkSession, d: str) -> DataFrame:
     return targeted.first_sensitive_access(audit(spark, d), AS_OF)
 
 
+def stored_audit(spark: SparkSession, d: str) -> DataFrame:
+    """The audit table written once and read back, for jobs that scan it many times."""
+    return write_partitioned(audit(spark, d), run_dir(spark, "audit"), AUDIT_COLUMNS)
+
+
+def findings_table(spark: SparkSession, d: str) -> DataFrame:
+    """All detections over the written audit table, written as the findings table."""
+    return write_partitioned(findings.all_findings(stored_audit(spark, d), AS_OF),
+                             run_dir(spark, "findings"), FINDING_COLUMNS)
+
+
 def detection_findings_job(spark: SparkSession, d: str) -> DataFrame:
     """Every detection's findings, written to one table partitioned by event date."""
-    return write_partitioned(findings.all_findings(audit(spark, d), AS_OF),
-                             run_dir(spark, "findings"), FINDING_COLUMNS)
+    return findings_table(spark, d)
 
 
 def daily_user_anomalies_job(spark: SparkSession, d: str) -> DataFrame:
@@ -281,11 +291,11 @@ def user_evidence_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def risk_summary_job(spark: SparkSession, d: str) -> DataFrame:
-    return evidence.risk_summary(findings.all_findings(audit(spark, d), AS_OF))
+    return evidence.risk_summary(findings_table(spark, d))
 
 
 def investigation_notes_job(spark: SparkSession, d: str) -> DataFrame:
-    return evidence.investigation_notes(findings.all_findings(audit(spark, d), AS_OF))
+    return evidence.investigation_notes(findings_table(spark, d))
 
 
 def evidence_prompts_job(spark: SparkSession, d: str) -> DataFrame:
@@ -319,7 +329,7 @@ def daily_summary_prompt_job(spark: SparkSession, d: str) -> DataFrame:
 
 def executive_summary_prompt_job(spark: SparkSession, d: str) -> DataFrame:
     """The riskiest users and objects packed as bounded JSON with the executive prompt."""
-    summary = evidence.risk_summary(findings.all_findings(audit(spark, d), AS_OF))
+    summary = evidence.risk_summary(findings_table(spark, d))
     top = summary.where(F.col("rank") <= 10)
     packs = evidence.pack_evidence(top, [F.col("entity_type").asc(), F.col("rank").asc()],
                                    evidence.RISK_SUMMARY_COLUMNS)

@@ -15,8 +15,12 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
     """Write ``df`` partitioned by the UTC date of ``time_col``; return the table as read back.
 
     Reading the written table back makes the returned frame the persisted
-    result and cuts the lineage of the job that produced it.
+    result and cuts the lineage of the job that produced it.  The rows are
+    rebalanced on the date first, so each date is written by few tasks
+    (no swarm of small files) while adaptive execution still splits a date
+    that holds a large share of the rows.
     """
     (df.withColumn("event_date", utc_date(F.col(time_col)))
+       .hint("rebalance", "event_date")
        .write.mode(mode).partitionBy("event_date").parquet(path))
     return df.sparkSession.read.parquet(path).select(*columns)

@@ -34,12 +34,20 @@ def _sliding(hits: DataFrame, window: str, every: str) -> DataFrame:
                     "ResultCount"))
 
 
-def _bucket_hits(native: DataFrame, rule: str, cond, threshold: int) -> DataFrame:
-    buckets = (native.where(cond)
-               .groupBy("UserName", F.window("EventTime", "5 minutes").alias("b"))
+def _bucket_hits(native: DataFrame, failed_threshold: int, volume_threshold: int) -> DataFrame:
+    """Hits of the two bucketed rules from one 5-minute aggregation."""
+    tags = F.array(
+        F.when(failed_logins_cond(), F.lit("alert_failed_logins")),
+        F.when(F.col("Action") == "BATCH COMPLETED", F.lit("alert_volume_spike")))
+    limits = F.create_map(F.lit("alert_failed_logins"), F.lit(failed_threshold),
+                          F.lit("alert_volume_spike"), F.lit(volume_threshold))
+    sev = F.create_map(*[x for name, s in SEVERITY.items() for x in (F.lit(name), F.lit(s))])
+    buckets = (native.select("UserName", "EventTime",
+                             F.explode(F.filter(tags, lambda x: x.isNotNull())).alias("Rule"))
+               .groupBy("Rule", "UserName", F.window("EventTime", "5 minutes").alias("b"))
                .agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") >= threshold))
-    return buckets.select(F.lit(rule).alias("Rule"), F.lit(SEVERITY[rule]).alias("Severity"),
+               .where(F.col("_n") >= F.element_at(limits, F.col("Rule"))))
+    return buckets.select("Rule", F.element_at(sev, F.col("Rule")).cast("int").alias("Severity"),
                           "UserName", F.window_time("b").alias("t"))
 
 
@@ -47,15 +55,15 @@ def alert_stream_frame(native_stream: DataFrame, watermark: str = "7 hours",
                        window: str = "10 minutes", every: str = "5 minutes",
                        failed_threshold: int = 5, volume_threshold: int = 50,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Streaming alerts frame (append mode) over normalised native audit rows."""
+    """Streaming alerts frame (append mode) over normalised native audit rows.
+
+    Two stateful steps: the 5-minute bucket count of the bucketed rules, and
+    one sliding-window count over the hits of all seven rules.
+    """
     native = native_stream.withWatermark("EventTime", watermark)
-    rows = _sliding(row_rule_hits(native, policy), window, every)
-    failed = _sliding(_bucket_hits(native, "alert_failed_logins", failed_logins_cond(),
-                                   failed_threshold), window, every)
-    volume = _sliding(_bucket_hits(native, "alert_volume_spike",
-                                   F.col("Action") == "BATCH COMPLETED", volume_threshold),
-                      window, every)
-    return rows.unionByName(failed).unionByName(volume)
+    hits = row_rule_hits(native, policy).unionByName(
+        _bucket_hits(native, failed_threshold, volume_threshold))
+    return _sliding(hits, window, every)
 
 
 def start_alert_stream(native_stream: DataFrame, alerts_path: str, checkpoint: str,
