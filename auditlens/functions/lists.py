@@ -48,3 +48,21 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
+
+
+def distinct_values(df: DataFrame, keys: Sequence[str], value: str, n: int, count_out: str,
+                    list_out: str) -> DataFrame:
+    """Per key: the exact number of distinct non-null values and the first ``n`` as JSON.
+
+    Both come from one de-duplicated (key, value) set, which Spark computes
+    once and reuses for the count and for the bounded list.
+    """
+    keys = list(keys)
+    distinct = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
+    counts = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_out))
+    w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
+    top = distinct.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
+    lists = (top.groupBy(*keys)
+             .agg(F.sort_array(F.collect_list(F.struct("_rn", value))).alias("_v"))
+             .select(*keys, F.to_json(F.transform("_v", lambda s: s[value])).alias(list_out)))
+    return counts.join(lists, keys, "inner")

@@ -15,7 +15,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.functions.lists import first_distinct_json, first_rows_json
+from auditlens.functions.lists import distinct_values, first_rows_json
 from auditlens.functions.terms import either_has, has_any, kw, term_pattern
 from auditlens.functions.timecols import bucket_start, ts_lit, utc_hour
 from auditlens.operators.joins import broadcast_if_small
@@ -239,12 +239,8 @@ def privileged_unusual_object(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
 def object_enumeration(audit: DataFrame, n: int = 8, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """At least ``n`` distinct objects per user within a 5-minute bucket."""
     rows = audit.where(F.col("ObjectName") != "").withColumn("_b", bucket_start("EventTime", 300))
-    keys = ["UserName", "_b"]
-    counts = (rows.groupBy(*keys).agg(F.count_distinct("ObjectName").alias("_d"))
-              .where(F.col("_d") >= n))
-    names = first_distinct_json(rows.join(counts.select(*keys), keys, "left_semi"), keys,
-                                "ObjectName", 15, "_objs")
-    grouped = counts.join(names, keys, "inner").select(
+    grouped = (distinct_values(rows, ["UserName", "_b"], "ObjectName", 15, "_d", "_objs")
+               .where(F.col("_d") >= n)).select(
         F.col("_b").alias("EventTime"), "UserName", F.lit("").alias("DatabaseName"),
         F.col("_objs").alias("ObjectName"), F.lit("").alias("Statement"), "_d")
     return as_findings(grouped, "High velocity object enumeration", "BehaviorAnomaly",

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.functions.lists import first_distinct_json
+from auditlens.functions.lists import distinct_values
 from auditlens.functions.terms import has_any, kw
 from auditlens.functions.timecols import bucket_start, ts_lit, utc_hour, utc_weekday
 from auditlens.operators.joins import broadcast_if_small
@@ -145,12 +145,10 @@ def user_profile_approx(u: DataFrame, rsd: float = 0.01) -> DataFrame:
 def rare_objects(u: DataFrame, max_users: int = 2) -> DataFrame:
     """Objects touched by at most ``max_users`` users, with the users' names."""
     rows = u.where(F.col("ObjectName") != "")
-    stats = (rows.groupBy("ObjectName")
-             .agg(F.count_distinct("UserName").alias("Users"), _count("Accesses"))
+    users = (distinct_values(rows, ["ObjectName"], "UserName", 10, "Users", "UserList")
              .where(F.col("Users") <= max_users))
-    names = first_distinct_json(rows.join(stats.select("ObjectName"), "ObjectName", "left_semi"),
-                                ["ObjectName"], "UserName", 10, "UserList")
-    return (stats.join(names, "ObjectName", "inner")
+    accesses = rows.groupBy("ObjectName").agg(_count("Accesses"))
+    return (users.join(accesses, "ObjectName", "inner")
             .select("ObjectName", "Users", "Accesses", "UserList")
             .orderBy(F.col("Accesses").desc(), "ObjectName"))
 
@@ -193,11 +191,8 @@ def minute_bursts(u: DataFrame, n: int = 20) -> DataFrame:
 
 def ip_fanout(u: DataFrame, n: int = 2) -> DataFrame:
     rows = u.where(F.col("ClientIp") != "")
-    counts = (rows.groupBy("UserName").agg(F.count_distinct("ClientIp").alias("IpCount"))
-              .where(F.col("IpCount") >= n))
-    ips = first_distinct_json(rows.join(counts.select("UserName"), "UserName", "left_semi"),
-                              ["UserName"], "ClientIp", 20, "Ips")
-    return counts.join(ips, "UserName", "inner").select("UserName", "IpCount", "Ips")
+    return (distinct_values(rows, ["UserName"], "ClientIp", 20, "IpCount", "Ips")
+            .where(F.col("IpCount") >= n).select("UserName", "IpCount", "Ips"))
 
 
 def change_trail(u: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditlens.functions.lists import first_distinct_json
+from auditlens.functions.lists import distinct_values
 from auditlens.functions.terms import either_has, has_any, kw
 from auditlens.functions.timecols import bucket_start, night, ts_lit
 from auditlens.operators.joins import broadcast_if_small
@@ -88,13 +88,10 @@ def multi_client_session(audit: DataFrame, n: int = 2) -> DataFrame:
     rows = (audit.where((F.col("ClientIp") != "") | (F.col("ApplicationName") != ""))
             .select("UserName", bucket_start("EventTime", 300).alias("EventTime"),
                     F.concat(F.col("ClientIp"), F.lit("|"), F.col("ApplicationName")).alias("_client")))
-    keys = ["UserName", "EventTime"]
-    counts = (rows.groupBy(*keys).agg(F.count_distinct("_client").alias("DistinctClients"))
-              .where(F.col("DistinctClients") >= n))
-    lists = first_distinct_json(rows.join(counts.select(*keys), keys, "left_semi"), keys,
-                                "_client", 10, "Clients")
-    return counts.join(lists, keys, "inner").select("UserName", "EventTime", "DistinctClients",
-                                                    "Clients")
+    return (distinct_values(rows, ["UserName", "EventTime"], "_client", 10, "DistinctClients",
+                            "Clients")
+            .where(F.col("DistinctClients") >= n)
+            .select("UserName", "EventTime", "DistinctClients", "Clients"))
 
 
 def vip_flag_lookups(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

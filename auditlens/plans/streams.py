@@ -13,23 +13,29 @@ from auditlens.streaming.unified import snapshot_baseline, start_unified_stream
 
 
 def native_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1,
-                  file_glob: str | None = None) -> DataFrame:
+                  file_glob: str | None = None, spread_to: int | None = None) -> DataFrame:
     """The cloud audit log files of ``folder`` read as a stream, normalised.
 
     ``file_glob`` restricts the stream to matching file names (for a folder
-    that holds other tables too).
+    that holds other tables too).  ``spread_to`` redistributes each
+    micro-batch over that many tasks, for feeds that arrive as few large
+    files (the per-row matching would otherwise run in one task per file).
     """
     reader = spark.readStream.schema(NATIVE).option("maxFilesPerTrigger", files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return normalize_native(reader.parquet(folder))
+    raw = reader.parquet(folder)
+    if spread_to:
+        raw = raw.repartition(spread_to)
+    return normalize_native(raw)
 
 
 def unified_audit_stream_job(spark: SparkSession, d: str) -> DataFrame:
     """Stream the cloud audit log through the unified scoring; return the table written."""
     root = run_dir(spark, "unified_stream")
     baseline = snapshot_baseline(audit(spark, d), DEFAULT_AS_OF, f"{root}/baseline")
-    stream = native_stream(spark, d, file_glob="sql_audit_log.parquet")
+    stream = native_stream(spark, d, file_glob="sql_audit_log.parquet",
+                           spread_to=spark.sparkContext.defaultParallelism)
     query = start_unified_stream(stream, baseline, DEFAULT_AS_OF, f"{root}/unified",
                                  f"{root}/checkpoint")
     query.awaitTermination()

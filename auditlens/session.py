@@ -8,8 +8,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for displayed times, adaptive
 # execution for skewed keys and small shuffles, Arrow for the few pandas steps.
+# Broadcasts are chosen from measured sizes only: the planner's estimates are
+# switched off and adaptive execution converts a join to a broadcast when a
+# materialised side is below the adaptive threshold.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
