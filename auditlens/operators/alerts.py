@@ -145,3 +145,16 @@ def evaluate_alerts(hits: DataFrame, window: str = "10 minutes", every: str = "5
 def alert_replay(native: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Replay all seven rules over a table of native rows."""
     return evaluate_alerts(row_rule_hits(native, policy).unionByName(bucket_rule_hits(native)))
+
+
+def alert_digest(fired: DataFrame) -> DataFrame:
+    """Fired alerts rolled up per rule, user and UTC day, for the alert inbox.
+
+    ``fired`` has the replay's columns.  Windows counts fired windows,
+    Results the result rows inside them; FirstWindow and LastWindow bound
+    the day's activity.  A window belongs to the day it starts in.
+    """
+    from auditlens.functions.timecols import utc_date
+    return (fired.groupBy("Rule", "Severity", "UserName", utc_date("WindowStart").alias("Day"))
+            .agg(F.count(F.lit(1)).alias("Windows"), F.sum("ResultCount").alias("Results"),
+                 F.min("WindowStart").alias("FirstWindow"), F.max("WindowStart").alias("LastWindow")))

@@ -20,7 +20,9 @@ from auditlens.functions.timecols import night, ts_lit
 from auditlens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 
 MAX_CHARS = 24_000
-JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+# Rows become JSON objects with every column (nulls included) and ISO 8601 UTC times.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC",
+                "ignoreNullFields": "false"}
 EVIDENCE_COLUMNS = ["EventTime", "UserName", "DatabaseName", "ObjectName", "ClientIp",
                     "Statement", "RiskCategory", "DetectionName", "AnomalyScore"]
 

@@ -332,3 +332,11 @@ def all_findings(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def detection_trend(found: DataFrame) -> DataFrame:
+    """Findings per detection and UTC day, with the exact number of distinct users."""
+    from auditlens.functions.timecols import utc_date
+    return (found.groupBy("DetectionName", "RiskCategory", utc_date("EventTime").alias("Day"))
+            .agg(F.count(F.lit(1)).alias("Findings"), F.count_distinct("UserName").alias("Users"),
+                 F.max("AnomalyScore").alias("MaxScore")))

@@ -121,3 +121,10 @@ FROM (SELECT Rule, Severity, UserName, s0 AS ws FROM w
       UNION ALL SELECT Rule, Severity, UserName, s0 - INTERVAL 5 MINUTE FROM w)
 GROUP BY ALL
 """
+
+ALERT_DIGEST_SQL = f"""
+SELECT Rule, Severity, UserName, CAST(WindowStart AS DATE) AS Day, count(*) AS Windows,
+       CAST(sum(ResultCount) AS BIGINT) AS Results, min(WindowStart) AS FirstWindow,
+       max(WindowStart) AS LastWindow
+FROM ({ALERT_REPLAY_SQL}) GROUP BY ALL
+"""

@@ -40,10 +40,10 @@ def unified_audit_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stored_audit_view_job(spark: SparkSession, d: str) -> DataFrame:
-    """Stored history with its labels, registered as the view ``stored_audit``."""
+    """Stored history with its labels, registered as the view ``stored_audit_view``."""
     view = stored(spark, d)
-    view.createOrReplaceTempView("stored_audit")
-    return spark.table("stored_audit")
+    view.createOrReplaceTempView("stored_audit_view")
+    return spark.table("stored_audit_view")
 
 
 def policy_lookups_job(spark: SparkSession, d: str) -> DataFrame:
@@ -334,3 +334,21 @@ def executive_summary_prompt_job(spark: SparkSession, d: str) -> DataFrame:
     packs = evidence.pack_evidence(top, [F.col("entity_type").asc(), F.col("rank").asc()],
                                    evidence.RISK_SUMMARY_COLUMNS)
     return evidence.build_prompts(packs, "executive")
+
+
+# ------------------------------------------------------- further datasets
+
+def alert_digest_job(spark: SparkSession, d: str) -> DataFrame:
+    """Fired alerts per rule, user and day."""
+    return alerts.alert_digest(alerts.alert_replay(native_audit(spark, d)))
+
+
+def detection_trend_job(spark: SparkSession, d: str) -> DataFrame:
+    """Findings per detection and day."""
+    return findings.detection_trend(findings_table(spark, d))
+
+
+def quarantine_report_job(spark: SparkSession, d: str) -> DataFrame:
+    """Malformed history batches and records per reason and day."""
+    from auditlens.plans.ingest import quarantine_report
+    return quarantine_report(read_table(spark, d, "history_uploads"), run_dir(spark, "quarantine"))
