@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the dashboard datasets and identity queries."""
 
-from auditlens.functions.sqltext import first_distinct_sql, has_sql, in_list
+from auditlens.functions.sqltext import has_sql, in_list
 from auditlens.operators.enrich_sql import AS_OF_SQL
 from auditlens.operators.dashboard import HIGH_RISK_NAMES, TILE_NAMES
 from auditlens.policy import DEFAULT_POLICY as P

@@ -163,7 +163,6 @@ def pack_evidence(rows: DataFrame, order: Sequence[Column], columns: Sequence[st
 def pack_sections(sections: Sequence[tuple[str, DataFrame, Sequence[Column], Sequence[str]]],
                   max_chars: int = MAX_CHARS) -> DataFrame:
     """A JSON object of named arrays, dropping rows from the end of the last section first."""
-    spark = sections[0][1].sparkSession
     parts = []
     for i, (name, df, order, columns) in enumerate(sections):
         w = Window.orderBy(*order)
@@ -187,7 +186,6 @@ def pack_sections(sections: Sequence[tuple[str, DataFrame, Sequence[Column], Seq
         pieces += [F.lit(("{" if i == 0 else ",") + f'"{name}":['),
                    F.array_join(F.transform(f"_s{i}", lambda s: s["_json"]), ","), F.lit("]")]
     pieces.append(F.lit("}"))
-    del spark
     return agg.select(F.concat(*pieces).alias("evidence"), F.col("rows_packed").cast("int"),
                       F.col("rows_dropped").cast("int"))
 

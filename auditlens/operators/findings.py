@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.lists import distinct_values, first_rows_json
-from auditlens.functions.terms import either_has, has_any, kw, term_pattern
+from auditlens.functions.terms import either_has, has_any, kw
 from auditlens.functions.timecols import bucket_start, ts_lit, utc_hour
 from auditlens.operators.joins import broadcast_if_small
 from auditlens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
@@ -181,17 +181,30 @@ def sensitive_access_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                        *WORDING["sensitive_access_anomaly"])
 
 
-def outside_working_hours(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Listed accounts active outside their expected hours."""
-    ranges = F.create_map(*[x for u, s, e in policy.hours
-                            for x in (F.lit(u), F.struct(F.lit(s).alias("s"), F.lit(e).alias("e")))])
-    r = F.try_element_at(ranges, user_lower())
+def outside_working_hours(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
+                          lookups: DataFrame | None = None) -> DataFrame:
+    """Listed accounts active outside their expected hours.
+
+    Hours come from the policy, or from the ``hours`` rows of a
+    ``policy_lookups`` frame when one is given (matched on the lower-cased
+    account name; an account with two ranges is tested against each).
+    """
     h = utc_hour("EventTime")
-    rows = (audit.withColumn("_r", r).withColumn("_h", h)
-            .where(F.col("_r").isNotNull()
-                   & ((F.col("_h") < F.col("_r.s")) | (F.col("_h") >= F.col("_r.e")))))
+    if lookups is None:
+        ranges = F.create_map(*[x for u, s, e in policy.hours
+                                for x in (F.lit(u), F.struct(F.lit(s).alias("s"), F.lit(e).alias("e")))])
+        rows = (audit.withColumn("_r", F.try_element_at(ranges, user_lower()))
+                .withColumn("_s", F.col("_r.s")).withColumn("_e", F.col("_r.e")).drop("_r"))
+    else:
+        hours = (lookups.where(F.col("lookup") == "hours")
+                 .select(F.lower("name").alias("_u"), F.col("start_hour").alias("_s"),
+                         F.col("end_hour").alias("_e")).distinct())
+        hours = broadcast_if_small(hours, policy.broadcast_max_rows)
+        rows = audit.join(hours, user_lower() == F.col("_u"), "inner").drop("_u")
+    rows = (rows.withColumn("_h", h)
+            .where(F.col("_s").isNotNull() & ((F.col("_h") < F.col("_s")) | (F.col("_h") >= F.col("_e")))))
     reason = F.format_string(WORDING["outside_working_hours"][0],
-                             F.col("_h"), F.col("_r.s"), F.col("_r.e"))
+                             F.col("_h"), F.col("_s"), F.col("_e"))
     return as_findings(rows, "After-hours behavioural anomaly", "BehaviorAnomaly", 55, reason,
                        WORDING["outside_working_hours"][1])
 
@@ -204,19 +217,45 @@ def _scope_schema(pairs) -> Column:
     return expr
 
 
-def out_of_role_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Role-scoped users touching sensitive objects outside their allowed schema."""
-    by_schema: dict[str, list[str]] = {}
-    for user, schema in policy.scope5:
-        by_schema.setdefault(schema, []).append(user)
-    outside = None
-    for schema, users in by_schema.items():
-        miss = ~either_has("ObjectName", "Statement", schema)
-        outside = (F.when(user_lower().isin(users), miss) if outside is None
-                   else outside.when(user_lower().isin(users), miss))
-    rows = audit.where((F.col("ObjectName") != "") & has_any("ObjectName", policy.sens7)
-                       & F.coalesce(outside, F.lit(False)))
-    reason = F.concat(F.lit("Object is outside the '"), _scope_schema(policy.scope5),
+def out_of_role_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
+                       lookups: DataFrame | None = None) -> DataFrame:
+    """Role-scoped users touching sensitive objects outside their allowed schema.
+
+    Scopes come from the policy, or from the ``scope`` rows of a
+    ``policy_lookups`` frame (an ``ALL`` scope allows everything; an account
+    with several schemas is outside only when it names none of them).
+    """
+    sensitive = (F.col("ObjectName") != "") & has_any("ObjectName", policy.sens7)
+    if lookups is None:
+        by_schema: dict[str, list[str]] = {}
+        for user, schema in policy.scope5:
+            by_schema.setdefault(schema, []).append(user)
+        outside = None
+        for schema, users in by_schema.items():
+            miss = ~either_has("ObjectName", "Statement", schema)
+            outside = (F.when(user_lower().isin(users), miss) if outside is None
+                       else outside.when(user_lower().isin(users), miss))
+        rows = audit.where(sensitive & F.coalesce(outside, F.lit(False)))
+        allowed = _scope_schema(policy.scope5)
+    else:
+        scopes = (lookups.where(F.col("lookup") == "scope")
+                  .select(F.lower("name").alias("_u"), F.col("value").alias("_a")).distinct())
+        scopes = broadcast_if_small(scopes, policy.broadcast_max_rows)
+        term = F.concat(F.lit("(?i)(?<![A-Za-z0-9])"),
+                        F.regexp_replace(F.col("_a"), r"([\\^$.|?*+()\[\]{}-])", r"\\$1"),
+                        F.lit("(?![A-Za-z0-9])"))
+        hit = ((F.upper(F.col("_a")) == "ALL")
+               | F.coalesce(F.regexp_like(F.col("ObjectName"), term), F.lit(False))
+               | F.coalesce(F.regexp_like(F.col("Statement"), term), F.lit(False)))
+        keys = ["EventTime", "UserName", "DatabaseName", "ObjectName", "Statement"]
+        tagged = audit.where(sensitive).withColumn("_row", F.monotonically_increasing_id())
+        joined = tagged.join(scopes, user_lower() == F.col("_u"), "inner")
+        rows = (joined.groupBy("_row", *keys)
+                .agg(F.max(hit.cast("int")).alias("_in"),
+                     F.concat_ws(",", F.array_sort(F.collect_set("_a"))).alias("_allowed"))
+                .where(F.col("_in") == 0))
+        allowed = F.col("_allowed")
+    reason = F.concat(F.lit("Object is outside the '"), allowed,
                       F.lit(WORDING["out_of_role_access"][0]))
     return as_findings(rows, "Out-of-role data access", "SegregationOfDuties", 70, reason,
                        WORDING["out_of_role_access"][1])

@@ -5,7 +5,6 @@ and the baseline window holds no rows unless a test adds them.
 """
 
 import pytest
-from pyspark.sql import functions as F
 
 from auditlens.operators import alerts, enrich, findings, reports, targeted
 from tests.conftest import audit_rows
