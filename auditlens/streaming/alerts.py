@@ -11,7 +11,11 @@ watermark has passed its end, so every (rule, user, window) is written
 exactly once; the checkpoint makes a restart resume without loss or repeats.
 
 The watermark delay is the lateness the feed is allowed: rows later than
-it are dropped by Spark, so it must cover the feed's worst delivery delay.
+it are dropped by Spark, so it must cover the feed's worst delivery delay
+relative to the newest time already seen.  The audit feed delivers up to
+6 hours late and some sources stamp rows up to 2 hours ahead (clock skew),
+which moves the newest time forward, so the default is 9 hours.  State is
+kept per (rule, user, window) for that long.
 """
 
 from __future__ import annotations
@@ -51,7 +55,7 @@ def _bucket_hits(native: DataFrame, failed_threshold: int, volume_threshold: int
                           "UserName", F.window_time("b").alias("t"))
 
 
-def alert_stream_frame(native_stream: DataFrame, watermark: str = "7 hours",
+def alert_stream_frame(native_stream: DataFrame, watermark: str = "9 hours",
                        window: str = "10 minutes", every: str = "5 minutes",
                        failed_threshold: int = 5, volume_threshold: int = 50,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -67,7 +71,7 @@ def alert_stream_frame(native_stream: DataFrame, watermark: str = "7 hours",
 
 
 def start_alert_stream(native_stream: DataFrame, alerts_path: str, checkpoint: str,
-                       watermark: str = "7 hours", trigger: dict | None = None,
+                       watermark: str = "9 hours", trigger: dict | None = None,
                        policy: Policy = DEFAULT_POLICY) -> StreamingQuery:
     """Append fired alerts to the Parquet table at ``alerts_path``."""
     frame = alert_stream_frame(native_stream, watermark, policy=policy)
