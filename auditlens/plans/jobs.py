@@ -352,3 +352,12 @@ def quarantine_report_job(spark: SparkSession, d: str) -> DataFrame:
     """Malformed history batches and records per reason and day."""
     from auditlens.plans.ingest import quarantine_report
     return quarantine_report(read_table(spark, d, "history_uploads"), run_dir(spark, "quarantine"))
+
+
+def case_summary_prompt_job(spark: SparkSession, d: str, user: str = "dba_user") -> DataFrame:
+    """One account's newest events of the last day packed with the case-summary prompt."""
+    rows = evidence.user_evidence(audit(spark, d), user, AS_OF)
+    order = [F.col("EventTime").desc(),
+             *[F.col(c).asc() for c in evidence.SENSITIVE_EVIDENCE_COLUMNS[1:]]]
+    return evidence.build_prompts(
+        evidence.pack_evidence(rows, order, evidence.SENSITIVE_EVIDENCE_COLUMNS), "case")

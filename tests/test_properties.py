@@ -57,7 +57,7 @@ def test_detection_trend_counts_every_finding(spark, data_root):
 def test_prompt_evidence_is_valid_json(spark, data_root):
     tables = os.path.join(data_root, "sf0.01")
     for job in (jobs.evidence_prompts_job, jobs.daily_summary_prompt_job,
-                jobs.executive_summary_prompt_job):
+                jobs.executive_summary_prompt_job, jobs.case_summary_prompt_job):
         r = job(spark, tables).first()
         doc = json.loads(r.evidence)
         assert len(r.evidence) <= 24000 and r.evidence in r.user_prompt
