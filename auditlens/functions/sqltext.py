@@ -44,9 +44,9 @@ def in_list(values: Iterable[str]) -> str:
 
 
 def bucket_sql(col: str, seconds: int) -> str:
-    """Start of the epoch-aligned bucket of ``seconds`` (a UTC timestamp)."""
+    """Start of the epoch-aligned bucket of ``seconds`` (a time-zone-aware instant)."""
     step = seconds * 1_000_000
-    return f"make_timestamp((epoch_us({col}) // {step}) * {step})"
+    return f"to_timestamp((epoch_us({col}) // {step}) * {seconds})"
 
 
 def first_distinct_sql(col: str, n: int) -> str:

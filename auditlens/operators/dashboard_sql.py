@@ -44,7 +44,7 @@ SELECT metric, CAST(value AS BIGINT) AS value FROM (
 """
 
 DAILY_VOLUME_SQL = f"""
-SELECT make_timestamp((epoch_us(EventTime_t) // 86400000000) * 86400000000) AS Day,
+SELECT to_timestamp((epoch_us(EventTime_t) // 86400000000) * 86400) AS Day,
        SourceType_s AS SourceType, count(*) AS Events
 FROM history_audit WHERE EventTime_t IS NOT NULL AND EventTime_t >= {SINCE} GROUP BY ALL
 """

@@ -113,7 +113,7 @@ hits AS (
       GROUP BY ALL HAVING count(*) >= 50)
 ),
 w AS (
-  SELECT Rule, Severity, UserName, make_timestamp((epoch_us(t) // 300000000) * 300000000) AS s0 FROM hits
+  SELECT Rule, Severity, UserName, to_timestamp((epoch_us(t) // 300000000) * 300) AS s0 FROM hits
 )
 SELECT Rule, CAST(Severity AS INTEGER) AS Severity, UserName, ws AS WindowStart,
        ws + INTERVAL 10 MINUTE AS WindowEnd, count(*) AS ResultCount
@@ -123,7 +123,7 @@ GROUP BY ALL
 """
 
 ALERT_DIGEST_SQL = f"""
-SELECT Rule, Severity, UserName, CAST(WindowStart AS DATE) AS Day, count(*) AS Windows,
+SELECT Rule, Severity, UserName, CAST(WindowStart AT TIME ZONE 'UTC' AS DATE) AS Day, count(*) AS Windows,
        CAST(sum(ResultCount) AS BIGINT) AS Results, min(WindowStart) AS FirstWindow,
        max(WindowStart) AS LastWindow
 FROM ({ALERT_REPLAY_SQL}) GROUP BY ALL
