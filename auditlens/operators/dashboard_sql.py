@@ -68,7 +68,8 @@ SELECT EventTime_t AS EventTime, UserName_s AS "User", DatabaseName_s AS Databas
 FROM history_audit
 WHERE EventTime_t IS NOT NULL AND EventTime_t >= {SINCE}
   AND ({has_sql('ObjectName_s', P.scd)} OR {has_sql('Statement_s', [P.scd, *P.fields, P.vip_flag])})
-ORDER BY EventTime DESC, "User", DatabaseName, ObjectName, Statement LIMIT 100
+ORDER BY EventTime DESC, "User" NULLS FIRST, DatabaseName NULLS FIRST, ObjectName NULLS FIRST,
+         Statement NULLS FIRST LIMIT 100
 """
 
 TOP_SCORED_SQL = f"""
@@ -78,8 +79,8 @@ SELECT EventTime_t AS EventTime, UserName_s AS UserName, ObjectName_s AS ObjectN
 FROM history_audit
 WHERE EventTime_t IS NOT NULL AND EventTime_t >= {SINCE}
   AND DetectionName_s IS NOT NULL AND DetectionName_s <> '' AND DetectionName_s <> 'None'
-ORDER BY AnomalyScore DESC NULLS LAST, EventTime, UserName, ObjectName, DetectionName,
-         RiskCategory, AISignals
+ORDER BY AnomalyScore DESC NULLS LAST, EventTime, UserName NULLS FIRST, ObjectName NULLS FIRST,
+         DetectionName NULLS FIRST, RiskCategory NULLS FIRST, AISignals NULLS FIRST
 LIMIT 25
 """
 
@@ -97,8 +98,10 @@ SELECT EventTime_t AS EventTime, SourceType_s AS SourceType, UserName_s AS UserN
        CAST(trunc(AnomalyScore_d) AS INTEGER) AS AnomalyScore,
        BehaviorExplanation_s AS BehaviorExplanation, Statement_s AS Statement
 FROM history_audit WHERE EventTime_t IS NOT NULL AND EventTime_t >= {SINCE}
-ORDER BY AnomalyScore DESC NULLS LAST, EventTime DESC, SourceType, UserName, DatabaseName,
-         ObjectName, Action, DetectionName, RiskCategory, BehaviorExplanation, Statement
+ORDER BY AnomalyScore DESC NULLS LAST, EventTime DESC, SourceType NULLS FIRST, UserName NULLS FIRST,
+         DatabaseName NULLS FIRST, ObjectName NULLS FIRST, Action NULLS FIRST,
+         DetectionName NULLS FIRST, RiskCategory NULLS FIRST, BehaviorExplanation NULLS FIRST,
+         Statement NULLS FIRST
 LIMIT 500
 """
 

@@ -18,6 +18,12 @@ from auditlens.operators.joins import broadcast_if_small
 from auditlens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 
 
+def newest_first(df: DataFrame) -> DataFrame:
+    """Newest rows first; equal times are ordered by the remaining columns."""
+    rest = [F.col(c).asc() for c in df.columns if c != "EventTime"]
+    return df.orderBy(F.col("EventTime").desc(), *rest)
+
+
 def _count(name: str = "Events"):
     return F.count(F.lit(1)).alias(name)
 
@@ -66,9 +72,8 @@ def failed_logins(u: DataFrame) -> DataFrame:
 def high_risk_log(u: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     cond = (F.col("RiskCategory").isin("PermissionChange", "SchemaChange")
             | (kw("Statement", ["DELETE"]) & has_any("ObjectName", policy.money)))
-    return (u.where(cond).select("EventTime", "SourceType", "UserName", "DatabaseName",
-                                 "ObjectName", "Action", "Statement")
-            .orderBy(F.col("EventTime").desc()))
+    return newest_first(u.where(cond).select("EventTime", "SourceType", "UserName",
+                                             "DatabaseName", "ObjectName", "Action", "Statement"))
 
 
 def after_hours_by_user(u: DataFrame) -> DataFrame:
@@ -162,13 +167,12 @@ def first_time_sensitive(u: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     return (u.where(sens & (F.col("EventTime") > hi))
             .join(base, ["UserName", "ObjectName"], "left_anti")
             .select("EventTime", "UserName", "ObjectName", "DatabaseName", "Statement")
-            .orderBy(F.col("EventTime").desc()))
+            .transform(newest_first))
 
 
 def off_hours_privileged(u: DataFrame) -> DataFrame:
-    return (u.where(F.col("IsPrivilegedUser") & F.col("IsAfterHours"))
-            .select("EventTime", "UserName", "ObjectName", "RiskCategory", "Statement")
-            .orderBy(F.col("EventTime").desc()))
+    return newest_first(u.where(F.col("IsPrivilegedUser") & F.col("IsAfterHours"))
+                        .select("EventTime", "UserName", "ObjectName", "RiskCategory", "Statement"))
 
 
 def duty_breaches(u: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -180,8 +184,8 @@ def duty_breaches(u: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         cond = c if cond is None else cond | c
     rows = u.where((F.col("ObjectName") != "") & cond
                    & (F.col("IsSensitiveObject") | (F.col("RiskCategory") == "SensitiveDataAccess")))
-    return (rows.select("EventTime", "UserName", "ObjectName", "SchemaName", "Statement")
-            .orderBy(F.col("EventTime").desc()))
+    return newest_first(rows.select("EventTime", "UserName", "ObjectName", "SchemaName",
+                                    "Statement"))
 
 
 def minute_bursts(u: DataFrame, n: int = 20) -> DataFrame:
@@ -196,6 +200,6 @@ def ip_fanout(u: DataFrame, n: int = 2) -> DataFrame:
 
 
 def change_trail(u: DataFrame) -> DataFrame:
-    return (u.where(F.col("RiskCategory").isin("PermissionChange", "SchemaChange"))
-            .select("EventTime", "UserName", "ObjectName", "Action", "RiskCategory", "Statement")
-            .orderBy(F.col("EventTime").desc()))
+    return newest_first(u.where(F.col("RiskCategory").isin("PermissionChange", "SchemaChange"))
+                        .select("EventTime", "UserName", "ObjectName", "Action", "RiskCategory",
+                                "Statement"))
