@@ -37,3 +37,21 @@ def test_matches_reference_sql(spark, data_root, folder, name):
     assert got == want, oc.diff(got, want)
     if folder == "sf0.01" and name not in MAY_BE_EMPTY:
         assert got, "an empty result would match trivially"
+
+
+ORDERED = ["bulk_read_burst", "vip_flag_lookups", "top_users", "top_privileged_users", "top_objects",
+           "sensitive_access_counts", "failed_logins", "high_risk_log", "after_hours_by_user",
+           "new_client_ips", "investigation_table", "user_profile", "rare_objects",
+           "first_time_sensitive", "off_hours_privileged", "duty_breaches", "change_trail",
+           "filter_options", "user_activity", "sensitive_feed", "top_scored", "investigate",
+           "identity_priority", "top_anomalies", "privileged_summary", "sensitive_evidence",
+           "user_evidence"]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_presented_order_matches(spark, data_root, name):
+    tables = os.path.join(data_root, "odd")
+    job, sql = CASES[name]
+    got = [tuple(oc._norm(x) for x in r) for r in job(spark, tables).collect()]
+    want = [tuple(oc._norm(x) for x in r) for r in oc.duck(tables).sql(sql).fetchall()]
+    assert got == want
