@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from auditlens.operators import (alerts, dashboard, enrich, evidence, findings, identity,
                                  reports, targeted)
 from auditlens.plans.inputs import audit, native_audit, stored
-from auditlens.plans.tables import write_partitioned
+from auditlens.plans.tables import write_partitioned, write_table
 from auditlens.policy import DEFAULT_AS_OF
 from auditlens.session import run_dir
 from auditlens.sources import lookups, uploads
@@ -129,8 +129,8 @@ def first_sensitive_access_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def stored_audit(spark: SparkSession, d: str) -> DataFrame:
-    """The audit table written once and read back, for jobs that scan it many times."""
-    return write_partitioned(audit(spark, d), run_dir(spark, "audit"), AUDIT_COLUMNS)
+    """The audit rows written once and read back, for jobs that scan them many times."""
+    return write_table(audit(spark, d), run_dir(spark, "audit_scan"), AUDIT_COLUMNS)
 
 
 def findings_table(spark: SparkSession, d: str) -> DataFrame:

@@ -24,3 +24,14 @@ def write_partitioned(df: DataFrame, path: str, columns: Sequence[str],
        .hint("rebalance", "event_date")
        .write.mode(mode).partitionBy("event_date").parquet(path))
     return df.sparkSession.read.parquet(path).select(*columns)
+
+
+def write_table(df: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """Write ``df`` as a plain Parquet table (no shuffle) and return it as read back.
+
+    Used for intermediate tables that later steps scan many times: each task
+    writes its own file, and the columnar files keep column pruning for the
+    readers.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path).select(*columns)
