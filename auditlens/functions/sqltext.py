@@ -15,6 +15,7 @@ def _esc(text: str) -> str:
 
 
 def quote(text: str) -> str:
+    """A SQL string literal."""
     return "'" + text.replace("'", "''") + "'"
 
 
@@ -40,6 +41,7 @@ def kw_sql(col: str, keywords: Iterable[str]) -> str:
 
 
 def in_list(values: Iterable[str]) -> str:
+    """A SQL list of string literals for IN."""
     return "(" + ", ".join(quote(v) for v in values) + ")"
 
 

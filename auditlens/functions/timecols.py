@@ -48,6 +48,7 @@ def bucket_start(col: Column | str, seconds: int) -> Column:
 
 
 def night(col: Column | str, end_hour: int = 6, start_hour: int = 18) -> Column:
+    """True at night: UTC hour before ``end_hour`` or from ``start_hour`` on."""
     h = utc_hour(col)
     return (h < end_hour) | (h >= start_hour)
 
@@ -69,6 +70,7 @@ def ts_lit(ts: datetime | str) -> Column:
 
 
 def floor_to(ts: datetime, seconds: int) -> datetime:
+    """The instant floored to an epoch-aligned multiple of ``seconds``."""
     t = as_utc(ts)
     epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
     micros = int((t - epoch) / timedelta(microseconds=1))

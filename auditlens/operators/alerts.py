@@ -34,19 +34,23 @@ def _u():
 
 
 def failed_logins_cond():
+    """Failed authentication actions."""
     return F.col("Action").isin(list(FAILED_LOGIN_ACTIONS))
 
 
 def high_risk_cond(policy: Policy = DEFAULT_POLICY):
+    """Destructive or privilege-changing keywords, or a delete naming a money table anywhere."""
     return kw("Statement", policy.kw_alert) | (kw("Statement", ["DELETE"])
                                                 & contains_ci("Statement", policy.money))
 
 
 def sensitive_access_cond(policy: Policy = DEFAULT_POLICY):
+    """Standard accounts touching the five core sensitive tables."""
     return _u().isin(list(policy.standard)) & either_has("ObjectName", "Statement", policy.sens5)
 
 
 def privileged_night_cond(policy: Policy = DEFAULT_POLICY):
+    """Privileged accounts at night on sensitive customer data or identifier fields."""
     return (_u().isin(list(policy.priv3)) & night("EventTime", policy.night_end, policy.night_start)
             & (has_any("ObjectName", policy.scd)
                | has_any("Statement", [*policy.fields, policy.national_id])))

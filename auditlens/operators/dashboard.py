@@ -25,6 +25,7 @@ TILE_NAMES = (*HIGH_RISK_NAMES, "Query volume anomaly", "Out-of-role data access
 
 
 def default_since(as_of: datetime = DEFAULT_AS_OF) -> datetime:
+    """The dashboards' default start: 30 days before ``as_of``."""
     return as_of - timedelta(days=30)
 
 
@@ -62,6 +63,7 @@ def combined_rows(history: DataFrame, native_raw: DataFrame | None, since: datet
 
 
 def labelled(d: Column) -> Column:
+    """A detection name that is neither null, empty nor 'None'."""
     return d.isNotNull() & (d != "") & (d != "None")
 
 
@@ -126,6 +128,7 @@ def _class(policy: Policy) -> Column:
 def user_activity(history: DataFrame, native_raw: DataFrame | None, since: datetime | None = None,
                   n: int = 20, as_of: datetime = DEFAULT_AS_OF,
                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The busiest named users across stored and live rows with distinct objects and class."""
     since = default_since(as_of) if since is None else since
     rows = combined_rows(history, native_raw, since, policy)
     rows = rows.where(F.col("U").isNotNull() & (F.col("U") != ""))
@@ -138,6 +141,7 @@ def user_activity(history: DataFrame, native_raw: DataFrame | None, since: datet
 def privilege_split(history: DataFrame, native_raw: DataFrame | None,
                     since: datetime | None = None, as_of: datetime = DEFAULT_AS_OF,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Events of named users split between privileged and standard accounts."""
     since = default_since(as_of) if since is None else since
     rows = combined_rows(history, native_raw, since, policy)
     rows = rows.where(F.col("U").isNotNull() & (F.col("U") != ""))
@@ -146,6 +150,7 @@ def privilege_split(history: DataFrame, native_raw: DataFrame | None,
 
 def sensitive_feed(history: DataFrame, since: datetime | None = None, n: int = 100,
                    as_of: datetime = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The newest stored events touching sensitive customer data or its protected fields."""
     since = default_since(as_of) if since is None else since
     rows = stored_rows(history, since).where(
         has_any("ObjectName_s", policy.scd)
@@ -159,6 +164,7 @@ def sensitive_feed(history: DataFrame, since: datetime | None = None, n: int = 1
 
 def top_scored(history: DataFrame, since: datetime | None = None, n: int = 25,
                labelled_only: bool = True, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The highest-scored (by default labelled) stored events with their explanations."""
     since = default_since(as_of) if since is None else since
     rows = stored_rows(history, since)
     if labelled_only:
@@ -217,6 +223,7 @@ def investigate(history: DataFrame, since: datetime | None = None,
 
 
 def identity_priority(ueba: DataFrame, as_of: datetime = DEFAULT_AS_OF, n: int = 50) -> DataFrame:
+    """Identities ranked by their highest investigation priority over seven days."""
     rows = ueba.where(F.col("TimeGenerated") > ts_lit(as_of - timedelta(days=7)))
     return (rows.groupBy(F.col("UserPrincipalName").alias("User"))
             .agg(F.max("InvestigationPriority").cast("int").alias("InvestigationPriority"),

@@ -23,6 +23,7 @@ from auditlens.sources.schemas import UNIFIED_COLUMNS
 
 
 def user_lower() -> Column:
+    """The lower-cased account name used by user tests."""
     return F.lower(F.col("UserName"))
 
 

@@ -12,6 +12,7 @@ AS_OF_SQL = "TIMESTAMPTZ '2026-12-01 00:00:00+00'"
 
 
 def utc_hour_sql(col: str) -> str:
+    """UTC hour of a timestamp expression."""
     return f"extract(hour FROM ({col}) AT TIME ZONE 'UTC')"
 
 

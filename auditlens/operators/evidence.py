@@ -102,6 +102,7 @@ def latest_evidence(stored: DataFrame, native: DataFrame, as_of: datetime = DEFA
 
 def privileged_summary(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each privileged account's activity in the last day: count, objects, first and last."""
     rows = _recent(audit, as_of).where(_u().isin(list(policy.priv3)))
     stats = rows.groupBy("UserName").agg(F.count(F.lit(1)).alias("Events"),
                                          F.min("EventTime").alias("FirstSeen"),
@@ -118,6 +119,7 @@ SENSITIVE_EVIDENCE_COLUMNS = ["EventTime", "UserName", "DatabaseName", "ObjectNa
 
 def sensitive_evidence(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, n: int = 50,
                        policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The newest accesses of the last day to sensitive customer data or its fields."""
     rows = _recent(audit, as_of).where(has_any("ObjectName", policy.scd)
                                        | has_any("Statement", [*policy.fields, policy.vip_flag]))
     out = rows.select(*SENSITIVE_EVIDENCE_COLUMNS[:-1],
@@ -127,6 +129,7 @@ def sensitive_evidence(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, n: int
 
 def user_evidence(audit: DataFrame, user: str = "dba_user", as_of: datetime = DEFAULT_AS_OF,
                   n: int = 20) -> DataFrame:
+    """One account's newest events of the last day (exact name match)."""
     rows = _recent(audit, as_of).where(F.col("UserName") == user)
     out = rows.select(*SENSITIVE_EVIDENCE_COLUMNS[:-1],
                       F.substring("Statement", 1, 400).alias("Statement"))

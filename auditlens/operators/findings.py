@@ -88,6 +88,7 @@ def as_findings(df: DataFrame, name: str, category: str, score, reason, action)
 
 
 def user_lower() -> Column:
+    """The lower-cased account name used by user tests."""
     return F.lower(F.col("UserName"))
 
 
@@ -97,15 +98,18 @@ def break_glass_named(policy: Policy = DEFAULT_POLICY) -> Column:
 
 
 def escalation(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Grants and role changes in the statement, or permission-change actions."""
     return kw("Statement", policy.kw_esc) | has_any("Action", policy.act_escalation)
 
 
 def high_risk_rule(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Rule keywords, or a delete naming a money table as a whole term."""
     return kw("Statement", policy.kw_rule) | (kw("Statement", ["DELETE"])
                                                & has_any("Statement", policy.money))
 
 
 def standard_sensitive(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Standard accounts touching the core sensitive tables."""
     return user_lower().isin(list(policy.standard)) & either_has("ObjectName", "Statement",
                                                                 policy.sens5)
 

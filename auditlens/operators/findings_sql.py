@@ -13,6 +13,7 @@ BASE = f"EventTime BETWEEN {AS_OF_SQL} - INTERVAL 7 DAY AND {AS_OF_SQL} - INTERV
 
 
 def either(members) -> str:
+    """ObjectName or Statement has a member as a whole term."""
     return f"({has_sql('ObjectName', members)} OR {has_sql('Statement', members)})"
 
 

@@ -45,18 +45,22 @@ def _top(df: DataFrame, key: str, n: int, name: str) -> DataFrame:
 
 
 def top_users(u: DataFrame, n: int = 20) -> DataFrame:
+    """The busiest non-empty users by event count."""
     return _top(u.where(F.col("UserName") != ""), "UserName", n, "Events")
 
 
 def top_privileged_users(u: DataFrame, n: int = 10) -> DataFrame:
+    """The busiest privileged users by event count."""
     return _top(u.where(F.col("IsPrivilegedUser")), "UserName", n, "Events")
 
 
 def top_objects(u: DataFrame, n: int = 20) -> DataFrame:
+    """The most accessed non-empty objects."""
     return _top(u.where(F.col("ObjectName") != ""), "ObjectName", n, "Accesses")
 
 
 def sensitive_access_counts(u: DataFrame) -> DataFrame:
+    """Sensitive-object events per user and object, most first."""
     return (u.where(F.col("IsSensitiveObject")).groupBy("UserName", "ObjectName")
             .agg(_count("Accesses")).orderBy(F.col("Accesses").desc(), "UserName", "ObjectName"))
 
@@ -70,6 +74,7 @@ def failed_logins(u: DataFrame) -> DataFrame:
 
 
 def high_risk_log(u: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Permission and schema changes and deletes on money tables, newest first."""
     cond = (F.col("RiskCategory").isin("PermissionChange", "SchemaChange")
             | (kw("Statement", ["DELETE"]) & has_any("ObjectName", policy.money)))
     return newest_first(u.where(cond).select("EventTime", "SourceType", "UserName",
@@ -77,6 +82,7 @@ def high_risk_log(u: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def after_hours_by_user(u: DataFrame) -> DataFrame:
+    """After-hours events per user and privilege flag."""
     return (u.where(F.col("IsAfterHours")).groupBy("UserName", "IsPrivilegedUser").agg(_count())
             .orderBy(F.col("Events").desc(), "UserName", "IsPrivilegedUser"))
 
@@ -95,11 +101,13 @@ def new_client_ips(u: DataFrame, as_of: datetime = DEFAULT_AS_OF,
 
 
 def activity_heatmap(u: DataFrame) -> DataFrame:
+    """Events per UTC weekday (Sunday 0) and hour."""
     return (u.groupBy(utc_weekday("EventTime").alias("DayOfWeek"),
                       utc_hour("EventTime").alias("Hour")).agg(_count()))
 
 
 def privileged_timeline(u: DataFrame, step_seconds: int = 900) -> DataFrame:
+    """Privileged users' events per bucket and user."""
     return (u.where(F.col("IsPrivilegedUser"))
             .groupBy(bucket_start("EventTime", step_seconds).alias("EventTime"), "UserName")
             .agg(_count()))
@@ -160,6 +168,7 @@ def rare_objects(u: DataFrame, max_users: int = 2) -> DataFrame:
 
 def first_time_sensitive(u: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Recent sensitive events whose (user, object) is absent from the sensitive baseline week."""
     lo, hi = ts_lit(as_of - timedelta(days=7)), ts_lit(as_of - timedelta(days=1))
     sens = F.col("IsSensitiveObject")
     base = u.where(sens & F.col("EventTime").between(lo, hi)).select("UserName", "ObjectName").distinct()
@@ -171,6 +180,7 @@ def first_time_sensitive(u: DataFrame, as_of: datetime = DEFAULT_AS_OF,
 
 
 def off_hours_privileged(u: DataFrame) -> DataFrame:
+    """Privileged users' after-hours events, newest first."""
     return newest_first(u.where(F.col("IsPrivilegedUser") & F.col("IsAfterHours"))
                         .select("EventTime", "UserName", "ObjectName", "RiskCategory", "Statement"))
 
@@ -189,17 +199,20 @@ def duty_breaches(u: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def minute_bursts(u: DataFrame, n: int = 20) -> DataFrame:
+    """Users with at least ``n`` statements of any kind in one minute."""
     return (u.groupBy("UserName", bucket_start("EventTime", 60).alias("EventTime"))
             .agg(_count("StatementsPerMin")).where(F.col("StatementsPerMin") >= n))
 
 
 def ip_fanout(u: DataFrame, n: int = 2) -> DataFrame:
+    """Users seen from at least ``n`` non-empty client addresses, listing them."""
     rows = u.where(F.col("ClientIp") != "")
     return (distinct_values(rows, ["UserName"], "ClientIp", 20, "IpCount", "Ips")
             .where(F.col("IpCount") >= n).select("UserName", "IpCount", "Ips"))
 
 
 def change_trail(u: DataFrame) -> DataFrame:
+    """Permission and schema changes, newest first."""
     return newest_first(u.where(F.col("RiskCategory").isin("PermissionChange", "SchemaChange"))
                         .select("EventTime", "UserName", "ObjectName", "Action", "RiskCategory",
                                 "Statement"))

@@ -24,6 +24,7 @@ AS_OF = DEFAULT_AS_OF
 
 
 def unified(spark: SparkSession, d: str) -> DataFrame:
+    """The unified view of all three sources at the default instant."""
     return enrich.enrich(audit(spark, d), AS_OF)
 
 
@@ -47,11 +48,13 @@ def stored_audit_view_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def policy_lookups_job(spark: SparkSession, d: str) -> DataFrame:
+    """Working-hours, role-scope and sensitive-object lookups from the profile and catalogue tables."""
     return lookups.policy_lookups(read_table(spark, d, "access_profiles"),
                                   read_table(spark, d, "sensitive_catalog"))
 
 
 def history_fields_job(spark: SparkSession, d: str) -> DataFrame:
+    """Schema, sensitivity and after-hours fields of every valid posted history record."""
     return uploads.history_fields(read_table(spark, d, "history_uploads"))
 
 
@@ -69,6 +72,7 @@ def history_load_once_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def source_coverage_job(spark: SparkSession, d: str) -> DataFrame:
+    """Rows and distinct event days per audit source table."""
     native = read_table(spark, d, "sql_audit_log")
     host = read_table(spark, d, "host_event_log")
     hist = read_table(spark, d, "history_audit")
@@ -113,18 +117,22 @@ vip_flag_lookups_job = _findings(targeted.vip_flag_lookups)
 
 
 def volume_anomaly_job(spark: SparkSession, d: str) -> DataFrame:
+    """Users whose 15-minute batch counts over the last day rise above their trend."""
     return findings.volume_anomaly(audit(spark, d), AS_OF)
 
 
 def sensitive_access_anomaly_job(spark: SparkSession, d: str) -> DataFrame:
+    """Recent sensitive-customer-table touches new for the (user, object) pair."""
     return findings.sensitive_access_anomaly(audit(spark, d), AS_OF)
 
 
 def privileged_unusual_object_job(spark: SparkSession, d: str) -> DataFrame:
+    """Privileged accounts touching business-sensitive objects new to them."""
     return findings.privileged_unusual_object(audit(spark, d), AS_OF)
 
 
 def first_sensitive_access_job(spark: SparkSession, d: str) -> DataFrame:
+    """Recent reads of the sensitive customer table by pairs unseen in the lookback."""
     return targeted.first_sensitive_access(audit(spark, d), AS_OF)
 
 
@@ -145,6 +153,7 @@ def detection_findings_job(spark: SparkSession, d: str) -> DataFrame:
 
 
 def daily_user_anomalies_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each user's daily batch counts over 90 days of stored history, scored."""
     from auditlens.operators.series import daily_user_anomalies
     return daily_user_anomalies(stored(spark, d), AS_OF)
 
@@ -214,87 +223,107 @@ def _live(spark, d):
 
 
 def filter_options_job(spark: SparkSession, d: str) -> DataFrame:
+    """The dashboard's filter choices from stored history."""
     return dashboard.filter_options(_hist(spark, d))
 
 
 def executive_kpis_job(spark: SparkSession, d: str) -> DataFrame:
+    """The six headline counts over stored and live rows."""
     return dashboard.executive_kpis(_hist(spark, d), _live(spark, d), as_of=AS_OF)
 
 
 def daily_volume_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stored events per day and source."""
     return dashboard.daily_volume(_hist(spark, d), as_of=AS_OF)
 
 
 def daily_volume_baseline_job(spark: SparkSession, d: str) -> DataFrame:
+    """The global daily count of stored batches scored against its baseline."""
     return dashboard.daily_volume_baseline(_hist(spark, d), as_of=AS_OF)
 
 
 def user_activity_job(spark: SparkSession, d: str) -> DataFrame:
+    """The twenty busiest users across stored and live rows."""
     return dashboard.user_activity(_hist(spark, d), _live(spark, d), as_of=AS_OF)
 
 
 def privilege_split_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stored and live events of named users per privilege class."""
     return dashboard.privilege_split(_hist(spark, d), _live(spark, d), as_of=AS_OF)
 
 
 def sensitive_feed_job(spark: SparkSession, d: str) -> DataFrame:
+    """The hundred newest stored events touching sensitive customer data."""
     return dashboard.sensitive_feed(_hist(spark, d), as_of=AS_OF)
 
 
 def top_scored_job(spark: SparkSession, d: str) -> DataFrame:
+    """The twenty-five highest-scored labelled stored events."""
     return dashboard.top_scored(_hist(spark, d), as_of=AS_OF)
 
 
 def detection_tiles_job(spark: SparkSession, d: str) -> DataFrame:
+    """Counts of six headline detections, zero counts kept."""
     return dashboard.detection_tiles(_hist(spark, d), _live(spark, d), as_of=AS_OF)
 
 
 def investigate_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stored events for investigation, highest scores first."""
     return dashboard.investigate(_hist(spark, d), as_of=AS_OF)
 
 
 def identity_priority_job(spark: SparkSession, d: str) -> DataFrame:
+    """Identities ranked by highest investigation priority over seven days."""
     return dashboard.identity_priority(read_table(spark, d, "behavior_analytics"), AS_OF)
 
 
 # ---------------------------------------------------------------- identity
 
 def risky_entities_job(spark: SparkSession, d: str) -> DataFrame:
+    """Users behind recent high-risk SQL activity."""
     return identity.risky_entities(audit(spark, d), AS_OF)
 
 
 def correlate_identity_job(spark: SparkSession, d: str) -> DataFrame:
+    """Risky SQL users enriched with identity-analytics context."""
     return identity.correlate_identity(audit(spark, d), read_table(spark, d, "behavior_analytics"),
                                        AS_OF)
 
 
 def recent_security_alerts_job(spark: SparkSession, d: str) -> DataFrame:
+    """Named external security alerts of the last seven days."""
     return identity.recent_security_alerts(read_table(spark, d, "security_alerts"), AS_OF)
 
 
 # ---------------------------------------------------------------- evidence
 
 def top_anomalies_job(spark: SparkSession, d: str) -> DataFrame:
+    """The last day's twenty-five riskiest events under the evidence policy."""
     return evidence.top_anomalies(audit(spark, d), AS_OF)
 
 
 def privileged_summary_job(spark: SparkSession, d: str) -> DataFrame:
+    """Privileged accounts' activity in the last day."""
     return evidence.privileged_summary(audit(spark, d), AS_OF)
 
 
 def sensitive_evidence_job(spark: SparkSession, d: str) -> DataFrame:
+    """The fifty newest accesses in the last day to sensitive customer data."""
     return evidence.sensitive_evidence(audit(spark, d), AS_OF)
 
 
 def user_evidence_job(spark: SparkSession, d: str) -> DataFrame:
+    """One account's twenty newest events of the last day."""
     return evidence.user_evidence(audit(spark, d), "dba_user", AS_OF)
 
 
 def risk_summary_job(spark: SparkSession, d: str) -> DataFrame:
+    """The riskiest users and objects over all findings."""
     return evidence.risk_summary(findings_table(spark, d))
 
 
 def investigation_notes_job(spark: SparkSession, d: str) -> DataFrame:
+    """One investigation note per detection and user."""
     return evidence.investigation_notes(findings_table(spark, d))
 
 
