@@ -17,6 +17,13 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    stored = df.checkpoint(eager=True)
+    stored = df.checkpoint(eager=True) if _has_checkpoint_dir(df) else df
     n = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if n <= max_rows else stored
+
+
+def _has_checkpoint_dir(df: DataFrame) -> bool:
+    """Whether the session names a checkpoint folder (else the side is counted as is)."""
+    spark = df.sparkSession
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
