@@ -143,7 +143,7 @@ def user_profile(u: DataFrame) -> DataFrame:
                      "IsPrivilegedUser"))
 
 
-def user_profile_approx(u: DataFrame, rsd: float = 0.01) -> DataFrame:
+def user_profile_approx(u: DataFrame, rsd: float = 0.02) -> DataFrame:
     """As ``user_profile`` but with HyperLogLog++ distinct estimates (one pass, no shuffle
     of distinct values)."""
     return (u.groupBy("UserName", "IsPrivilegedUser")

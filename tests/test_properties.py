@@ -62,3 +62,15 @@ def test_prompt_evidence_is_valid_json(spark, data_root):
         doc = json.loads(r.evidence)
         assert len(r.evidence) <= 24000 and r.evidence in r.user_prompt
         assert doc and r.rows_packed > 0
+
+
+def test_approximate_profile_within_bounds(spark, data_root):
+    tables = os.path.join(data_root, "sf0.1")
+    exact = {(r.UserName, r.IsPrivilegedUser): r for r in jobs.user_profile_job(spark, tables).collect()}
+    approx = jobs.user_profile_approx_job(spark, tables).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[(r.UserName, r.IsPrivilegedUser)]
+        assert (r.events, r.sensitive_hits, r.after_hours_hits) == (e.Events, e.SensitiveHits, e.AfterHours)
+        for est, true in ((r.objects, e.DistinctObjects), (r.client_ips, e.DistinctClientIps)):
+            assert abs(est - true) <= (1 if true < 20 else 0.05 * true)
