@@ -9,6 +9,7 @@ from auditlens.policy import DEFAULT_AS_OF
 from auditlens.session import run_dir
 from auditlens.sources.normalize import normalize_native
 from auditlens.sources.schemas import NATIVE, UNIFIED_COLUMNS
+from auditlens.streaming.alerts import start_alert_stream
 from auditlens.streaming.unified import snapshot_baseline, start_unified_stream
 
 
@@ -40,3 +41,16 @@ def unified_audit_stream_job(spark: SparkSession, d: str) -> DataFrame:
                                  f"{root}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/unified").select(*UNIFIED_COLUMNS)
+
+
+def stream_alerts_job(spark: SparkSession, source_folder: str, root: str,
+                      watermark: str = "9 hours", trigger: dict | None = None):
+    """Evaluate the alert rules on the native log files arriving in ``source_folder``.
+
+    Fired alerts are appended to ``<root>/alerts`` with the checkpoint in
+    ``<root>/checkpoint``; run it again with the same ``root`` to resume.
+    Returns the started query (``availableNow`` by default; pass
+    ``{"processingTime": "5 minutes"}`` to run continuously on the alert cadence).
+    """
+    return start_alert_stream(native_stream(spark, source_folder), f"{root}/alerts",
+                              f"{root}/checkpoint", watermark=watermark, trigger=trigger)
