@@ -54,11 +54,15 @@ def distinct_values(df: DataFrame, keys: Sequence[str], value: str, n: int, coun
                     list_out: str) -> DataFrame:
     """Per key: the exact number of distinct non-null values and the first ``n`` as JSON.
 
-    Both come from one de-duplicated (key, value) set, which Spark computes
-    once and reuses for the count and for the bounded list.
+    Both come from one de-duplicated (key, value) set.  The two uses prune
+    it differently, so Spark would compute it twice; it is checkpointed once
+    (far smaller than the rows it comes from) when the session names a
+    checkpoint folder, and both the count and the list read that.
     """
     keys = list(keys)
     distinct = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
+    if _checkpoint_dir_set(df):
+        distinct = distinct.checkpoint(eager=True)
     counts = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_out))
     w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
     top = distinct.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
@@ -66,3 +70,9 @@ def distinct_values(df: DataFrame, keys: Sequence[str], value: str, n: int, coun
              .agg(F.sort_array(F.collect_list(F.struct("_rn", value))).alias("_v"))
              .select(*keys, F.to_json(F.transform("_v", lambda s: s[value])).alias(list_out)))
     return counts.join(lists, keys, "inner")
+
+
+def _checkpoint_dir_set(df: DataFrame) -> bool:
+    spark = df.sparkSession
+    return bool(spark.conf.get("spark.checkpoint.dir", None)
+                or spark.sparkContext.getCheckpointDir())
