@@ -16,6 +16,7 @@ def components(edges: DataFrame) -> DataFrame:
     and joined back, never gathered.
     """
     links = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    now = None
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
@@ -25,9 +26,9 @@ def components(edges: DataFrame) -> DataFrame:
         joined = outward.join(low, "a")
         inward = (joined.select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
                   .union(low.select("a", F.col("low").alias("b"))).distinct().checkpoint())
-        changed = inward.exceptAll(links).isEmpty() and links.exceptAll(inward).isEmpty()
         links = inward
-        if changed:
+        before, now = now, links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if now == before:
             break
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()

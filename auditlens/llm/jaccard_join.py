@@ -233,7 +233,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     codes = class_codes(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["class"]).checkpoint()
 
     links = linked(first, codes, percent).checkpoint()
-    joined = components(links)
+    joined = components(links).checkpoint()
     placed = (groups.join(joined.withColumnRenamed("node", "class"), "class", "left")
               .withColumn("component", F.coalesce("component", "class")))
     apart = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
@@ -245,9 +245,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
                    & (F.col("y.size") * 100 >= F.col("x.size") * percent))
             .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
             .join(first, ["a", "b"], "left_anti"))
-    links = links.union(linked(rest, codes, percent)).checkpoint()
-
-    names = components(links)
+    more = linked(rest, codes, percent).checkpoint()
+    names = joined if more.isEmpty() else components(
+        more.union(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     least = (names.join(classes, names["node"] == classes["class"]).groupBy("component").agg(F.min("least").alias("least")))
     grouped = names.join(least, "component").select(F.col("node").alias("class"), F.col("least").alias("linked"))
     labels = classes.join(grouped, "class", "left").select("class", F.coalesce("linked", "least").alias("component"))

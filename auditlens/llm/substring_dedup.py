@@ -30,7 +30,7 @@ from auditlens.llm.arrow_text import slices, utf8
 from auditlens.llm.hashing import piece_hashes, running_sums
 
 LENGTH = 50
-ANCHOR_BYTES = 16
+ANCHOR_BYTES = 12
 BUCKET_BYTES = 3 << 20  # text of the corpus per bucket; its pieces overlap and take about four times that
 GROUP_BYTES = 12 << 20
 _PERIOD, _COVER, _RANKED = 7, (0, 1, 3), 43
@@ -40,7 +40,17 @@ SPAN = np.dtype([("doc", "<i8"), ("text", "<u4"), ("start", "<u4"), ("end", "<u4
 
 def _pack(value) -> tuple[bytes, int]:
     raw = pickle.dumps(value, protocol=5)
-    return pa.compress(raw, codec="zstd", asbytes=True), len(raw)
+    return pa.Codec("zstd", compression_level=6).compress(raw, asbytes=True), len(raw)
+
+
+def _small(numbers: np.ndarray) -> np.ndarray:
+    """The same non-negative numbers in the narrowest type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def _steps(rising: np.ndarray) -> np.ndarray:
+    """Rising numbers as differences; ``np.cumsum`` restores them."""
+    return _small(np.diff(rising, prepend=0))
 
 
 def _unpack(packed, size: int):
@@ -173,27 +183,28 @@ def repeated_spans(docs: DataFrame, buckets: int, groups: int, length: int = LEN
                     p = sent[edges[b]:edges[b + 1]]
                     rows, where = np.unique(row[p], return_inverse=True)
                     size = end[p] - start[p]
-                    out.append(_pack((doc[rows], code[rows], where.astype(np.uint16 if len(rows) < 65536 else np.uint32),
-                                      (start[p] - offsets[row[p]]).astype(np.uint32), size.astype(np.uint32),
-                                      (anchor[p] - start[p]).astype(np.uint32), _gather(raw, start[p], size),
-                                      done[share == b])))
+                    out.append(_pack((doc[rows], code[rows], offsets[rows], _steps(where), _steps(start[p]),
+                                      _small(size - length), _small(anchor[p] - start[p]),
+                                      _gather(raw, start[p], size), done[share == b])))
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array(used, pa.int32()), "packed": pa.array([x for x, _ in out], pa.binary()),
                     "size": pa.array([n for _, n in out], pa.int64())})
 
     def sort_bucket(table: pa.Table) -> pa.Table:
         parts = [_unpack(p, n) for p, n in zip(table["packed"].to_pylist(), table["size"].to_pylist())]
-        doc = np.concatenate([p[0][p[2]] for p in parts])
-        code = np.concatenate([p[1][p[2]] for p in parts])
-        start, size, anchor, raw = (np.concatenate([p[i] for p in parts]).astype(np.int64 if i < 6 else np.uint8)
-                                    for i in (3, 4, 5, 6))
+        rows = [np.cumsum(p[3], dtype=np.int64) for p in parts]
+        doc, code = (np.concatenate([p[i][r] for p, r in zip(parts, rows)]) for i in (0, 1))
+        start = np.concatenate([np.cumsum(p[4], dtype=np.int64) - p[2][r] for p, r in zip(parts, rows)])
+        size = np.concatenate([p[5] for p in parts]).astype(np.int64) + length
+        anchor = np.concatenate([p[6] for p in parts]).astype(np.int64)
+        raw = np.concatenate([p[7] for p in parts])
         at = np.cumsum(size) - size
         sums = running_sums(raw)
         first, lead = _first_of(piece_hashes(sums, at, at + size), doc)
         anchors = piece_hashes(sums, at + anchor, at + anchor + ANCHOR_BYTES)
         del sums
         equal = doc > first
-        spans = [p[7] for p in parts] + [_spans(doc[equal], code[equal], start[equal], (start + size)[equal])]
+        spans = [p[8] for p in parts] + [_spans(doc[equal], code[equal], start[equal], (start + size)[equal])]
         # Different pieces with the same anchor may still share suffixes.
         stands = np.flatnonzero(lead == np.arange(len(lead)))
         _, kind, count = np.unique(anchors[stands], return_inverse=True, return_counts=True)
