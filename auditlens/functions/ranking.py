@@ -2,8 +2,8 @@
 
 ``global_rank`` numbers rows 1, 2, ... within a (small) set of groups in a
 total order without sending a group to one task: the rows are range
-partitioned on (group, order), each partition numbers its own rows, and the
-per-partition row counts (one small row per partition and group) give each
+partitioned on (group, order) and stored once, each partition numbers its own
+rows, and the per-partition row counts (one small row per partition and group) give each
 partition its offset.
 
 ``top_one`` picks one row per key by an ordering using ``min`` of a struct,
@@ -25,7 +25,10 @@ def global_rank(df: DataFrame, group: str, order: Sequence[Column], out: str = "
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (df.repartitionByRange(n, F.col(group), *order)
-              .withColumn("_pid", F.spark_partition_id()))
+              .withColumn("_pid", F.spark_partition_id())
+              # Range bounds are sampled anew by each run of the shuffle, so rows and
+              # counts must come from one stored copy.
+              .checkpoint())
     local_w = Window.partitionBy("_pid", group).orderBy(*order)
     local = ranged.withColumn("_local", F.row_number().over(local_w))
     counts = ranged.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))

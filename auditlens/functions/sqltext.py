@@ -33,6 +33,12 @@ def has_sql(col: str, members: Iterable[str] | str) -> str:
     return f"coalesce(regexp_matches({col}, {quote(pattern)}), false)"
 
 
+def names_sql(col: str, name: str) -> str:
+    """``names(col, name)`` as a DuckDB predicate."""
+    pattern = f"(?i)(^|[^A-Za-z0-9]){_esc(name)}($|[^A-Za-z0-9])"
+    return f"coalesce(regexp_matches({col}, {quote(pattern)}), false)"
+
+
 def kw_sql(col: str, keywords: Iterable[str]) -> str:
     """``kw(keywords)`` as a DuckDB predicate."""
     alts = [r"\s+".join(_esc(w) for w in k.split()) for k in keywords]

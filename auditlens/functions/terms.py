@@ -63,6 +63,12 @@ def has_any(col: Column | str, members: Iterable[str] | str) -> Column:
     return F.coalesce(c.rlike(term_pattern(members)), F.lit(False))
 
 
+def names(col: Column | str, name: str) -> Column:
+    """True when ``col`` contains ``name`` letter by letter, any case, between term boundaries."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.coalesce(c.rlike(f"(?i)(?<![{_TERM_CHARS}]){_escape(name)}(?![{_TERM_CHARS}])"), F.lit(False))
+
+
 def either_has(obj: Column | str, stmt: Column | str, members: Iterable[str] | str) -> Column:
     """``ObjectName has S or Statement has S``."""
     members = [members] if isinstance(members, str) else list(members)

@@ -166,6 +166,15 @@ def enrich(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, policy: Policy = D
             .select(*UNIFIED_COLUMNS))
 
 
+def classified(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Audit rows with the flags and the risk category that need no baseline.
+
+    For reports that read neither the first-time flag nor the name, score or
+    explanation that follow from it: no baseline is computed or joined.
+    """
+    return classify_risk(flag_out_of_role(flag_events(audit, policy), policy), policy)
+
+
 def baseline_snapshot(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The sensitive baseline pairs of an audit frame, for use by ``enrich``."""

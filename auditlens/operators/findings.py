@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditlens.functions.lists import distinct_values, first_rows_json
-from auditlens.functions.terms import either_has, has_any, kw
+from auditlens.functions.terms import either_has, has_any, kw, names
 from auditlens.functions.timecols import bucket_start, ts_lit, utc_hour
 from auditlens.operators.joins import broadcast_if_small
 from auditlens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
@@ -94,7 +94,7 @@ def user_lower() -> Column:
 
 def break_glass_named(policy: Policy = DEFAULT_POLICY) -> Column:
     """The break-glass account itself, or its name in the statement."""
-    return (user_lower() == policy.break_glass) | has_any("Statement", [policy.break_glass])
+    return (user_lower() == policy.break_glass) | names("Statement", policy.break_glass)
 
 
 def escalation(policy: Policy = DEFAULT_POLICY) -> Column:

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the rule and behavioural detections over ``audit``."""
 
 from auditlens.functions.sqltext import (bucket_sql, first_distinct_sql, has_sql, in_list,
-                                         kw_sql, quote)
+                                         kw_sql, quote, names_sql)
 from auditlens.operators.enrich_sql import AS_OF_SQL, utc_hour_sql
 from auditlens.operators.findings import WORDING
 from auditlens.policy import DEFAULT_POLICY as P
@@ -28,7 +28,7 @@ def _rows(where: str, key: str, name: str, category: str, score: int) -> str:
 HIGH_RISK_RULE = (f"({kw_sql('Statement', P.kw_rule)} OR ({kw_sql('Statement', ['DELETE'])} "
                   f"AND {has_sql('Statement', P.money)}))")
 ESCALATION = f"({kw_sql('Statement', P.kw_esc)} OR {has_sql('Action', P.act_escalation)})"
-BREAK_GLASS_NAMED = f"({UL} = '{P.break_glass}' OR {has_sql('Statement', P.break_glass)})"
+BREAK_GLASS_NAMED = f"({UL} = '{P.break_glass}' OR {names_sql('Statement', P.break_glass)})"
 STANDARD_SENSITIVE = f"({UL} IN {in_list(P.standard)} AND {either(P.sens5)})"
 
 HIGH_RISK_STATEMENT_SQL = _rows(HIGH_RISK_RULE, "high_risk_statement", "High-risk statement",

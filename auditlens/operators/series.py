@@ -72,13 +72,19 @@ def make_series_range(df: DataFrame, time_col: str, start: datetime, end: dateti
     if not include_end and (e - s0) % step:
         n_points += 1
     micros = F.unix_micros(F.col(time_col))
+    at = lambda us: F.timestamp_micros(F.lit(us))
     idx = ((micros - F.lit(s0)) - F.pmod(micros - F.lit(s0), F.lit(step))) / F.lit(step)
-    rows = (df.where((micros >= F.lit(s0)) & (micros < F.lit(s0 + n_points * step)))
+    rows = (df.where((F.col(time_col) >= at(s0)) & (F.col(time_col) < at(s0 + n_points * step)))
             .withColumn("idx", idx.cast("int")))
     counts = rows.groupBy(*by, "idx").agg(F.count(F.lit(1)).alias("count"))
-    keys = counts.select(*by).distinct() if by else counts.select().limit(1)
+    # Without keys there is one series, whether or not any row falls into it.
+    keys = counts.select(*by).distinct() if by else df.sparkSession.range(1).select()
     grid = keys.withColumn("idx", F.explode(F.sequence(F.lit(0), F.lit(int(n_points) - 1))))
-    filled = (grid.join(counts, [*by, "idx"], "left")
+    counted = counts.select(*[F.col(k).alias(f"_{k}") for k in by], F.col("idx").alias("_idx"), "count")
+    same = F.col("idx") == F.col("_idx")
+    for k in by:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    filled = (grid.join(counted, same, "left").select(*by, "idx", "count")
               .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long")))
     return filled.withColumn(
         "bucket", F.timestamp_micros(F.lit(s0) + F.col("idx").cast("long") * F.lit(step)))

@@ -182,7 +182,7 @@ alert_replay_job = _alert(alerts.alert_replay)
 
 def _report(fn, **kw):
     def job(spark: SparkSession, d: str) -> DataFrame:
-        return fn(unified(spark, d), **kw)
+        return fn(enrich.classified(audit(spark, d)), **kw)
     job.__doc__ = fn.__doc__
     job.__name__ = f"{fn.__name__}_job"
     return job

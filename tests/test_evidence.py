@@ -2,6 +2,7 @@
 
 import json
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from auditlens.functions.ranking import global_rank, top_one
@@ -75,3 +76,13 @@ def test_notes_and_summary_from_findings(spark):
     assert summary[("user", "breakglass_admin")]["rank"] == 1
     assert json.loads(summary[("object", scd)].detections) == sorted(
         {r.DetectionName for r in f.where(F.col("ObjectName") == scd).collect()})
+
+
+def test_global_rank_of_many_entities_equals_row_number(spark):
+    df = spark.range(400_000).select((F.col("id") % 2).alias("t"), F.xxhash64("id").alias("score"),
+                                     F.col("id").alias("e"), F.repeat(F.lit("x"), 50).alias("payload"))
+    ranked = global_rank(df, "t", [F.col("score").desc(), F.col("e").asc()], partitions=9)
+    order = Window.partitionBy("t").orderBy(F.desc("score"), "e")
+    expected = df.select("e", F.row_number().over(order).alias("want"))
+    both = ranked.join(expected, "e").agg(F.count("*"), F.count_if(F.col("rank") != F.col("want"))).first()
+    assert tuple(both) == (400_000, 0)
