@@ -10,6 +10,7 @@ they do not group by.  All take the ``audit`` frame (see
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -24,54 +25,75 @@ from auditlens.sources.schemas import FINDING_COLUMNS
 
 FAILED_LOGIN_ACTIONS = ("DATABASE AUTHENTICATION FAILED", "LOGIN FAILED")
 
-# Fixed wording of each detection: (reason, recommended action).  Reasons
-# that state a count, hour or label end with the text after the number.
+# Reason and recommended action per detection.  ``{Name}`` stands for the row's
+# column of that name or for a value that the detection works out.
 WORDING = {
-    "high_risk_statement": ("Statement destroys data or changes privileges",
-                            "Match the change to an approved ticket and confirm the actor"),
-    "sensitive_by_standard_user": ("A non-privileged account touched a catalogued sensitive table",
-                                   "Check the business need and the account's entitlements"),
-    "failed_login_burst": (" failed authentications within 5 minutes",
-                           "Look for password spraying or a misconfigured client; consider lockout"),
-    "break_glass_used": ("The emergency break-glass account was used or named",
-                         "Confirm an approved incident and rotate the credentials afterwards"),
-    "permission_escalation": ("A grant, role membership or permission changed",
-                              "Verify the approval and that the grantee should hold the permission"),
-    "schema_tampering": ("Objects or principals were structurally changed",
-                         "Find the change record and confirm the actor was authorised"),
+    "high_risk_statement": (
+        "{UserName} sent {DatabaseName} a keyword of the high-risk list, or DELETE with a money table",
+        "Read the whole statement; if nobody planned it, compare row counts with the last backup"),
+    "sensitive_by_standard_user": (
+        "{UserName} is listed as a standard account, yet its object or statement names a core sensitive table",
+        "Ask the owner of the table whether {UserName} should read it; if not, take the right away"),
+    "failed_login_burst": (
+        "{count} logins of {UserName} to {DatabaseName} failed in one five-minute bucket",
+        "See whether a later login succeeded; if none did, look for an expired password in a service"),
+    "break_glass_used": (
+        "{UserName} is the emergency account or wrote its name in a statement",
+        "Ask the duty manager who released the account; without an answer, disable it"),
+    "permission_escalation": (
+        "{UserName} changed rights in {DatabaseName}; logged action: {Action}",
+        "List the rights before and after, and undo those that nobody asked for"),
+    "schema_tampering": (
+        "{UserName} altered a table, user, login or ownership in {DatabaseName}",
+        "Compare the schema of {DatabaseName} with the one last released"),
     "sensitive_access_anomaly": (
-        "First access to the sensitive customer table for this user and object compared with "
-        "the baseline week",
-        "Confirm the business reason and compare with peers in the same role"),
-    "outside_working_hours": ("Activity at %d:00 UTC is outside the expected hours %d-%d",
-                              "Check for on-call or batch work and how sensitive the objects were"),
-    "out_of_role_access": ("' schema allowed for the role",
-                           "Review segregation of duties and confirm the access was authorised"),
+        "{UserName} had not used '{ObjectName}' between seven days and one day ago",
+        "Look at which rows came back and ask {UserName} what the task was"),
+    "outside_working_hours": (
+        "{hour}:00 UTC is not within {start}:00-{end}:00, the hours set for {UserName}",
+        "If the shift has moved, update the hours; otherwise trace the client address"),
+    "out_of_role_access": (
+        "Schema open to {UserName}: '{allowed}'; object used: {ObjectName}",
+        "Give {UserName} a role that covers the object, or close the access"),
     "privileged_unusual_object": (
-        "A privileged account touched a business-sensitive object it does not normally use",
-        "Privileged access is allowed but unusual here; confirm the task"),
-    "object_enumeration": (" distinct objects touched within 5 minutes",
-                           "Look for schema discovery ahead of data exfiltration"),
-    "risky_statement_anomaly": ("A high-risk DDL, DCL or DML statement ran",
-                                "Confirm change control and authorisation"),
-    "break_glass_activity": ("The break-glass account was active",
-                             "Confirm an approved incident and rotate the credentials"),
-    "vip_access_spike": (" access(es) to VIP, salary or credit fields within 10 minutes",
-                         "Confirm the justification for handling VIP records"),
-    "cross_domain_access": ("Cross-domain access: ",
-                            "Review segregation of duties and the justification for the access"),
-    "volume_anomaly": ("Query volume departs from the user's own trend-adjusted baseline",
-                       "Review what was queried and check for bulk export"),
+        "{UserName} has administrator rights and opened {ObjectName}, absent from its previous six days",
+        "Look for {ObjectName} in that day's maintenance plan"),
+    "object_enumeration": (
+        "{UserName} named {count} different objects in five minutes",
+        "Find the client program: schema browsers do this on opening, people rarely do"),
+    "risky_statement_anomaly": (
+        "A word of the broad risk list stands in a statement of {UserName}",
+        "Begin with statements on production data; comments and literals can match too"),
+    "break_glass_activity": (
+        "The emergency account logged {Action} in {DatabaseName}; it should be silent",
+        "Collect all it did that day for whoever leads the incident"),
+    "vip_access_spike": (
+        "{count} statements on protected customer fields in ten minutes",
+        "Find out which customers were shown and whether any of them had called"),
+    "cross_domain_access": (
+        "{label}: closed to the role of {UserName}",
+        "If the role has changed, update the list of closed terms; otherwise ask the team lead"),
+    "volume_anomaly": (
+        "{UserName} ran more batches in this quarter of an hour than its trend explains",
+        "Open the most frequent statements of that time and look for large results"),
 }
 
 
+def worded(text: str, **values: Column) -> Column:
+    """A wording with its places filled from ``values`` or else from columns."""
+    parts = re.split(r"\{(\w+)\}", text)
+    return F.concat(*[F.coalesce(values.get(part, F.col(part)).cast("string"), F.lit("")) if i % 2 else F.lit(part)
+                      for i, part in enumerate(parts)])
+
 
 def _lit(v) -> Column:
     return v if isinstance(v, Column) else F.lit(v)
 
 
-def as_findings(df: DataFrame, name: str, category: str, score, reason, action) -> DataFrame:
+def as_findings(df: DataFrame, name: str, category: str, score, wording: tuple[str, str],
+                **values: Column) -> DataFrame:
     """Project event rows (or prepared group rows) onto the Finding columns."""
+    reason, action = wording
     cols = {
         "EventTime": F.col("EventTime"),
         "UserName": F.col("UserName"),
@@ -81,8 +103,8 @@ def as_findings(df: DataFrame, name: str, category: str, score, reason, action)
         "DetectionName": F.lit(name),
         "RiskCategory": F.lit(category),
         "AnomalyScore": _lit(score).cast("int"),
-        "Reason": _lit(reason).cast("string"),
-        "RecommendedAction": _lit(action).cast("string"),
+        "Reason": worded(reason, **values),
+        "RecommendedAction": worded(action, **values),
     }
     return df.select(*[cols[c].alias(c) for c in FINDING_COLUMNS])
 
@@ -120,14 +142,14 @@ def high_risk_statement(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     """Destructive or privilege-changing statements, or deletes on money tables."""
     return as_findings(audit.where(high_risk_rule(policy)), "High-risk statement",
                        "HighRiskStatement", 80,
-                       *WORDING["high_risk_statement"])
+                       WORDING["high_risk_statement"])
 
 
 def sensitive_by_standard_user(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Standard accounts touching the core sensitive tables."""
     return as_findings(audit.where(standard_sensitive(policy)),
                        "Normal user accessing sensitive table", "SensitiveDataAccess", 75,
-                       *WORDING["sensitive_by_standard_user"])
+                       WORDING["sensitive_by_standard_user"])
 
 
 def failed_login_burst(audit: DataFrame, n: int = 5, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -142,27 +164,26 @@ def failed_login_burst(audit: DataFrame, n: int = 5, policy: Policy = DEFAULT_PO
         F.col("_b").alias("EventTime"), "UserName", "DatabaseName", F.lit("").alias("ObjectName"),
         F.col("_stmts").alias("Statement"), "_n")
     return as_findings(grouped, "Failed login burst", "Authentication", 60,
-                       F.concat(F.col("_n").cast("string"), F.lit(WORDING["failed_login_burst"][0])),
-                       WORDING["failed_login_burst"][1])
+                       WORDING["failed_login_burst"], count=F.col("_n"))
 
 
 def break_glass_used(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Any activity by, or naming, the break-glass account."""
     return as_findings(audit.where(break_glass_named(policy)), "Break-glass account used",
-                       "BreakGlass", 100, *WORDING["break_glass_used"])
+                       "BreakGlass", 100, WORDING["break_glass_used"])
 
 
 def permission_escalation(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Grants, role membership changes and permission-change actions."""
     return as_findings(audit.where(escalation(policy)), "Permission escalation",
-                       "PermissionChange", 85, *WORDING["permission_escalation"])
+                       "PermissionChange", 85, WORDING["permission_escalation"])
 
 
 def schema_tampering(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Table, user, login and authorization changes."""
     cond = kw("Statement", policy.kw_ddl) | has_any("Action", [policy.act_schema])
     return as_findings(audit.where(cond), "Schema tampering", "SchemaChange", 80,
-                       *WORDING["schema_tampering"])
+                       WORDING["schema_tampering"])
 
 
 # ---------------------------------------------------------- behaviour layer
@@ -182,7 +203,7 @@ def sensitive_access_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     base = broadcast_if_small(base, policy.broadcast_max_rows)
     fresh = recent.join(base, ["UserName", "ObjectName"], "left_anti")
     return as_findings(fresh, "Sensitive object access anomaly", "SensitiveDataAccess", 70,
-                       *WORDING["sensitive_access_anomaly"])
+                       WORDING["sensitive_access_anomaly"])
 
 
 def outside_working_hours(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
@@ -207,10 +228,8 @@ def outside_working_hours(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
         rows = audit.join(hours, user_lower() == F.col("_u"), "inner").drop("_u")
     rows = (rows.withColumn("_h", h)
             .where(F.col("_s").isNotNull() & ((F.col("_h") < F.col("_s")) | (F.col("_h") >= F.col("_e")))))
-    reason = F.format_string(WORDING["outside_working_hours"][0],
-                             F.col("_h"), F.col("_s"), F.col("_e"))
-    return as_findings(rows, "After-hours behavioural anomaly", "BehaviorAnomaly", 55, reason,
-                       WORDING["outside_working_hours"][1])
+    return as_findings(rows, "After-hours behavioural anomaly", "BehaviorAnomaly", 55,
+                       WORDING["outside_working_hours"], hour=F.col("_h"), start=F.col("_s"), end=F.col("_e"))
 
 
 def _scope_schema(pairs) -> Column:
@@ -259,10 +278,8 @@ def out_of_role_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
                      F.concat_ws(",", F.array_sort(F.collect_set("_a"))).alias("_allowed"))
                 .where(F.col("_in") == 0))
         allowed = F.col("_allowed")
-    reason = F.concat(F.lit("Object is outside the '"), allowed,
-                      F.lit(WORDING["out_of_role_access"][0]))
-    return as_findings(rows, "Out-of-role data access", "SegregationOfDuties", 70, reason,
-                       WORDING["out_of_role_access"][1])
+    return as_findings(rows, "Out-of-role data access", "SegregationOfDuties", 70,
+                       WORDING["out_of_role_access"], allowed=allowed)
 
 
 def privileged_unusual_object(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
@@ -276,7 +293,7 @@ def privileged_unusual_object(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     base = broadcast_if_small(base, policy.broadcast_max_rows)
     fresh = recent.join(base, ["UserName", "ObjectName"], "left_anti")
     return as_findings(fresh, "Privileged unusual object access", "SensitiveDataAccess", 75,
-                       *WORDING["privileged_unusual_object"])
+                       WORDING["privileged_unusual_object"])
 
 
 def object_enumeration(audit: DataFrame, n: int = 8, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -288,20 +305,19 @@ def object_enumeration(audit: DataFrame, n: int = 8, policy: Policy = DEFAULT_PO
         F.col("_objs").alias("ObjectName"), F.lit("").alias("Statement"), "_d")
     return as_findings(grouped, "High velocity object enumeration", "BehaviorAnomaly",
                        F.lit(50) + F.col("_d"),
-                       F.concat(F.col("_d").cast("string"), F.lit(WORDING["object_enumeration"][0])),
-                       WORDING["object_enumeration"][1])
+                       WORDING["object_enumeration"], count=F.col("_d"))
 
 
 def risky_statement_anomaly(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Statements with broad risky keywords."""
     return as_findings(audit.where(kw("Statement", policy.kw_broad)), "High-risk statement anomaly",
-                       "HighRiskStatement", 80, *WORDING["risky_statement_anomaly"])
+                       "HighRiskStatement", 80, WORDING["risky_statement_anomaly"])
 
 
 def break_glass_activity(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every action of the break-glass account itself."""
     return as_findings(audit.where(user_lower() == policy.break_glass), "Break-glass account used",
-                       "BreakGlass", 100, *WORDING["break_glass_activity"])
+                       "BreakGlass", 100, WORDING["break_glass_activity"])
 
 
 def vip_access_spike(audit: DataFrame, n: int = 1, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -314,8 +330,7 @@ def vip_access_spike(audit: DataFrame, n: int = 1, policy: Policy = DEFAULT_POLI
                .where(F.col("_hits") >= n))
     return as_findings(grouped, "VIP record access spike", "SensitiveDataAccess",
                        F.lit(60) + F.col("_hits"),
-                       F.concat(F.col("_hits").cast("string"), F.lit(WORDING["vip_access_spike"][0])),
-                       WORDING["vip_access_spike"][1])
+                       WORDING["vip_access_spike"], count=F.col("_hits"))
 
 
 def cross_domain_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -327,8 +342,7 @@ def cross_domain_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     rows = (audit.where(user_lower().isin(sorted({u for u, _, _ in policy.forbidden})))
             .withColumn("_label", F.explode(F.filter(matches, lambda x: x.isNotNull()))))
     return as_findings(rows, "Cross-domain access anomaly", "SegregationOfDuties", 72,
-                       F.concat(F.lit(WORDING["cross_domain_access"][0]), F.col("_label")),
-                       WORDING["cross_domain_access"][1])
+                       WORDING["cross_domain_access"], label=F.col("_label"))
 
 
 def volume_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_seconds: int = 900,
@@ -351,7 +365,7 @@ def volume_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_secon
                            stmt.alias("Statement"), "score")
     return as_findings(prepared, "Query volume anomaly", "BehaviorAnomaly",
                        (F.lit(50) + F.lit(10) * F.round(F.col("score"), 6)).cast("int"),
-                       *WORDING["volume_anomaly"])
+                       WORDING["volume_anomaly"])
 
 
 RULE_DETECTIONS = (high_risk_statement, sensitive_by_standard_user, failed_login_burst,

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB) for the rule and behavioural detections over ``audit``."""
 
+import re
+
 from auditlens.functions.sqltext import (bucket_sql, first_distinct_sql, has_sql, in_list,
                                          kw_sql, quote, names_sql)
 from auditlens.operators.enrich_sql import AS_OF_SQL, utc_hour_sql
@@ -17,12 +19,20 @@ def either(members) -> str:
     return f"({has_sql('ObjectName', members)} OR {has_sql('Statement', members)})"
 
 
+def worded_sql(key: str, table: str = "", **values: str) -> str:
+    """The Reason and RecommendedAction columns of a detection."""
+    def filled(text: str) -> str:
+        parts = re.split(r"\{(\w+)\}", text)
+        return "concat(" + ", ".join(values.get(part, table + part) if i % 2 else quote(part)
+                                     for i, part in enumerate(parts)) + ")"
+    return "{} AS Reason, {} AS RecommendedAction".format(*map(filled, WORDING[key]))
+
+
 def _rows(where: str, key: str, name: str, category: str, score: int) -> str:
-    reason, action = WORDING[key]
     return (f"WITH {AUDIT_CTE} SELECT EventTime, UserName, DatabaseName, ObjectName, Statement, "
             f"{quote(name)} AS DetectionName, {quote(category)} AS RiskCategory, "
-            f"CAST({score} AS INTEGER) AS AnomalyScore, {quote(reason)} AS Reason, "
-            f"{quote(action)} AS RecommendedAction FROM audit WHERE {where}")
+            f"CAST({score} AS INTEGER) AS AnomalyScore, {worded_sql(key)} "
+            f"FROM audit WHERE {where}")
 
 
 HIGH_RISK_RULE = (f"({kw_sql('Statement', P.kw_rule)} OR ({kw_sql('Statement', ['DELETE'])} "
@@ -58,8 +68,7 @@ g AS (
 SELECT b AS EventTime, UserName, DatabaseName, '' AS ObjectName, stmts AS Statement,
        'Failed login burst' AS DetectionName, 'Authentication' AS RiskCategory,
        CAST(60 AS INTEGER) AS AnomalyScore,
-       concat(CAST(n AS VARCHAR), {quote(WORDING['failed_login_burst'][0])}) AS Reason,
-       {quote(WORDING['failed_login_burst'][1])} AS RecommendedAction
+       {worded_sql('failed_login_burst', count='n')}
 FROM g WHERE n >= 5
 """
 
@@ -70,8 +79,7 @@ base AS (SELECT DISTINCT UserName, ObjectName FROM audit
 SELECT a.EventTime, a.UserName, a.DatabaseName, a.ObjectName, a.Statement,
        'Sensitive object access anomaly' AS DetectionName, 'SensitiveDataAccess' AS RiskCategory,
        CAST(70 AS INTEGER) AS AnomalyScore,
-       {quote(WORDING['sensitive_access_anomaly'][0])} AS Reason,
-       {quote(WORDING['sensitive_access_anomaly'][1])} AS RecommendedAction
+       {worded_sql('sensitive_access_anomaly', 'a.')}
 FROM audit a ANTI JOIN base b ON a.UserName = b.UserName AND a.ObjectName = b.ObjectName
 WHERE a.{RECENT} AND ({has_sql('a.ObjectName', P.scd)} OR {has_sql('a.Statement', P.scd)})
 """
@@ -85,8 +93,7 @@ j AS (SELECT a.*, h.s, h.e, {utc_hour_sql('a.EventTime')} AS hr
 SELECT EventTime, UserName, DatabaseName, ObjectName, Statement,
        'After-hours behavioural anomaly' AS DetectionName, 'BehaviorAnomaly' AS RiskCategory,
        CAST(55 AS INTEGER) AS AnomalyScore,
-       printf({quote(WORDING['outside_working_hours'][0])}, hr, s, e) AS Reason,
-       {quote(WORDING['outside_working_hours'][1])} AS RecommendedAction
+       {worded_sql('outside_working_hours', hour='hr', start='s', end='e')}
 FROM j WHERE hr < s OR hr >= e
 """
 
@@ -103,8 +110,7 @@ WITH {AUDIT_CTE}
 SELECT a.EventTime, a.UserName, a.DatabaseName, a.ObjectName, a.Statement,
        'Out-of-role data access' AS DetectionName, 'SegregationOfDuties' AS RiskCategory,
        CAST(70 AS INTEGER) AS AnomalyScore,
-       concat('Object is outside the ''', r.allowed, {quote(WORDING['out_of_role_access'][0])}) AS Reason,
-       {quote(WORDING['out_of_role_access'][1])} AS RecommendedAction
+       {worded_sql('out_of_role_access', 'a.', allowed='r.allowed')}
 FROM audit a JOIN {_SCOPE} ON lower(a.UserName) = r.u
 WHERE a.ObjectName <> '' AND NOT {_has_col('a.ObjectName', 'r.allowed')}
   AND NOT {_has_col('a.Statement', 'r.allowed')} AND {has_sql('a.ObjectName', P.sens7)}
@@ -117,8 +123,7 @@ base AS (SELECT DISTINCT UserName, ObjectName FROM audit
 SELECT a.EventTime, a.UserName, a.DatabaseName, a.ObjectName, a.Statement,
        'Privileged unusual object access' AS DetectionName, 'SensitiveDataAccess' AS RiskCategory,
        CAST(75 AS INTEGER) AS AnomalyScore,
-       {quote(WORDING['privileged_unusual_object'][0])} AS Reason,
-       {quote(WORDING['privileged_unusual_object'][1])} AS RecommendedAction
+       {worded_sql('privileged_unusual_object', 'a.')}
 FROM audit a ANTI JOIN base b ON a.UserName = b.UserName AND a.ObjectName = b.ObjectName
 WHERE a.{RECENT} AND lower(a.UserName) IN {in_list(P.priv2)} AND {has_sql('a.ObjectName', P.sens4p)}
 """
@@ -131,8 +136,7 @@ g AS (SELECT UserName, {bucket_sql('EventTime', 300)} AS b, count(DISTINCT Objec
 SELECT b AS EventTime, UserName, '' AS DatabaseName, objs AS ObjectName, '' AS Statement,
        'High velocity object enumeration' AS DetectionName, 'BehaviorAnomaly' AS RiskCategory,
        CAST(50 + d AS INTEGER) AS AnomalyScore,
-       concat(CAST(d AS VARCHAR), {quote(WORDING['object_enumeration'][0])}) AS Reason,
-       {quote(WORDING['object_enumeration'][1])} AS RecommendedAction
+       {worded_sql('object_enumeration', count='d')}
 FROM g WHERE d >= 8
 """
 
@@ -145,8 +149,7 @@ g AS (SELECT UserName, DatabaseName, ObjectName, {bucket_sql('EventTime', 600)}
 SELECT b AS EventTime, UserName, DatabaseName, ObjectName, stmt AS Statement,
        'VIP record access spike' AS DetectionName, 'SensitiveDataAccess' AS RiskCategory,
        CAST(60 + hits AS INTEGER) AS AnomalyScore,
-       concat(CAST(hits AS VARCHAR), {quote(WORDING['vip_access_spike'][0])}) AS Reason,
-       {quote(WORDING['vip_access_spike'][1])} AS RecommendedAction
+       {worded_sql('vip_access_spike', count='hits')}
 FROM g WHERE hits >= 1
 """
 
@@ -158,8 +161,7 @@ WITH {AUDIT_CTE}
 SELECT a.EventTime, a.UserName, a.DatabaseName, a.ObjectName, a.Statement,
        'Cross-domain access anomaly' AS DetectionName, 'SegregationOfDuties' AS RiskCategory,
        CAST(72 AS INTEGER) AS AnomalyScore,
-       concat({quote(WORDING['cross_domain_access'][0])}, f.label) AS Reason,
-       {quote(WORDING['cross_domain_access'][1])} AS RecommendedAction
+       {worded_sql('cross_domain_access', 'a.', label='f.label')}
 FROM audit a JOIN {_FORBIDDEN} ON lower(a.UserName) = f.u
 WHERE {_has_col('a.ObjectName', 'f.term')} OR {_has_col('a.Statement', 'f.term')}
 """

@@ -67,22 +67,25 @@ EVENT_KEYS = ("event_time", "sequence_number", "action_id", "succeeded", "sessio
               "application_name", "database_name", "schema_name", "object_name",
               "statement", "additional_information")
 
-_KEY = r"(?:^|(?<=\s))"
-_NEXT_KEY = r"(?=\s+(?:" + "|".join(EVENT_KEYS) + r"):|[\r\n]|\z)"
-
-# Value forms per key.  A key counts only at the start of the text or after
-# white space, so ``target_server_principal_name`` never answers for
-# ``server_principal_name``.
-EVENT_FIELD_PATTERNS = {
-    "DatabaseName": _KEY + r"database_name:([\w\-]+)",
-    "UserName": _KEY + r"server_principal_name:([\w@.\-\\]+)",
-    "ClientIp": _KEY + r"client_ip:([\d.]+)",
-    "ApplicationName": _KEY + r"application_name:(.*?)" + _NEXT_KEY,
-    "Action": _KEY + r"action_id:(\w+)",
-    "ObjectName": _KEY + r"object_name:([\w.\-]+)",
-    "SchemaName": _KEY + r"schema_name:(\w+)",
-    "Statement": r"(?s)" + _KEY + r"statement:(.*?)(?=\s+additional_information|\z)",
+# What the value of a key looks like, where it does not simply end at white space.
+VALUE_FORMS = {
+    "client_ip": r"[0-9.]*",
+    "action_id": r"\w*",
+    "application_name": r"[^\r\n]*?(?=\s+(?:" + "|".join(EVENT_KEYS) + r"):|[\r\n]|\z)",
+    "statement": r"(?s:.*?)(?=\s+additional_information|\z)",
 }
+EVENT_COLUMNS = {"DatabaseName": "database_name", "UserName": "server_principal_name", "ClientIp": "client_ip",
+                 "ApplicationName": "application_name", "Action": "action_id", "ObjectName": "object_name",
+                 "SchemaName": "schema_name", "Statement": "statement"}
+
+
+def event_value(text: Column, key: str) -> Column:
+    """The value of the first ``key:value`` pair with this key, ``""`` without one.
+
+    A key counts at the start of the text or after white space only, so
+    ``target_server_principal_name`` never answers for ``server_principal_name``.
+    """
+    return F.regexp_extract(text, rf"(?<!\S){key}:({VALUE_FORMS.get(key, r'\S*')})", 1)
 
 
 def parse_event_log(raw: DataFrame) -> DataFrame:
@@ -97,12 +100,11 @@ def parse_event_log(raw: DataFrame) -> DataFrame:
     accepted = ((has_any(source, ["MSSQL"]) | has_any(text, ["audit"]))
                 & (text.contains("server_principal_name:") | text.contains("action_id:")
                    | text.contains("statement:")))
-    fields = {k: F.regexp_extract(text, p, 1) for k, p in EVENT_FIELD_PATTERNS.items()}
     return raw.where(accepted).select(*_audit({
         "SourceType": F.lit("SqlServerVM"),
         "EventTime": F.col("TimeGenerated").cast("timestamp"),
         "ServerName": _s(raw, "Computer"),
-        **fields,
+        **{column: event_value(text, key) for column, key in EVENT_COLUMNS.items()},
         "RawRecord": text,
         "Succeeded": F.lit(None).cast("boolean"),
         "AffectedRows": F.lit(None).cast("bigint"),

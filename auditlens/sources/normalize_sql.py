@@ -10,6 +10,12 @@ from auditlens.sources.normalize import EVENT_KEYS
 
 _KEYS = "|".join(EVENT_KEYS)
 
+
+def _value(key: str, form: str = "[^[:space:]]*", end: str = "") -> str:
+    """The value of a ``key:value`` pair in the text ``t``."""
+    return f"regexp_extract(t, '(?:^|[[:space:]]){key}:({form}){end}', 1)"
+
+
 AUDIT_CTE = rf"""
 host_text AS (
   SELECT *, coalesce(RenderedDescription, '') AS t FROM host_event_log
@@ -26,14 +32,10 @@ audit AS (
   FROM sql_audit_log
   UNION ALL
   SELECT 'SqlServerVM', TimeGenerated, coalesce(Computer, ''),
-         regexp_extract(t, '(?:^|\s)database_name:([\w\-]+)', 1),
-         regexp_extract(t, '(?:^|\s)server_principal_name:([\w@.\-\\]+)', 1),
-         regexp_extract(t, '(?:^|\s)client_ip:([\d.]+)', 1),
-         regexp_extract(t, '(?:^|\s)application_name:(.*?)(?:\s+(?:{_KEYS}):|[\r\n]|$)', 1),
-         regexp_extract(t, '(?:^|\s)action_id:(\w+)', 1),
-         regexp_extract(t, '(?:^|\s)object_name:([\w.\-]+)', 1),
-         regexp_extract(t, '(?:^|\s)schema_name:(\w+)', 1),
-         regexp_extract(t, '(?s)(?:^|\s)statement:(.*?)(?:\s+additional_information|$)', 1),
+         {_value("database_name")}, {_value("server_principal_name")}, {_value("client_ip", "[0-9.]*")},
+         {_value("application_name", "[^\r\n]*?", f"(?:[[:space:]]+(?:{_KEYS}):|[\r\n]|$)")},
+         {_value("action_id", "[0-9A-Za-z_]*")}, {_value("object_name")}, {_value("schema_name")},
+         {_value("statement", "(?s:.*?)", "(?:[[:space:]]+additional_information|$)")},
          t, CAST(NULL AS BOOLEAN), CAST(NULL AS BIGINT)
   FROM host_text
   WHERE ({has_sql("coalesce(Source, '')", "MSSQL")} OR {has_sql("t", "audit")})

@@ -103,7 +103,7 @@ def test_payments_analyst_two_forbidden_terms_give_two_rows(spark):
     a = audit_rows(spark, [dict(UserName="payments_analyst", ObjectName="risk.SanctionsScreening",
                                 Statement="SELECT * FROM risk.SanctionsScreening s JOIN risk.FraudSignals f ON 1=1")])
     labels = sorted(r.Reason for r in findings.cross_domain_access(a).collect())
-    assert len(labels) == 2 and all(lbl.startswith("Cross-domain access: ") for lbl in labels)
+    assert len(labels) == 2 and all(lbl.endswith(": closed to the role of payments_analyst") for lbl in labels)
     assert targeted.payments_analyst_risk(a).count() == 1
     assert findings.out_of_role_access(a).count() == 1
 
@@ -159,3 +159,18 @@ def test_sixty_statement_burst(spark):
     assert reports.minute_bursts(enrich.enrich(a)).first().StatementsPerMin == 60
     enum = findings.object_enumeration(a).first()
     assert enum.AnomalyScore == 60 and enum.ObjectName.startswith('["core.T0","core.T1"')
+
+
+def test_host_messages_are_read_pair_by_pair(spark):
+    from auditlens.sources.normalize import parse_event_log
+    # Made-up messages: bracketed and non-ASCII names, a missing key, a statement over two lines.
+    rows = [("Audit event: action_id:SL target_server_principal_name:other server_principal_name:josé "
+             "client_ip:10.0.0.1 application_name:Query Tool 2 database_name:bank-1 schema_name:[pay] "
+             "object_name:[payments].[WireTransfers] statement:SELECT 1\nFROM t  additional_information:x",),
+            ("Audit event: action_id:LGIF server_principal_name:CORP\\ann statement:",)]
+    raw = spark.createDataFrame([(t, "MSSQLSERVER") for t, in rows], "RenderedDescription string, Source string")
+    raw = raw.selectExpr("*", "current_timestamp() as TimeGenerated", "'h' as Computer")
+    got = [tuple(r) for r in parse_event_log(raw).select(
+        "UserName", "ClientIp", "ApplicationName", "DatabaseName", "SchemaName", "ObjectName", "Action", "Statement").collect()]
+    assert got == [("josé", "10.0.0.1", "Query Tool 2", "bank-1", "[pay]", "[payments].[WireTransfers]", "SL",
+                    "SELECT 1\nFROM t"), ("CORP\\ann", "", "", "", "", "", "LGIF", "")]
