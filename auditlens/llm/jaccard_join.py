@@ -15,7 +15,10 @@ band keeps the chance that a link just at the threshold shares no part under
 
 Within a group of candidates each member is first checked against one hub.
 Only members that are still in different components afterwards are compared
-with each other, so a large group of copies costs one check per copy.
+with each other.  In all but small groups that comparison runs on bit
+sketches, block against block inside a task: the Hamming distance of two
+sketches never exceeds the number of shingles that the sets do not share, so
+only pairs that may be linked leave the task, and no link is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +40,8 @@ SHINGLE_WORDS = 5
 MISS_CHANCE = 1e-9
 BAND_RATIO = 1.5
 BUCKET_SIGNATURES = 2_000_000
+SKETCH_WORDS = 32
+SMALL_GROUP, BLOCK_MEMBERS = 16, 4096
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, dtype=bool)
@@ -206,6 +211,47 @@ def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
 
 
+def bit_sketches(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Per set ``SKETCH_WORDS`` words in which every shingle flips one bit."""
+    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    place = mix(codes ^ np.uint64(0x5BD1E9955BD1E995))
+    words = np.zeros((len(first) - 1) * SKETCH_WORDS, np.uint64)
+    at = owner * SKETCH_WORDS + ((place >> np.uint64(6)) % np.uint64(SKETCH_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(words, at, np.uint64(1) << (place & np.uint64(63)))
+    return words.reshape(-1, SKETCH_WORDS)
+
+
+def close_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) within each group whose sketches allow a link between two components.
+
+    ``members`` has group, members (their number), class, size, component and
+    sketch.  Large groups are dealt to blocks, and each pair of blocks is one
+    unit of work, so memory is bounded whatever the size of a group.
+    """
+    def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        name, size, component, block = (table[c].to_numpy() for c in ("class", "size", "component", "block"))
+        words = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint64).reshape(len(name), -1)
+        left, right = (np.flatnonzero(block == k.as_py()) for k in key[1:])
+        found = [np.zeros((0, 2), np.int64)]
+        for at in range(0, len(left), 32):
+            x = left[at:at + 32]
+            apart = np.bitwise_count(words[x][:, None] ^ words[right][None]).sum(axis=2, dtype=np.int64)
+            near = ((apart * (100 + percent) <= (size[x][:, None] + size[right]) * (100 - percent))
+                    & (component[x][:, None] != component[right]))
+            i, j = np.nonzero(near)
+            found.append(np.sort(np.column_stack([name[x[i]], name[right[j]]]), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pa.array(pairs[:, 0], pa.int64()), "b": pa.array(pairs[:, 1], pa.int64())})
+
+    blocks = F.ceil(F.col("members") / BLOCK_MEMBERS).cast("int")
+    return (members.withColumn("blocks", blocks)
+            .withColumn("block", F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "class", "size", "component", "block", "sketch")
+            .groupBy("group", "low", "high").applyInArrow(compare, "a long, b long"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles, component_id for every document.
 
@@ -236,14 +282,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     joined = components(links).checkpoint()
     placed = (groups.join(joined.withColumnRenamed("node", "class"), "class", "left")
               .withColumn("component", F.coalesce("component", "class")))
-    apart = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_ = placed.join(apart.select("group"), "group").select("group", "class", "size", "component").checkpoint()
-    x, y = open_.alias("x"), open_.alias("y")
+    apart = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("members")).where("low <> high")
+    open_ = (placed.join(apart.select("group", "members"), "group")
+             .select("group", "members", "class", "size", "component").checkpoint())
+    few = open_.where(F.col("members") <= SMALL_GROUP)
+    many = open_.where(F.col("members") > SMALL_GROUP).join(codes.select("class", "sketch"), "class")
+    x, y = few.alias("x"), few.alias("y")
     rest = (x.join(y, (F.col("x.group") == F.col("y.group")) & (F.col("x.class") < F.col("y.class"))
                    & (F.col("x.component") != F.col("y.component"))
                    & (F.col("x.size") * 100 >= F.col("y.size") * percent)
                    & (F.col("y.size") * 100 >= F.col("x.size") * percent))
-            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
+            .select(F.col("x.class").alias("a"), F.col("y.class").alias("b"))
+            .union(close_pairs(many, percent)).distinct()
             .join(first, ["a", "b"], "left_anti"))
     more = linked(rest, codes, percent).checkpoint()
     names = joined if more.isEmpty() else components(
@@ -270,15 +321,16 @@ def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 
 def class_codes(docs: DataFrame) -> DataFrame:
-    """class and its sorted shingle codes, one row per document."""
+    """class, its sorted shingle codes and its bit sketch, one row per document."""
     def start():
         def step(ids: pa.Array, texts: pa.Array) -> dict:
             codes, first = shingle_sets(texts)
             return {"class": pa.array(set_codes(codes, first), pa.int64()),
-                    "codes": pa.array([codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary())}
+                    "codes": pa.array([codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()),
+                    "sketch": pa.array([words.tobytes() for words in bit_sketches(codes, first)], pa.binary())}
         return step
 
-    return map_texts(docs, start, "class long, codes binary")
+    return map_texts(docs, start, "class long, codes binary, sketch binary")
 
 
 def join_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

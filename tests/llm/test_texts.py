@@ -131,3 +131,29 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert sum(r.predicted == r.toxic for r in rows) >= 0.95 * len(rows)
     none = toxicity.toxicity_report(frame(spark, ["", None]), labels.limit(0)).collect()
     assert len(none) == 4 and not any(r.predicted for r in none)
+
+
+def test_sketches_keep_every_link_of_a_large_group(spark, monkeypatch):
+    """Made-up variants of one text around the threshold, in groups above the small size and in several blocks."""
+    import random
+    from auditlens.llm import jaccard_join
+    monkeypatch.setattr(jaccard_join, "SMALL_GROUP", 2)
+    monkeypatch.setattr(jaccard_join, "BLOCK_MEMBERS", 20)
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for n in range(90):
+        words = list(base)
+        for at in draw.sample(range(150), 3 + n % 4):
+            words[at] = f"x{n}-{at}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(146)} for t in texts]
+    least = list(range(90))
+    for _ in range(90):
+        for i in range(90):
+            for j in range(i):
+                if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                    least[i] = least[j] = min(least[i], least[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
+    assert len(set(least)) > 1 and got == dict(enumerate(least))
