@@ -49,7 +49,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def map_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array, pa.Array], dict]],
-              schema: str) -> DataFrame:
+              schema: str, max_bytes: int = SLICE_BYTES) -> DataFrame:
     """Applies a per-slice function to (doc_id, text) inside the tasks.
 
     ``start`` runs once per task and returns the function, which takes ids
@@ -58,7 +58,7 @@ def map_texts(docs: DataFrame, start: Callable[[], Callable[[pa.Array, pa.Array]
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
         for batch in batches:
-            for ids, texts in slices(batch):
+            for ids, texts in slices(batch, max_bytes):
                 yield pa.RecordBatch.from_pydict(step(ids, texts))
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"),

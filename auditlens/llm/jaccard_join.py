@@ -39,6 +39,7 @@ from auditlens.operators.joins import broadcast_if_small
 SHINGLE_WORDS = 5
 MISS_CHANCE = 1e-9
 BAND_RATIO = 1.5
+SHINGLE_SLICE = 1 << 20  # bytes of text whose shingles are held at once; they take some forty times that
 BUCKET_SIGNATURES = 2_000_000
 SKETCH_WORDS = 32
 SMALL_GROUP, BLOCK_MEMBERS = 16, 4096
@@ -151,14 +152,14 @@ def document_sets(docs: DataFrame) -> DataFrame:
                     "class": pa.array(set_codes(codes, first), pa.int64())}
         return step
 
-    return map_texts(docs, start, "doc_id long, n_shingles long, class long")
+    return map_texts(docs, start, "doc_id long, n_shingles long, class long", SHINGLE_SLICE)
 
 
 def candidate_groups(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
     """group, class, size: classes that share a part signature with another one."""
     def sketch(batches):
         for batch in batches:
-            for _, texts in slices(batch):
+            for _, texts in slices(batch, SHINGLE_SLICE):
                 codes, first = shingle_sets(texts)
                 names, size = set_codes(codes, first), np.diff(first)
                 _, kept = np.unique(names, return_index=True)  # copies in a slice speak with one voice
@@ -196,19 +197,10 @@ def candidate_groups(docs: DataFrame, percent: int, buckets: int) -> DataFrame:
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of classes whose Jaccard similarity reaches ``percent`` per cent."""
-    def check(batches):
-        for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            keep = []
-            for i in range(batch.num_rows):
-                x, y = (np.frombuffer(c[i].as_buffer(), np.uint64) for c in (left, right))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
+    both = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets.select(F.col("class").alias("a"), F.col("codes").alias("x")), "a")
             .join(sets.select(F.col("class").alias("b"), F.col("codes").alias("y")), "b")
-            .select("a", "b", "x", "y").mapInArrow(check, "a long, b long"))
+            .where(both * 100 >= (F.size("x") + F.size("y") - both) * percent).select("a", "b"))
 
 
 def bit_sketches(codes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -326,11 +318,11 @@ def class_codes(docs: DataFrame) -> DataFrame:
         def step(ids: pa.Array, texts: pa.Array) -> dict:
             codes, first = shingle_sets(texts)
             return {"class": pa.array(set_codes(codes, first), pa.int64()),
-                    "codes": pa.array([codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:])], pa.binary()),
+                    "codes": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(codes.view(np.int64))),
                     "sketch": pa.array([words.tobytes() for words in bit_sketches(codes, first)], pa.binary())}
         return step
 
-    return map_texts(docs, start, "class long, codes binary, sketch binary")
+    return map_texts(docs, start, "class long, codes array<long>, sketch binary", SHINGLE_SLICE)
 
 
 def join_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
