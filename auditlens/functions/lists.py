@@ -51,25 +51,29 @@ def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Co
 
 
 def distinct_values(df: DataFrame, keys: Sequence[str], value: str, n: int, count_out: str,
-                    list_out: str) -> DataFrame:
+                    list_out: str, at_least: int = 1, at_most: int | None = None) -> DataFrame:
     """Per key: the exact number of distinct non-null values and the first ``n`` as JSON.
 
-    Both come from one de-duplicated (key, value) set.  The two uses prune
-    it differently, so Spark would compute it twice; it is checkpointed once
-    (far smaller than the rows it comes from) when the session names a
-    checkpoint folder, and both the count and the list read that.
+    Only keys with ``at_least`` to ``at_most`` values are returned, and only
+    theirs are listed.  Count and list come from one de-duplicated (key, value)
+    set.  The two uses prune it differently, so Spark would compute it twice;
+    it is checkpointed once (far smaller than the rows it comes from) when the
+    session names a checkpoint folder, and both the count and the list read that.
     """
     keys = list(keys)
     distinct = df.select(*keys, value).where(F.col(value).isNotNull()).distinct()
     if _checkpoint_dir_set(df):
         distinct = distinct.checkpoint(eager=True)
-    counts = distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_out))
+    counts = (distinct.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_out))
+              .where(F.col(count_out) >= at_least))
+    if at_most is not None:
+        counts = counts.where(F.col(count_out) <= at_most)
     w = Window.partitionBy(*keys).orderBy(F.col(value).asc())
-    top = distinct.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n)
-    lists = (top.groupBy(*keys)
-             .agg(F.sort_array(F.collect_list(F.struct("_rn", value))).alias("_v"))
-             .select(*keys, F.to_json(F.transform("_v", lambda s: s[value])).alias(list_out)))
-    return counts.join(lists, keys, "inner")
+    top = (distinct.join(counts, keys, "inner")
+           .withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n))
+    return (top.groupBy(*keys, count_out)
+            .agg(F.sort_array(F.collect_list(F.struct("_rn", value))).alias("_v"))
+            .select(*keys, count_out, F.to_json(F.transform("_v", lambda s: s[value])).alias(list_out)))
 
 
 def _checkpoint_dir_set(df: DataFrame) -> bool:

@@ -299,8 +299,7 @@ def privileged_unusual_object(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
 def object_enumeration(audit: DataFrame, n: int = 8, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """At least ``n`` distinct objects per user within a 5-minute bucket."""
     rows = audit.where(F.col("ObjectName") != "").withColumn("_b", bucket_start("EventTime", 300))
-    grouped = (distinct_values(rows, ["UserName", "_b"], "ObjectName", 15, "_d", "_objs")
-               .where(F.col("_d") >= n)).select(
+    grouped = distinct_values(rows, ["UserName", "_b"], "ObjectName", 15, "_d", "_objs", at_least=n).select(
         F.col("_b").alias("EventTime"), "UserName", F.lit("").alias("DatabaseName"),
         F.col("_objs").alias("ObjectName"), F.lit("").alias("Statement"), "_d")
     return as_findings(grouped, "High velocity object enumeration", "BehaviorAnomaly",

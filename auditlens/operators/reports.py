@@ -143,7 +143,7 @@ def user_profile(u: DataFrame) -> DataFrame:
                      "IsPrivilegedUser"))
 
 
-def user_profile_approx(u: DataFrame, rsd: float = 0.02) -> DataFrame:
+def user_profile_approx(u: DataFrame, rsd: float = 0.01) -> DataFrame:
     """As ``user_profile`` but with HyperLogLog++ distinct estimates (one pass, no shuffle
     of distinct values)."""
     return (u.groupBy("UserName", "IsPrivilegedUser")
@@ -158,8 +158,7 @@ def user_profile_approx(u: DataFrame, rsd: float = 0.02) -> DataFrame:
 def rare_objects(u: DataFrame, max_users: int = 2) -> DataFrame:
     """Objects touched by at most ``max_users`` users, with the users' names."""
     rows = u.where(F.col("ObjectName") != "")
-    users = (distinct_values(rows, ["ObjectName"], "UserName", 10, "Users", "UserList")
-             .where(F.col("Users") <= max_users))
+    users = distinct_values(rows, ["ObjectName"], "UserName", 10, "Users", "UserList", at_most=max_users)
     accesses = rows.groupBy("ObjectName").agg(_count("Accesses"))
     return (users.join(accesses, "ObjectName", "inner")
             .select("ObjectName", "Users", "Accesses", "UserList")

@@ -89,8 +89,7 @@ def multi_client_session(audit: DataFrame, n: int = 2) -> DataFrame:
             .select("UserName", bucket_start("EventTime", 300).alias("EventTime"),
                     F.concat(F.col("ClientIp"), F.lit("|"), F.col("ApplicationName")).alias("_client")))
     return (distinct_values(rows, ["UserName", "EventTime"], "_client", 10, "DistinctClients",
-                            "Clients")
-            .where(F.col("DistinctClients") >= n)
+                            "Clients", at_least=n)
             .select("UserName", "EventTime", "DistinctClients", "Clients"))
 
 
