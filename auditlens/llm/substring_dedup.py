@@ -9,7 +9,8 @@ dealt to buckets, and one bucket is sorted at a time, in bounded memory.
   strings at its head, so equal suffixes meet, and neighbours usually share a
   bucket and travel as one piece of text.
 * Inside a bucket, equal pieces are settled at once.  Suffixes of the others
-  are told apart by difference-cover ranks: positions 0, 1 and 3 modulo 7 are
+  are sorted by their first 24 bytes, and only ties between documents go on.
+  Those are told apart by difference-cover ranks: positions 0, 1 and 3 modulo 7 are
   ranked by their next 43 bytes through doubling.  Any two suffixes have a
   common small shift at which both are ranked, so a tie of any length is
   resolved by two ranks and seven loose bytes.
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.llm.arrow_text import slices, utf8
-from auditlens.llm.hashing import piece_hashes, running_sums
+from auditlens.llm.hashing import mix, piece_hashes, running_sums
 
 LENGTH = 50
 ANCHOR_BYTES = 12
@@ -121,12 +122,29 @@ def smallest_owner(raw: np.ndarray, suffixes: np.ndarray, owner: np.ndarray, len
     word = np.concatenate((raw, np.zeros(64, np.uint8))).astype(np.uint64)
     for bytes_ in (1, 2, 4):
         word = word[:-bytes_] | word[bytes_:] << np.uint64(8 * bytes_)
-    n = len(raw)
-    sample = np.flatnonzero(np.isin(np.arange(n) % _PERIOD, _COVER))
-    rank = np.zeros(n + 64, np.int64)
+    least = owner.copy()
+    head = mix(mix(word[suffixes]) + word[suffixes + 8]) + word[suffixes + 16]
+    order = np.argsort(head)
+    opens = np.flatnonzero(np.concatenate(([True], head[order][1:] != head[order][:-1]))[:len(order)])
+    if not len(opens):
+        return least
+    shared = np.minimum.reduceat(owner[order], opens) != np.maximum.reduceat(owner[order], opens)
+    tied = np.sort(order[np.repeat(shared, np.diff(opens, append=len(order)))])
+    least[tied] = _settle_ties(word, suffixes[tied], owner[tied], length)
+    return least
+
+
+def _settle_ties(word: np.ndarray, suffixes: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
+    """``smallest_owner`` of suffixes with equal heads, by difference-cover ranks of the text they span."""
+    near = np.zeros(len(word), np.int32)
+    near[suffixes] += 1
+    near[suffixes + length] -= 1
+    sample = np.flatnonzero(np.cumsum(near) > 0)
+    sample = sample[np.isin(sample % _PERIOD, _COVER)]
+    rank = np.zeros(len(word), np.int64)
     rank[sample] = np.unique(word[sample], return_inverse=True)[1]
     for step in (7, 14, 14):
-        pair = rank[sample] << 32 | rank[sample + step]
+        pair = rank[sample] << 32 | rank[np.minimum(sample + step, len(rank) - 1)]
         rank[sample] = np.unique(pair, return_inverse=True)[1]
     least = owner.copy()
     for shift in range(_PERIOD):
