@@ -206,8 +206,7 @@ def minute_bursts(u: DataFrame, n: int = 20) -> DataFrame:
 def ip_fanout(u: DataFrame, n: int = 2) -> DataFrame:
     """Users seen from at least ``n`` non-empty client addresses, listing them."""
     rows = u.where(F.col("ClientIp") != "")
-    return (distinct_values(rows, ["UserName"], "ClientIp", 20, "IpCount", "Ips")
-            .where(F.col("IpCount") >= n).select("UserName", "IpCount", "Ips"))
+    return distinct_values(rows, ["UserName"], "ClientIp", 20, "IpCount", "Ips", at_least=n)
 
 
 def change_trail(u: DataFrame) -> DataFrame:
