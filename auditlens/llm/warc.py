@@ -1,6 +1,6 @@
 """Web archives (WARC 1.1) written in shards, deterministically, and read back.
 
-Records are range-partitioned and sorted by page id.  Each task writes its
+Records are range-partitioned and sorted by page id and payload digest.  Each task writes its
 range as gzip members, one per record, and starts a new file when the current
 one has reached its compressed size.  Digests and lengths are computed from
 the payload, so headers never come from the input.  A file is written under a
@@ -84,13 +84,13 @@ class _Rolling:
 
 
 def mark_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """page_id and refers_to of the pages whose payload another, later page holds."""
+    """page_id, digest and refers_to of the payloads that another, later page holds as well."""
     digests = pages.select("page_id", F.sha1("payload").alias("digest"), F.octet_length("payload").alias("n"))
     last = digests.where(F.col("n") >= min_bytes).groupBy("digest").agg(
         F.max("page_id").alias("refers_to"), F.min("page_id").alias("first"), F.count("*").alias("copies"))
     shared = last.where("copies > 1 and refers_to is not null").drop("copies", "first")
     return (digests.where(F.col("n") >= min_bytes).join(shared, "digest")
-            .where("page_id < refers_to").select("page_id", "refers_to").distinct())
+            .where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct())
 
 
 def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES, min_bytes: int = 0) -> DataFrame:
@@ -98,33 +98,35 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = ROLL_BYTES,
 
     A null html is an empty payload.  A row without page_id is written as a
     response that nothing refers to.  Rows that repeat a page id are all
-    written; those that share the largest id of a payload are all responses.
+    written, each judged by its own payload; those that share the largest id
+    of a payload are all responses.
     """
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"),
                          F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"))
     empty = F.lit(None)
-    # A page's verdict sorts before the page, so one range shuffle brings both together.
-    verdicts = mark_revisits(pages, min_bytes).select("page_id", "refers_to", empty.cast("string").alias("url"),
+    # A payload's verdict sorts before its rows, so one range shuffle brings both together.
+    verdicts = mark_revisits(pages, min_bytes).select("page_id", "digest", "refers_to", empty.cast("string").alias("url"),
                                                       empty.cast("binary").alias("payload"))
-    rows = (verdicts.unionByName(pages.withColumn("refers_to", empty.cast("long")))
-            .repartitionByRange("page_id")
-            .sortWithinPartitions("page_id", F.col("payload").isNotNull(), "payload", "url"))
+    rows = (verdicts.unionByName(pages.select("page_id", F.sha1("payload").alias("digest"),
+                                              empty.cast("long").alias("refers_to"), "url", "payload"))
+            .repartitionByRange("page_id", "digest")
+            .sortWithinPartitions("page_id", "digest", F.col("payload").isNotNull(), "url"))
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        out, files, verdict = _Rolling(folder, TaskContext.get().partitionId(), roll_bytes), [], (None, None)
+        out, files, verdict = _Rolling(folder, TaskContext.get().partitionId(), roll_bytes), [], (None, None, None)
         for batch in batches:
             for row in zip(*[c if name == "payload" else c.to_pylist()
                              for name, c in zip(batch.schema.names, batch.columns)]):
-                page_id, refers_to, url, payload = row
+                page_id, digest, refers_to, url, payload = row
                 payload = payload.as_py()
                 if payload is None:
-                    verdict = (page_id, refers_to)
+                    verdict = (page_id, digest, refers_to)
                     continue
-                target = verdict[1] if page_id is not None and page_id == verdict[0] else None
+                target = verdict[2] if page_id is not None and (page_id, digest) == verdict[:2] else None
                 member = gzip.compress(record(page_id, url, payload, target), compresslevel=6, mtime=0)
                 files.append(out.write(member))
         files.append(out.close())

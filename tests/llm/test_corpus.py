@@ -99,6 +99,18 @@ def test_archives_round_trip(spark):
     assert got[None].record_type == "response"
 
 
+def test_archives_keep_every_payload_of_a_repeated_page_id(spark):
+    pages = spark.createDataFrame([(5, "u", "A"), (5, "u", "B"), (9, "u", "A"), (9, "u", "C"), (12, "u", "C")],
+                                  "page_id long, url string, html string")
+    folder = f"file://{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/archives"
+    got = warc.read_archives(warc.write_archives(pages, folder), folder).collect()
+    digest = lambda html: warc.base32_sha1(html.encode())
+    assert {(r.page_id, r.payload_digest, r.refers_to, r.payload and bytes(r.payload)) for r in got} == {
+        (5, digest("A"), 9, None), (5, digest("B"), None, b"B"), (9, digest("A"), None, b"A"),
+        (9, digest("C"), 12, None), (12, digest("C"), None, b"C")}
+    assert len(got) == 5
+
+
 def test_vector_search_recall_ties_and_odd_vectors(spark):
     rnd = np.random.default_rng(3)
     centres = rnd.normal(size=(20, 16))
