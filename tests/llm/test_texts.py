@@ -83,6 +83,24 @@ def test_personal_data_keeps_every_plain_match(spark):
     assert clean == "é" * 9 + "[EMAIL]"
 
 
+@pytest.mark.parametrize("text, kind, number", [
+    # Made-up or published sample numbers.
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC: COBADEFF", "account", "DE89 3704 0044 0532 0130 00"),
+    ("IBAN of the account to pay to: GB29NWBK60161331926819 THANKS", "account", "GB29NWBK60161331926819"),
+    ("ibanfr14-2004-1010-0505-0001-3m02-606 x", "account", "fr14-2004-1010-0505-0001-3m02-606"),
+    ("İİ iBaN DE89370400440532013000", "account", "DE89370400440532013000"),
+    ("DE89 3704 0044 0532 0130 01", None, None), ("AT16 PERSONS WERE IN THE LARGE ROOM", None, None),
+    ("Social Security Number: 123-45-6789.", "ssn", "123-45-6789"), ("SSN 000-45-6789", None, None),
+    ("Passport No. C01X00T47", "passport", "C01X00T47"), ("passport control 2024", None, None),
+    ("Steuer-ID: 86 095 742 719", "tax_id", "86 095 742 719"), ("Steuer-ID: 86 095 742 718", None, None),
+    ("National Insurance number is QQ 12 34 56 C, or AB 12 34 56 C", None, None),
+    ("National Insurance number is AB 12 34 56 C", "insurance", "AB 12 34 56 C")])
+def test_accounts_and_identity_numbers(text, kind, number):
+    found = [(k, text[a:b]) for k, a, b in personal_data.find_personal_data(text, personal_data._automaton())
+             if k not in personal_data.BASE_KINDS]
+    assert found == ([(kind, number)] if kind else [])
+
+
 def test_benchmark_hits_equal_brute_force_in_one_or_many_groups(spark):
     word = lambda i: f"w{i}"
     long_item = " ".join(map(word, range(14)))
