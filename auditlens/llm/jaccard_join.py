@@ -27,8 +27,9 @@ import math
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.llm.arrow_text import map_texts, slices, utf8
@@ -253,6 +254,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     A document without doc_id passes links on but never names a component;
     repeated rows are returned as often as they occur.
     """
+    return grouped_sets(docs, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def grouped_sets(docs: DataFrame, percent: int) -> DataFrame:
+    """``near_duplicates`` with each document's class and group.
+
+    ``group`` names a component by one of its classes, so it tells components
+    apart even where their smallest doc_ids are equal.
+    """
     sets = document_sets(docs).checkpoint()
     classes = (sets.where("n_shingles > 0").groupBy("class")
                .agg(F.min("doc_id").alias("least"), F.sum("n_shingles").alias("n")).checkpoint())
@@ -292,24 +302,47 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     names = joined if more.isEmpty() else components(
         more.union(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     least = (names.join(classes, names["node"] == classes["class"]).groupBy("component").agg(F.min("least").alias("least")))
-    grouped = names.join(least, "component").select(F.col("node").alias("class"), F.col("least").alias("linked"))
-    labels = classes.join(grouped, "class", "left").select("class", F.coalesce("linked", "least").alias("component"))
+    grouped = names.join(least, "component").select(
+        F.col("node").alias("class"), F.col("least").alias("linked"), F.col("component").alias("group"))
+    labels = classes.join(grouped, "class", "left").select(
+        "class", F.coalesce("linked", "least").alias("component"), F.coalesce("group", "class").alias("group"))
     return (sets.join(labels, "class", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", "class", "group", F.coalesce("component", "doc_id").alias("component_id")))
 
 
 def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The rows, all columns kept, that stand for their group of near duplicates.
 
     The smallest doc_id of a group stays, once.  Rows without doc_id or
-    without words belong to no group and stay.
+    without words belong to no group and stay.  Rows that share a doc_id are
+    judged each by its own text.
     """
-    found = near_duplicates(docs, percent).checkpoint()
-    kept = docs.join(found.where("component_id < doc_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    found = grouped_sets(docs, percent).checkpoint()
     again = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").checkpoint()
+    copies = found.where("component_id < doc_id").select("doc_id").distinct()
     if again.isEmpty():
-        return kept
-    return kept.join(again, "doc_id", "left_anti").unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        return docs.join(copies, "doc_id", "left_anti")
+    # Where an id does not name one text, the text's class is computed anew to find its verdict.
+    verdicts = found.join(again, "doc_id", "left_semi").select("doc_id", "class", "group", "component_id").distinct()
+    rows = (docs.join(again, "doc_id", "left_semi")
+            .select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
+                    class_of(F.col("text").cast("string")).alias("class"))
+            .join(verdicts, ["doc_id", "class"]).where("component_id >= doc_id"))
+    once = rows.where("group is not null").dropDuplicates(["doc_id", "group"])
+    return (docs.join(copies.union(again).distinct(), "doc_id", "left_anti")
+            .unionByName(once.select("row.*")).unionByName(rows.where("group is null").select("row.*")))
+
+
+def class_of(text: Column) -> Column:
+    """The class of each text, as in ``document_sets``."""
+    @F.pandas_udf("long")
+    def code(texts: pd.Series) -> pd.Series:
+        column = pa.array(texts, pa.large_string(), from_pandas=True)
+        batch = pa.record_batch([column, column], ["id", "text"])
+        parts = [set_codes(*shingle_sets(t)) for _, t in slices(batch, SHINGLE_SLICE)]
+        return pd.Series(np.concatenate([np.zeros(0, np.int64), *parts]))
+
+    return code(text)
 
 
 def class_codes(docs: DataFrame) -> DataFrame:

@@ -52,6 +52,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert sorted(kept) == sorted(i for i in lead if lead[i] == i)
 
 
+def test_texts_under_one_id_are_judged_each_by_itself(spark):
+    text = lambda name, *changed: " ".join(f"{name}{i}" + "x" * (i in changed) for i in range(60))
+    rows = [(3, text("a"), "c"), (5, text("a", 59), "c"), (5, text("b"), "c"), (5, text("d"), "c"), (5, text("d"), "c"),
+            (5, text("d", 0), "c"), (5, "", "c"), (6, text("e"), "c"), (7, text("b", 0), "c"), (None, text("a"), "c")]
+    kept = [(r.doc_id, r.text[:1], r["class"]) for r in jaccard_join.one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(kept, key=str) == sorted([(3, "a", "c"), (5, "b", "c"), (5, "d", "c"), (5, "", "c"), (6, "e", "c"),
+                                            (None, "a", "c")], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}
