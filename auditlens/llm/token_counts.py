@@ -5,6 +5,10 @@ a prefix obeys a recurrence: tokens up to the end of a word are the tokens up
 to the end of the word before plus those of the word itself.  One pass fills
 that table per text.  Afterwards the total, the count at any word end and the
 longest prefix within a token budget are look-ups; nothing is encoded again.
+
+Scripts without spaces have long words, so the table also has the ends of the
+pieces into which the tokenizer splits a word before merging, and every
+character end inside a piece of more than ``PIECE_TOKENS`` tokens.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from auditlens.llm.arrow_text import map_texts, per_worker, utf8
 # Words counted before are kept per worker; the store starts afresh beyond it.
 CACHED_WORDS = 1_000_000
 CACHED_WORD_BYTES = 64
+PIECE_TOKENS = 8
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -36,24 +41,67 @@ class WordCounter:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, int] = {}
-
-    def counts(self, words: list[bytes]) -> np.ndarray:
+        self._cuts: dict[bytes, list[tuple[int, int]]] = {}
+
+    def _encode(self, texts: list[str]) -> list:
+        return self._tokenizer.encode_batch(texts, add_special_tokens=False)
+
+    def _inside(self, word: str, encoded) -> list[tuple[int, int]]:
+        """(bytes, tokens) of the prefixes of a word that end inside it, where the table has entries."""
+        spans, piece, ids = encoded.offsets, encoded.word_ids, encoded.ids
+        whole = [k for k in range(1, len(ids)) if spans[k][0] >= spans[k - 1][1]]  # tokens that begin a character
+        edges = [0, *(k for k in whole if piece[k] != piece[k - 1]), len(ids)]
+        cuts = {spans[k][0]: k for k in edges[1:-1]}
+        for a, b in zip(edges, edges[1:]):
+            if b - a > PIECE_TOKENS:
+                starts = [a, *(k for k in whole if a < k < b)]
+                cuts |= self._characters(word, spans, ids, starts, spans[b - 1][1])
+        size = np.cumsum([0, *(len(c.encode()) for c in word)]) if cuts else []
+        return [(int(size[at]), n) for at, n in sorted(cuts.items())]
+
+    def _characters(self, word: str, spans, ids, starts: list[int], stop: int) -> dict[int, int]:
+        """Tokens up to every character end inside one piece.
+
+        Tokens are a text's encoding if every two neighbours are.  So a prefix
+        keeps the tokens of the whole up to a token with which the encoding of
+        the rest begins as well, and only a few characters are encoded anew.
+        """
+        begins = np.array([spans[k][0] for k in starts])
+        todo, back, found = list(range(int(begins[0]) + 1, stop)), 4, {}
+        while todo:
+            left = []
+            for at in range(0, len(todo), 1024):
+                part = todo[at:at + 1024]
+                chosen = np.maximum(np.searchsorted(begins, part) - back, 0)
+                for end, j, e in zip(part, chosen, self._encode([word[begins[j]:end] for j, end in zip(chosen, part)])):
+                    if j == 0 or e.ids[:1] == [ids[starts[j]]]:
+                        found[end] = starts[j] + len(e.ids)
+                    else:
+                        left.append(end)
+            todo, back = left, back * 4
+        return found
+
+    def counts(self, words: list[bytes]) -> tuple[np.ndarray, dict[bytes, list[tuple[int, int]]]]:
+        """Tokens of each word, and the entries inside those words that have some."""
         new = [w for w in set(words) if w not in self._known]
         if len(self._known) + len(new) > CACHED_WORDS:
-            self._known = {}
+            self._known, self._cuts = {}, {}
             new = list(set(words))
-        long_words = {}
+        long_words, long_cuts = {}, {}
         for at in range(0, len(new), 4096):
             part = new[at:at + 4096]
-            encoded = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            for word, e in zip(part, encoded):
-                (self._known if len(word) <= CACHED_WORD_BYTES else long_words)[word] = len(e)
+            for word, e in zip(part, self._encode([w.decode() for w in part])):
+                short = len(word) <= CACHED_WORD_BYTES
+                (self._known if short else long_words)[word] = len(e)
+                if len(e) > 1 and (cuts := self._inside(word.decode(), e)):
+                    (self._cuts if short else long_cuts)[word] = cuts
         known = self._known if not long_words else self._known | long_words
-        return np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words))
+        return (np.fromiter(map(known.__getitem__, words), dtype=np.int64, count=len(words)),
+                self._cuts if not long_cuts else self._cuts | long_cuts)
 
 
 def prefix_table(raw: np.ndarray, offsets: np.ndarray, counter: WordCounter) -> tuple[np.ndarray, ...]:
-    """For the texts in ``raw``: word end (bytes from the text's start), tokens up to it, first word per text."""
+    """For the texts in ``raw``: entry (bytes from the text's start), tokens up to it, first entry per text."""
     data = raw.tobytes()
     words = [data[s:e].split() for s, e in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
     first = np.concatenate(([0], np.cumsum([len(w) for w in words], dtype=np.int64)))
@@ -62,17 +110,28 @@ def prefix_table(raw: np.ndarray, offsets: np.ndarray, counter: WordCounter) ->
     closing = offsets[1:][np.diff(offsets) > 0] - 1
     last_byte[closing] = ~_SPACE[raw[closing]]
     ends = np.flatnonzero(last_byte) + 1
-    total = np.concatenate(([0], np.cumsum(counter.counts(list(chain.from_iterable(words))))))
+    flat = list(chain.from_iterable(words))
+    counts, cuts = counter.counts(flat)
+    total = np.concatenate(([0], np.cumsum(counts)))
     text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-    return ends - offsets[text_of], total[1:] - total[first[text_of]], first
+    ends, tokens = ends - offsets[text_of], total[1:] - total[first[text_of]]
+    cut = [(i, len(w), cuts[w]) for i, w in enumerate(flat) if w in cuts]
+    if not cut:
+        return ends, tokens, first
+    more = np.array([len(c) for _, _, c in cut])
+    at = np.repeat([i for i, _, _ in cut], more)
+    inside = np.array(list(chain.from_iterable(c for _, _, c in cut)), dtype=np.int64)
+    inner_ends = ends[at] - np.repeat([n for _, n, _ in cut], more) + inside[:, 0]
+    inner_tokens = tokens[at] - counts[at] + inside[:, 1]
+    return np.insert(ends, at, inner_ends), np.insert(tokens, at, inner_tokens), first + np.searchsorted(at, first)
 
 
 def prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """doc_id, n_bytes, word_ends array<int>, word_tokens array<int>.
 
     ``word_tokens[i]`` is the exact token count of the text cut at byte
-    ``word_ends[i]``, the end of its word i.  A text that is null, empty or
-    all white space has empty arrays.  Special strings inside a text count
+    ``word_ends[i]``, the end of a word or a place inside a long one.  A text
+    that is null, empty or all white space has empty arrays.  Special strings inside a text count
     as the tokenizer file defines them; none are added.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
@@ -101,9 +160,10 @@ def total_tokens(word_tokens: str = "word_tokens") -> Column:
 
 
 def bytes_within(budget: int, word_ends: str = "word_ends", word_tokens: str = "word_tokens") -> Column:
-    """Length in bytes of the longest prefix of whole words with at most ``budget`` tokens."""
-    fitting = F.size(F.filter(word_tokens, lambda n: n <= budget))
-    return F.when(fitting > 0, F.get(word_ends, fitting - 1)).otherwise(0).cast("long")
+    """Length in bytes of the longest prefix in the table with at most ``budget`` tokens."""
+    # A longer prefix can have fewer tokens, so all entries are looked at.
+    fitting = F.transform(word_tokens, lambda n, i: F.when(n <= budget, F.get(F.col(word_ends), i)))
+    return F.coalesce(F.array_max(fitting), F.lit(0)).cast("long")
 
 
 def token_report(docs: DataFrame, tokenizer_path: str, limit: int = 2048) -> DataFrame:

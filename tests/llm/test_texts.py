@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -54,6 +55,22 @@ def test_prefix_counts_equal_the_tokenizer_at_every_word_end(spark):
     assert cut[0].over_limit and cut[0].bytes_within_limit == len("one two") and not cut[1].over_limit
 
 
+def test_texts_without_spaces_are_cut_at_an_exact_prefix(spark):
+    path = os.path.join(folder(), "word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    count = lambda t: len(library.encode(t, add_special_tokens=False))
+    rnd = random.Random(3)
+    # Made-up runs of letters and signs.
+    texts = ["漢字かな交じり文の長い行です" * 6, "".join(rnd.choice("etaoinshrdlu") for _ in range(400)), "ab,cd;" * 30,
+             "".join(rnd.choice("ภาษาไทยกขค") for _ in range(150)), "!?-=" * 60]
+    for r in token_counts.prefix_counts(frame(spark, texts), path).where("doc_id is not null").collect():
+        data = texts[r.doc_id].encode()
+        assert [count(data[:end].decode()) for end in r.word_ends] == r.word_tokens
+    for r in token_counts.token_report(frame(spark, texts), path, limit=20).where("doc_id is not null").collect():
+        text = texts[r.doc_id]
+        assert r.bytes_within_limit == max(len(text[:n].encode()) for n in range(len(text)) if count(text[:n]) <= 20)
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
