@@ -4,7 +4,8 @@ Texts are cut into overlapping windows of word shingles.  A window is known by
 its smallest and largest member under several hash orders (MinHash, two bands
 per order); a notice is a candidate for a document when any band of any window equals a band of the
 notice's own windows.  A notice is then reported when the document holds at
-least ``CONTAINMENT`` of its shingles, counted exactly.
+least ``CONTAINMENT`` of its shingles, counted exactly, and word for word the
+clause that tells the licence and its version from its relatives.
 
 The shortest notices have three shingles and lie whole inside some window of
 six.  An order misses them only if both its extremes are other shingles, which
@@ -22,18 +23,50 @@ from pyspark.sql import functions as F
 WINDOW, STRIDE, ORDERS = 6, 3, 5
 CONTAINMENT = 0.8
 
-# Common notices by SPDX identifier, in the words that authors use.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-]
+_BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted"
+_BINARY = "Redistributions in binary form must reproduce the above copyright notice"
+_ENDORSE = "used to endorse or promote products derived from this software"
+
+
+def _common_notices() -> list[tuple[str, str, str, str]]:
+    """Licence (SPDX identifier), notice, a clause that must be there and one that must not ('' for none)."""
+    found = [
+        ("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache License, Version 2.0", ""),
+        ("LicenseRef-BSD", _BSD, "", _BINARY),  # the opening alone does not say which
+        ("BSD-2-Clause", _BSD, _BINARY, _ENDORSE),
+        ("BSD-3-Clause", _BSD, _ENDORSE, ""),
+        ("CC0-1.0", "CC0 1.0 Universal", "CC0 1.0 Universal", ""),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose", "", ""),
+        ("MIT", "Released under the MIT License", "MIT License", ""),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "", ""),
+    ]
+    for version in ("1.1", "2.0"):
+        for v in ("v.", "Version"):
+            name = f"Mozilla Public License, {v} {version}"
+            found.append((f"MPL-{version}", name, name, ""))
+    for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        for version in ("3.0", "4.0"):
+            found.append((f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}", f"CC {terms} {version}", ""))
+            long = (terms.replace("BY", "Attribution").replace("SA", "ShareAlike").replace("NC", "NonCommercial")
+                    .replace("ND", "NoDerivs" if version == "3.0" else "NoDerivatives"))
+            name = f"Creative Commons {long} {version}"
+            found.append((f"CC-{terms}-{version}", name, name, ""))
+    for license, kind, version in [("GPL-2.0", "", "2"), ("GPL-3.0", "", "3"), ("LGPL-2.0", "Library ", "2"),
+                                   ("LGPL-2.1", "Lesser ", "2.1"), ("LGPL-3.0", "Lesser ", "3"), ("AGPL-3.0", "Affero ", "3")]:
+        name = f"GNU {kind}General Public License"
+        for notice in (f"{name}, version {version}",
+                       f"{name} as published by the Free Software Foundation, version {version} of the License",
+                       f"{name} as published by the Free Software Foundation, either version {version} of the License"):
+            found.append((license, notice, notice, ""))
+    return found
+
+
+NOTICES = _common_notices()
+
+
+def _plain(text: Column) -> Column:
+    """Lower-cased words with a space before and after each."""
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(text), F.lit(" ")), r"[^\p{L}\p{N}]+", " ")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,29 +95,36 @@ def window_bands(shingles: Column) -> Column:
         F.array(s, *[reordered(s, k) for k in range(1, ORDERS)]), extremes)))
 
 
-def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
+def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str, str, str]] = NOTICES,
                  containment: float = CONTAINMENT) -> DataFrame:
     """doc_id, license, containment: a row per document and notice found in its whole text.
 
-    ``notices`` are (licence, notice) templates, a short list; notices of
-    fewer than three words match nothing.  Null, empty and very short texts
+    ``notices`` are (licence, notice, clause, foreign clause) templates, a
+    short list; a document must hold the clause and not the foreign one, and
+    '' asks for nothing.  Notices of fewer than three words match nothing.  Null, empty and very short texts
     hold none; repeated documents are reported once per row.
     """
-    given = docs.sparkSession.createDataFrame(list(notices), "license string, notice string").dropna()
+    given = docs.sparkSession.createDataFrame(list(notices), "license string, notice string, clause string, foreign string").dropna()
     shingles = F.array_distinct(shingles_of(F.col("notice")))
-    rows = (given.select("license", shingles.alias("template"), window_bands(shingles_of(F.col("notice"))).alias("keys"))
+    rows = (given.select("license", shingles.alias("template"), window_bands(shingles_of(F.col("notice"))).alias("keys"),
+                         _plain(F.col("clause")).alias("clause"), _plain(F.col("foreign")).alias("foreign"))
             .dropna().collect())
     longs = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
     templates = F.array(*[F.struct(F.lit(r.license).alias("license"), longs(r.template).alias("template"),
-                                   longs(r["keys"]).alias("keys")) for r in rows])
+                                   longs(r["keys"]).alias("keys"), F.lit(r.clause).alias("clause"),
+                                   F.lit(r.foreign).alias("foreign")) for r in rows])
     known = longs(sorted({k for r in rows for k in r["keys"]}))
     candidates = _once(F.array_intersect(window_bands(F.col("shingles")), known),
                        lambda met: F.filter(templates, lambda t: F.arrays_overlap(t["keys"], met)))
     share = F.size(F.array_intersect("found.template", "shingles")) / F.size("found.template")
-    return (docs.select("doc_id", shingles_of(F.col("text").cast("string")).alias("shingles"))
+    words, foreign = _plain(F.col("text")), F.col("found.foreign")
+    return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
+            .select("doc_id", "text", shingles_of(F.col("text")).alias("shingles"))
             # The outer form keeps the optimizer from computing the candidates a second time to filter on them.
-            .select("doc_id", "shingles", F.explode_outer(candidates).alias("found"))
-            .select("doc_id", "found.license", share.alias("containment")).where(F.col("containment") >= containment))
+            .select("doc_id", "text", "shingles", F.explode_outer(candidates).alias("found"))
+            .where((share >= containment) & F.contains(words, F.col("found.clause"))
+                   & ((foreign == " ") | ~F.contains(words, foreign)))
+            .select("doc_id", "found.license", share.alias("containment")))
 
 
 def scan_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:

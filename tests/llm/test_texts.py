@@ -141,6 +141,21 @@ def test_licence_notices(spark):
     assert got == {(0, "MIT"), (1, "Apache-2.0")}
 
 
+def test_licences_are_told_from_their_relatives(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or"
+    opening, binary, endorse = licenses._BSD, licenses._BINARY, licenses._ENDORSE
+    cases = [("licensed under the GNU General Public License, version 2", "GPL-2.0"), (gnu.format("", 2), "GPL-2.0"),
+             (gnu.format("Lesser ", 2.1), "LGPL-2.1"), (gnu.format("Affero ", 3), "AGPL-3.0"),
+             ("subject to the terms of the Mozilla Public License, v. 1.1", "MPL-1.1"), (f"{opening}. {binary}.", "BSD-2-Clause"),
+             (f"{opening}. {binary}. May not be {endorse}.", "BSD-3-Clause"), (opening, "LicenseRef-BSD"),
+             ("Licensed under CC BY-SA 4.0", "CC-BY-SA-4.0"), ("Licensed under CC BY-NC 4.0", "CC-BY-NC-4.0"),
+             ("Licensed under the Apache License, Version 1.1", None), ("dedicated under CC0 1.0 Universal", "CC0-1.0")]
+    filler = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(i, f"{filler} {t}. {filler}") for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.license) for r in licenses.find_notices(docs).collect())
+    assert got == [(i, name) for i, (_, name) in enumerate(cases) if name]
+
+
 def best_segments(scores):
     """Maximal segments by their definition: take the best one, then both sides of it."""
     if not scores or max(scores) <= 0:
