@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auditlens.llm.arrow_text import map_texts, per_worker
+from auditlens.llm.byte_bpe import SPLIT_PATTERN
 from auditlens.llm.huffman import Code, code_lengths
 from auditlens.session import run_dir
 
 SEGMENT_IDS = 1 << 19
 SLICE_BYTES = 1 << 20
-# Encoded chunks kept per worker; the store starts afresh beyond it.
-CACHED_CHUNKS = 1_000_000
+# Encoded words, and pieces of words, kept per worker; a store starts afresh beyond it.
+CACHED_PIECES = 1_000_000
 _SEGMENT = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("n_ids", pa.int64()),
                       ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
                       ("block_bits", pa.binary()), ("stream", pa.binary())])
@@ -38,66 +39,80 @@ _SEGMENT_DDL = ("part int, before long, n_ids long, doc_ids array<long>, sizes a
                 "block_bits binary, stream binary")
 
 
-class ChunkEncoder:
-    """Encodes texts with the tokenizers library, each distinct chunk once.
+class _Known(dict):
+    """Packed ids of pieces of text, made when first asked for."""
 
-    The byte-level split pattern begins a new piece at every space before a
-    visible character, and merges never cross pieces, so a text's ids are
-    those of its chunks between such spaces.
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self._make = make
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        ids = self[piece] = self._make(piece)
+        return ids
+
+
+class Encoder:
+    """Encodes texts with a byte-level model of the tokenizers library, each distinct word once.
+
+    The split pattern begins a new piece at every space before a visible
+    character, and merges never cross pieces, so a text's ids are those of its
+    stretches between such spaces.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, id_type: str):
+        import regex
         from tokenizers import Tokenizer
 
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._tokenizer, self._type = Tokenizer.from_str(tokenizer_json), id_type
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        special = {i: len(t.content.encode()) for i, t in self._tokenizer.get_added_tokens_decoder().items()}
-        vocabulary = self._tokenizer.get_vocab()
-        # Every character of a byte-level piece stands for one byte.
-        self._bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        for piece, i in vocabulary.items():
-            self._bytes[i] = special.get(i, len(piece))
-        self._visible = re.compile(r" (?=\S)").split
+        self._merge = self._tokenizer.model.tokenize
+        self._packed = [np.array(i, id_type).tobytes() for i in range(self._tokenizer.get_vocab_size())]
+        # Byte-level vocabularies write the visible Latin-1 characters as they
+        # are, and the other bytes, in order, as the characters from 256 on.
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self._characters = dict(zip((b for b in range(256) if b not in shown), range(256, 512)))
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._special = re.compile("|".join(special) or "(?!)").search
+        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._stretches = re.compile(r" (?=\S)").split
         self._loose = re.compile(r" \s| $").search
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as 32-bit little-endian integers."""
-        split = []
-        for text in texts:
-            first, *rest = self._visible(text) if self._loose(text) else text.split(" ")
-            split.append([first, *map(" ".__add__, rest)])
-        new = set().union(*split).difference(self._known)
-        if len(self._known) + len(new) > CACHED_CHUNKS:
-            self._known = {}
-            new = set().union(*split)
-        self._learn(sorted(new))
-        ids = self._known.__getitem__
-        return [b"".join(map(ids, chunks)) for chunks in split]
-
-    def _learn(self, chunks: list[str]) -> None:
-        # Chunks that open with a space before a visible character have the same
-        # ids when they are joined to one text, which is quicker to encode.
-        joined = [c for c in chunks if c[:1] == " " and not c[1:2].isspace()]
-        self._learn_joined(joined, 1 << 10)
-        self._learn_joined(sorted(set(chunks).difference(joined)), 1)
-
-    def _learn_joined(self, chunks: list[str], size: int) -> None:
-        groups = [chunks[at:at + size] for at in range(0, len(chunks), size)]
-        for at in range(0, len(groups), 256):
-            part = groups[at:at + 256]
-            for group, e in zip(part, self._tokenizer.encode_batch_fast(list(map("".join, part)), add_special_tokens=False)):
-                ids = np.array(e.ids, "<u4")
-                ends = np.cumsum([len(c.encode()) for c in group])
-                cuts = [0, *(4 * np.searchsorted(np.cumsum(self._bytes[ids]), ends, side="right")).tolist()]
-                packed = ids.tobytes()
-                for chunk, a, b in zip(group, cuts, cuts[1:]):
-                    self._known[chunk] = packed[a:b]
+        self._pieces = _Known(self._piece)
+        self._words = _Known(self._word)
+
+    def _piece(self, piece: str) -> bytes:
+        if piece.isascii() and piece.isprintable():
+            shown = piece.replace(" ", chr(self._characters[32]))
+        else:
+            shown = piece.encode().decode("latin-1").translate(self._characters)
+        return b"".join([self._packed[t.id] for t in self._merge(shown)])
+
+    def _word(self, word: str) -> bytes:
+        # Letters alone are one piece, as nearly all words are.
+        return self._piece(" " + word) if word.isalpha() else self._stretch(" " + word)
+
+    def _stretch(self, text: str) -> bytes:
+        if self._special(text):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self._type).tobytes()
+        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+
+    def encode(self, text: str) -> bytes:
+        """The packed ids of a text."""
+        first, *rest = self._stretches(text) if self._loose(text) else text.split(" ")
+        return self._stretch(first) + b"".join(map(self._words.__getitem__, rest))
+
+
+def id_type(tokenizer_path: str) -> str:
+    """The narrowest unsigned type that holds every id of a tokenizer."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 1 << 16 else "<u4"
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """doc_id and token_ids: the packed ids of the whole text, then ``end_id``.
+    """doc_id and token_ids: the ids of the whole text, then ``end_id``, packed as ``id_type`` tells.
 
     Special strings inside a text count as the tokenizer file defines them;
     none are added.  A null or empty text has the end id alone.
@@ -105,28 +120,36 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataF
     with open(tokenizer_path, encoding="utf-8") as f:
         text = f.read()
     definition = docs.sparkSession.sparkContext.broadcast(text)
-    key, end = f"chunks-{hash(text)}", np.array([end_id], "<u4").tobytes()
+    packed_as = id_type(tokenizer_path)
+    key, end = f"ids-{hash(text)}", np.array(end_id, packed_as).tobytes()
 
     def start():
-        encoder = per_worker(key, lambda: ChunkEncoder(definition.value))
+        encoder = per_worker(key, lambda: Encoder(definition.value, packed_as))
 
         def step(ids: pa.Array, texts: pa.Array) -> dict:
-            packed = [p + end for p in encoder.encode(texts.to_pylist())]
+            packed = [encoder.encode(t) + end for t in texts.to_pylist()]
             return {"doc_id": ids, "token_ids": pa.array(packed, pa.binary())}
         return step
 
     return map_texts(docs, start, "doc_id long, token_ids binary", SLICE_BYTES)
 
 
-def count_ids(encoded: DataFrame) -> np.ndarray:
+def _ids(column: pa.Array, packed_as: str) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a column of packed ids, and where each row ends in them."""
+    column = column.cast(pa.large_binary())
+    ends = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    ids = np.frombuffer(column.buffers()[2] or b"", packed_as, (ends[-1] - ends[0]) // int(packed_as[2:]), ends[0])
+    return ids, (ends[1:] - ends[0]) // int(packed_as[2:])
+
+
+def count_ids(encoded: DataFrame, packed_as: str) -> np.ndarray:
     """How often each id occurs in ``token_ids``; tasks add up their own ids first."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for packed in batch.column(0):
-                own = np.bincount(np.frombuffer(packed.as_buffer(), "<u4"), minlength=len(total))
-                own[:len(total)] += total
-                total = own
+            own = np.bincount(_ids(batch.column(0), packed_as)[0], minlength=len(total))
+            own[:len(total)] += total
+            total = own
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"id": pa.array(used, pa.int64()), "n": pa.array(total[used], pa.int64())})
 
@@ -137,15 +160,15 @@ def count_ids(encoded: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_tokens(encoded: DataFrame, folder: str, segment_ids: int = SEGMENT_IDS) -> None:
+def write_tokens(encoded: DataFrame, folder: str, packed_as: str, segment_ids: int = SEGMENT_IDS) -> None:
     """Writes (doc_id, token_ids) as ``code`` and ``segments`` below a new ``folder``.
 
-    ``encoded`` is read twice and should be a stored table.  Rows that share
-    a doc_id are all written, ordered by a hash of their ids; a null doc_id
-    comes first.
+    ``encoded`` is read twice and should be a stored table; ``packed_as`` is
+    the type of its ids.  Rows that share a doc_id are all written, ordered by
+    a hash of their ids; a null doc_id comes first.
     """
     spark = encoded.sparkSession
-    lengths = code_lengths(count_ids(encoded))
+    lengths = code_lengths(count_ids(encoded, packed_as))
     used = np.flatnonzero(lengths)
     spark.createDataFrame(list(zip(used.tolist(), lengths[used].tolist())), "id long, bits long").write.parquet(f"{folder}/code")
     shared = spark.sparkContext.broadcast(lengths)
@@ -154,22 +177,28 @@ def write_tokens(encoded: DataFrame, folder: str, segment_ids: int = SEGMENT_IDS
         from pyspark import TaskContext
 
         code, part, before = Code(shared.value), TaskContext.get().partitionId(), 0
-        doc_ids, ids, size = [], [], 0
+        doc_ids, sizes, ids, size = [], [], [], 0
 
         def segment() -> pa.RecordBatch:
             stream, block_bits = code.encode(np.concatenate(ids))
-            row = {"part": part, "before": before, "n_ids": size, "doc_ids": doc_ids, "sizes": [len(i) for i in ids],
+            row = {"part": part, "before": before, "n_ids": size, "doc_ids": doc_ids, "sizes": sizes,
                    "block_bits": block_bits, "stream": stream}
             return pa.RecordBatch.from_pylist([row], schema=_SEGMENT)
 
         for batch in batches:
-            for doc_id, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids.append(doc_id)
-                ids.append(np.frombuffer(packed.as_py(), "<u4"))
-                size += len(ids[-1])
+            names = batch.column(0).to_pylist()
+            own, ends = _ids(batch.column(1), packed_as)
+            at = 0
+            while at < len(names):
+                low = int(ends[at - 1]) if at else 0
+                stop = min(len(names), int(np.searchsorted(ends, low + segment_ids - size)) + 1)
+                doc_ids += names[at:stop]
+                sizes += np.diff(ends[at:stop], prepend=low).tolist()
+                ids.append(own[low:ends[stop - 1]])
+                size, at = size + len(ids[-1]), stop
                 if size >= segment_ids:
                     yield segment()
-                    before, doc_ids, ids, size = before + size, [], [], 0
+                    before, doc_ids, sizes, ids, size = before + size, [], [], [], 0
         if ids:
             yield segment()
 
@@ -259,5 +288,5 @@ def store_corpus(spark: SparkSession, tables_dir: str, tokenizer_path: str | Non
     tokenizer_path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = run_dir(spark, "tokens")
     encode_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), tokenizer_path, end_id).write.parquet(f"{folder}/ids")
-    write_tokens(spark.read.parquet(f"{folder}/ids"), folder)
+    write_tokens(spark.read.parquet(f"{folder}/ids"), folder, id_type(tokenizer_path))
     return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))

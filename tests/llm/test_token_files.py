@@ -53,13 +53,13 @@ def tokenizer():
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def test_chunks_give_the_ids_of_whole_texts(tokenizer):
+def test_words_give_the_ids_of_whole_texts(tokenizer):
     rnd = random.Random(5)
     parts = ["a", "be", " ", "  ", "\n", "\t", "é", "'s", "'", "1", "<|endoftext|>", "\x1c", "　", "\xa0", "漢", "!", "\r\n"]
     texts = ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 14))) for _ in range(20_000)]
-    got = token_files.ChunkEncoder(tokenizer.to_str()).encode(texts)
+    encoder = token_files.Encoder(tokenizer.to_str(), "<u4")
     want = tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert all(np.frombuffer(g, "<u4").tolist() == w.ids for g, w in zip(got, want))
+    assert all(np.frombuffer(encoder.encode(t), "<u4").tolist() == w.ids for t, w in zip(texts, want))
 
 
 def test_documents_come_back_in_order(spark, tokenizer):
@@ -72,7 +72,7 @@ def test_documents_come_back_in_order(spark, tokenizer):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tokens"
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoded = token_files.encode_documents(docs, path, end_id=2).checkpoint()
-    token_files.write_tokens(encoded, folder, segment_ids=1000)
+    token_files.write_tokens(encoded, folder, token_files.id_type(path), segment_ids=1000)
     assert spark.read.parquet(f"{folder}/segments").count() > 3
     got = token_files.read_tokens(spark, folder).orderBy("start").collect()
     stream, start = [], 0
@@ -94,8 +94,8 @@ def test_repeated_and_missing_ids_and_no_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     docs = spark.createDataFrame([(5, "b"), (None, "n"), (5, "a"), (5, "a")], "doc_id long, text string")
-    token_files.write_tokens(token_files.encode_documents(docs, path, 2), f"{folder}/a")
+    token_files.write_tokens(token_files.encode_documents(docs, path, 2), f"{folder}/a", "<u2")
     got = token_files.read_tokens(spark, f"{folder}/a").orderBy("start").collect()
     assert [r.doc_id for r in got] == [None, 5, 5, 5] and [r.start for r in got] == [0, 2, 4, 6]
-    token_files.write_tokens(token_files.encode_documents(docs.limit(0), path, 2), f"{folder}/b")
+    token_files.write_tokens(token_files.encode_documents(docs.limit(0), path, 2), f"{folder}/b", "<u2")
     assert token_files.read_tokens(spark, f"{folder}/b").count() == 0
