@@ -75,6 +75,20 @@ def either_has(obj: Column | str, stmt: Column | str, members: Iterable[str] | s
     return has_any(obj, members) | has_any(stmt, members)
 
 
+def column_has(col: Column | str, member: Column | str) -> Column:
+    """``has`` for a member that comes from a column, by the same rules as ``has_any``."""
+    text, m = (F.col(c) if isinstance(c, str) else c for c in (col, member))
+    edge = f"[^{_TERM_CHARS}]"
+    lead = F.regexp_extract(m, f"^{edge}*", 0)
+    inner = F.regexp_replace(m, f"^{edge}+|{edge}+$", "")
+    trail = F.when(inner == "", "").otherwise(F.regexp_extract(m, f"{edge}*$", 0))
+    literal = lambda c: F.concat(F.lit(r"\Q"), c, F.lit(r"\E"))
+    pattern = F.concat(F.lit("(?i)"), F.when(lead == "", f"(?<![{_TERM_CHARS}])").otherwise(literal(lead)),
+                       F.regexp_replace(inner, f"{edge}+", f"{edge}+"),
+                       F.when((trail == "") & (inner != ""), f"(?![{_TERM_CHARS}])").otherwise(literal(trail)))
+    return F.coalesce(F.regexp_like(text, pattern), F.lit(False))
+
+
 def kw(col: Column | str, keywords: Iterable[str]) -> Column:
     """True when ``col`` contains any keyword between word boundaries."""
     c = F.col(col) if isinstance(col, str) else col

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditlens.operators import (alerts, dashboard, enrich, evidence, findings, identity,
-                                 reports, targeted)
+from auditlens.functions.tsql import masked
+from auditlens.operators import (alerts, dashboard, enrich, evidence, findings, identity, incidents,
+                                 permissions, profiles, reports, targeted)
 from auditlens.plans.inputs import audit, native_audit, stored
 from auditlens.plans.tables import write_partitioned, write_table
 from auditlens.policy import DEFAULT_AS_OF
@@ -64,6 +65,26 @@ def history_ingest_job(spark: SparkSession, d: str) -> DataFrame:
     return ingest_history(read_table(spark, d, "history_uploads"), run_dir(spark, "history"))
 
 
+def history_merge_job(spark: SparkSession, d: str, table: str | None = None) -> DataFrame:
+    """Merge stored history and all posted batches into a lasting history table; return the table.
+
+    ``table`` is the path of the table that later runs extend; without it a
+    new one is made.
+    """
+    from auditlens.plans.history import merge_history, read_history
+    table = table or run_dir(spark, "lasting_history")
+    merge_history(read_table(spark, d, "history_audit"), table)
+    merge_history(history_ingest_job(spark, d), table)
+    return read_history(spark, table)
+
+
+def masked_audit_job(spark: SparkSession, d: str) -> DataFrame:
+    """The audit table without data values in its statements, written partitioned by event date."""
+    columns = [c for c in AUDIT_COLUMNS if c != "RawRecord"]
+    rows = audit(spark, d).select(*columns).withColumn("Statement", masked("Statement"))
+    return write_partitioned(rows, run_dir(spark, "masked_audit"), columns)
+
+
 def history_load_once_job(spark: SparkSession, d: str) -> DataFrame:
     """Seed history unless the target already holds rows of the last 80 days."""
     from auditlens.plans.ingest import load_once
@@ -152,6 +173,22 @@ def detection_findings_job(spark: SparkSession, d: str) -> DataFrame:
     return findings_table(spark, d)
 
 
+def profile_findings_job(spark: SparkSession, d: str) -> DataFrame:
+    """Work outside rostered hours and out-of-role access, by the profile and catalogue tables."""
+    return profiles.profile_findings(audit(spark, d), read_table(spark, d, "access_profiles"),
+                                     read_table(spark, d, "sensitive_catalog"))
+
+
+def permission_ledger_job(spark: SparkSession, d: str) -> DataFrame:
+    """Who granted which permission or role to whom, when, and when it was taken back."""
+    return permissions.permission_ledger(audit(spark, d))
+
+
+def incidents_job(spark: SparkSession, d: str) -> DataFrame:
+    """All findings as incidents, one per account and stretch of suspicious activity."""
+    return incidents.incidents(findings_table(spark, d))
+
+
 def daily_user_anomalies_job(spark: SparkSession, d: str) -> DataFrame:
     """Each user's daily batch counts over 90 days of stored history, scored."""
     from auditlens.operators.series import daily_user_anomalies

@@ -51,3 +51,17 @@ SELECT PostedAt AS TimeGenerated, et AS EventTime_t, {_TEXT}, {_BOOL},
        CAST(et AT TIME ZONE 'UTC' AS DATE) AS event_date
 FROM parsed WHERE et IS NOT NULL
 """
+
+_EVENT = ", ".join([*(f"{f}_s" for f in HISTORY_TEXT_FIELDS), *(f"{f}_b" for f in HISTORY_BOOL_FIELDS), "AnomalyScore_d"])
+
+HISTORY_MERGE_SQL = f"""
+WITH {RECORDS_CTE},
+both_sides AS (
+  SELECT TimeGenerated, EventTime_t, {_EVENT} FROM history_audit
+  UNION ALL
+  SELECT PostedAt, et, {_TEXT}, {_BOOL}, TRY_CAST(rec->>'AnomalyScore' AS DOUBLE) FROM parsed WHERE et IS NOT NULL
+)
+SELECT min(TimeGenerated) AS TimeGenerated, EventTime_t, {_EVENT},
+       CAST(EventTime_t AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM both_sides GROUP BY EventTime_t, {_EVENT}
+"""
