@@ -11,7 +11,10 @@ they do not group by.  All take the ``audit`` frame (see
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -92,7 +95,10 @@ def _lit(v) -> Column:
 
 def as_findings(df: DataFrame, name: str, category: str, score, wording: tuple[str, str],
                 **values: Column) -> DataFrame:
-    """Project event rows (or prepared group rows) onto the Finding columns."""
+    """Project event rows (or prepared group rows) onto the Finding columns.
+
+    A column ``_source`` is kept where the rows have one.
+    """
     reason, action = wording
     cols = {
         "EventTime": F.col("EventTime"),
@@ -106,7 +112,11 @@ def as_findings(df: DataFrame, name: str, category: str, score, wording: tuple[s
         "Reason": worded(reason, **values),
         "RecommendedAction": worded(action, **values),
     }
-    return df.select(*[cols[c].alias(c) for c in FINDING_COLUMNS])
+    return df.select(*[cols[c].alias(c) for c in FINDING_COLUMNS], *_source(df))
+
+
+def _source(df: DataFrame) -> list[str]:
+    return [c for c in df.columns if c == "_source"]
 
 
 def user_lower() -> Column:
@@ -136,20 +146,75 @@ def standard_sensitive(policy: Policy = DEFAULT_POLICY) -> Column:
                                                                 policy.sens5)
 
 
-# ---------------------------------------------------------------- rule layer
+# ----------------------------------------------------------------- row rules
+
+@dataclass(frozen=True)
+class RowRule:
+    """A detection that looks at one event at a time."""
+
+    key: str                # of its wording
+    name: str
+    category: str
+    score: int
+    matches: Column
+    values: dict[str, Column] = field(default_factory=dict)
+
+
+def row_rules(policy: Policy = DEFAULT_POLICY) -> list[RowRule]:
+    """All row rules.  Each forbidden pair of the cross-domain rule is a rule of its own."""
+    shift = F.try_element_at(F.create_map(*[x for u, s, e in policy.hours for x in (
+        F.lit(u), F.struct(F.lit(s).alias("s"), F.lit(e).alias("e")))]), user_lower())
+    hour = utc_hour("EventTime")
+    return [
+        RowRule("high_risk_statement", "High-risk statement", "HighRiskStatement", 80, high_risk_rule(policy)),
+        RowRule("sensitive_by_standard_user", "Normal user accessing sensitive table", "SensitiveDataAccess", 75,
+                standard_sensitive(policy)),
+        RowRule("break_glass_used", "Break-glass account used", "BreakGlass", 100, break_glass_named(policy)),
+        RowRule("permission_escalation", "Permission escalation", "PermissionChange", 85, escalation(policy)),
+        RowRule("schema_tampering", "Schema tampering", "SchemaChange", 80,
+                kw("Statement", policy.kw_ddl) | has_any("Action", [policy.act_schema])),
+        RowRule("outside_working_hours", "After-hours behavioural anomaly", "BehaviorAnomaly", 55,
+                (hour < shift["s"]) | (hour >= shift["e"]), {"hour": hour, "start": shift["s"], "end": shift["e"]}),
+        RowRule("out_of_role_access", "Out-of-role data access", "SegregationOfDuties", 70,
+                sensitive_object(policy) & _out_of_scope(policy), {"allowed": _scope_schema(policy.scope5)}),
+        RowRule("risky_statement_anomaly", "High-risk statement anomaly", "HighRiskStatement", 80,
+                kw("Statement", policy.kw_broad)),
+        RowRule("break_glass_activity", "Break-glass account used", "BreakGlass", 100, user_lower() == policy.break_glass),
+        *[RowRule("cross_domain_access", "Cross-domain access anomaly", "SegregationOfDuties", 72,
+                  (user_lower() == user) & either_has("ObjectName", "Statement", term), {"label": F.lit(label)})
+          for user, term, label in policy.forbidden]]
+
+
+def apply_rules(audit: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
+    """The findings of all given rules from one pass over the events.
+
+    An event gives one finding per rule that it matches.
+    """
+    def finding(r: RowRule) -> Column:
+        reason, action = (worded(text, **r.values) for text in WORDING[r.key])
+        return F.when(r.matches, F.struct(
+            F.lit(r.name).alias("DetectionName"), F.lit(r.category).alias("RiskCategory"), F.lit(r.score).alias("AnomalyScore"),
+            reason.alias("Reason"), action.alias("RecommendedAction")))
+
+    found = F.filter(F.array(*map(finding, rules)), lambda f: f.isNotNull())
+    copied = [c for c in FINDING_COLUMNS if c in audit.columns]
+    return audit.select(*copied, *_source(audit), F.explode(found).alias("f")).select(*copied, "f.*", *_source(audit))
+
+
+def _by_rule(audit: DataFrame, key: str, policy: Policy) -> DataFrame:
+    rules = [r for r in row_rules(policy) if r.key == key]
+    # Alone, a rule's test can filter the scan.
+    return apply_rules(audit.where(reduce(Column.__or__, (r.matches for r in rules))), rules)
+
 
 def high_risk_statement(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Destructive or privilege-changing statements, or deletes on money tables."""
-    return as_findings(audit.where(high_risk_rule(policy)), "High-risk statement",
-                       "HighRiskStatement", 80,
-                       WORDING["high_risk_statement"])
+    return _by_rule(audit, "high_risk_statement", policy)
 
 
 def sensitive_by_standard_user(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Standard accounts touching the core sensitive tables."""
-    return as_findings(audit.where(standard_sensitive(policy)),
-                       "Normal user accessing sensitive table", "SensitiveDataAccess", 75,
-                       WORDING["sensitive_by_standard_user"])
+    return _by_rule(audit, "sensitive_by_standard_user", policy)
 
 
 def failed_login_burst(audit: DataFrame, n: int = 5, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -169,21 +234,17 @@ def failed_login_burst(audit: DataFrame, n: int = 5, policy: Policy = DEFAULT_PO
 
 def break_glass_used(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Any activity by, or naming, the break-glass account."""
-    return as_findings(audit.where(break_glass_named(policy)), "Break-glass account used",
-                       "BreakGlass", 100, WORDING["break_glass_used"])
+    return _by_rule(audit, "break_glass_used", policy)
 
 
 def permission_escalation(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Grants, role membership changes and permission-change actions."""
-    return as_findings(audit.where(escalation(policy)), "Permission escalation",
-                       "PermissionChange", 85, WORDING["permission_escalation"])
+    return _by_rule(audit, "permission_escalation", policy)
 
 
 def schema_tampering(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Table, user, login and authorization changes."""
-    cond = kw("Statement", policy.kw_ddl) | has_any("Action", [policy.act_schema])
-    return as_findings(audit.where(cond), "Schema tampering", "SchemaChange", 80,
-                       WORDING["schema_tampering"])
+    return _by_rule(audit, "schema_tampering", policy)
 
 
 # ---------------------------------------------------------- behaviour layer
@@ -214,19 +275,14 @@ def outside_working_hours(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
     ``policy_lookups`` frame when one is given (matched on the lower-cased
     account name; an account with two ranges is tested against each).
     """
-    h = utc_hour("EventTime")
     if lookups is None:
-        ranges = F.create_map(*[x for u, s, e in policy.hours
-                                for x in (F.lit(u), F.struct(F.lit(s).alias("s"), F.lit(e).alias("e")))])
-        rows = (audit.withColumn("_r", F.try_element_at(ranges, user_lower()))
-                .withColumn("_s", F.col("_r.s")).withColumn("_e", F.col("_r.e")).drop("_r"))
-    else:
-        hours = (lookups.where(F.col("lookup") == "hours")
-                 .select(F.lower("name").alias("_u"), F.col("start_hour").alias("_s"),
-                         F.col("end_hour").alias("_e")).distinct())
-        hours = broadcast_if_small(hours, policy.broadcast_max_rows)
-        rows = audit.join(hours, user_lower() == F.col("_u"), "inner").drop("_u")
-    rows = (rows.withColumn("_h", h)
+        return _by_rule(audit, "outside_working_hours", policy)
+    hours = (lookups.where(F.col("lookup") == "hours")
+             .select(F.lower("name").alias("_u"), F.col("start_hour").alias("_s"),
+                     F.col("end_hour").alias("_e")).distinct())
+    hours = broadcast_if_small(hours, policy.broadcast_max_rows)
+    rows = audit.join(hours, user_lower() == F.col("_u"), "inner").drop("_u")
+    rows = (rows.withColumn("_h", utc_hour("EventTime"))
             .where(F.col("_s").isNotNull() & ((F.col("_h") < F.col("_s")) | (F.col("_h") >= F.col("_e")))))
     return as_findings(rows, "After-hours behavioural anomaly", "BehaviorAnomaly", 55,
                        WORDING["outside_working_hours"], hour=F.col("_h"), start=F.col("_s"), end=F.col("_e"))
@@ -240,6 +296,22 @@ def _scope_schema(pairs) -> Column:
     return expr
 
 
+def sensitive_object(policy: Policy = DEFAULT_POLICY) -> Column:
+    """An object of the broad sensitive list."""
+    return (F.col("ObjectName") != "") & has_any("ObjectName", policy.sens7)
+
+
+def _out_of_scope(policy: Policy) -> Column:
+    """A role-scoped account that names its schema neither in the object nor in the statement."""
+    by_schema: dict[str, list[str]] = {}
+    for user, schema in policy.scope5:
+        by_schema.setdefault(schema, []).append(user)
+    outside = F.lit(False)
+    for schema, users in by_schema.items():
+        outside = outside | (user_lower().isin(users) & ~either_has("ObjectName", "Statement", schema))
+    return outside
+
+
 def out_of_role_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
                        lookups: DataFrame | None = None) -> DataFrame:
     """Role-scoped users touching sensitive objects outside their allowed schema.
@@ -248,38 +320,26 @@ def out_of_role_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
     ``policy_lookups`` frame (an ``ALL`` scope allows everything; an account
     with several schemas is outside only when it names none of them).
     """
-    sensitive = (F.col("ObjectName") != "") & has_any("ObjectName", policy.sens7)
     if lookups is None:
-        by_schema: dict[str, list[str]] = {}
-        for user, schema in policy.scope5:
-            by_schema.setdefault(schema, []).append(user)
-        outside = None
-        for schema, users in by_schema.items():
-            miss = ~either_has("ObjectName", "Statement", schema)
-            outside = (F.when(user_lower().isin(users), miss) if outside is None
-                       else outside.when(user_lower().isin(users), miss))
-        rows = audit.where(sensitive & F.coalesce(outside, F.lit(False)))
-        allowed = _scope_schema(policy.scope5)
-    else:
-        scopes = (lookups.where(F.col("lookup") == "scope")
-                  .select(F.lower("name").alias("_u"), F.col("value").alias("_a")).distinct())
-        scopes = broadcast_if_small(scopes, policy.broadcast_max_rows)
-        term = F.concat(F.lit("(?i)(?<![A-Za-z0-9])"),
-                        F.regexp_replace(F.col("_a"), r"([\\^$.|?*+()\[\]{}-])", r"\\$1"),
-                        F.lit("(?![A-Za-z0-9])"))
-        hit = ((F.upper(F.col("_a")) == "ALL")
-               | F.coalesce(F.regexp_like(F.col("ObjectName"), term), F.lit(False))
-               | F.coalesce(F.regexp_like(F.col("Statement"), term), F.lit(False)))
-        keys = ["EventTime", "UserName", "DatabaseName", "ObjectName", "Statement"]
-        tagged = audit.where(sensitive).withColumn("_row", F.monotonically_increasing_id())
-        joined = tagged.join(scopes, user_lower() == F.col("_u"), "inner")
-        rows = (joined.groupBy("_row", *keys)
-                .agg(F.max(hit.cast("int")).alias("_in"),
-                     F.concat_ws(",", F.array_sort(F.collect_set("_a"))).alias("_allowed"))
-                .where(F.col("_in") == 0))
-        allowed = F.col("_allowed")
+        return _by_rule(audit, "out_of_role_access", policy)
+    scopes = (lookups.where(F.col("lookup") == "scope")
+              .select(F.lower("name").alias("_u"), F.col("value").alias("_a")).distinct())
+    scopes = broadcast_if_small(scopes, policy.broadcast_max_rows)
+    term = F.concat(F.lit("(?i)(?<![A-Za-z0-9])"),
+                    F.regexp_replace(F.col("_a"), r"([\\^$.|?*+()\[\]{}-])", r"\\$1"),
+                    F.lit("(?![A-Za-z0-9])"))
+    hit = ((F.upper(F.col("_a")) == "ALL")
+           | F.coalesce(F.regexp_like(F.col("ObjectName"), term), F.lit(False))
+           | F.coalesce(F.regexp_like(F.col("Statement"), term), F.lit(False)))
+    keys = ["EventTime", "UserName", "DatabaseName", "ObjectName", "Statement"]
+    tagged = audit.where(sensitive_object(policy)).withColumn("_row", F.monotonically_increasing_id())
+    joined = tagged.join(scopes, user_lower() == F.col("_u"), "inner")
+    rows = (joined.groupBy("_row", *keys)
+            .agg(F.max(hit.cast("int")).alias("_in"),
+                 F.concat_ws(",", F.array_sort(F.collect_set("_a"))).alias("_allowed"))
+            .where(F.col("_in") == 0))
     return as_findings(rows, "Out-of-role data access", "SegregationOfDuties", 70,
-                       WORDING["out_of_role_access"], allowed=allowed)
+                       WORDING["out_of_role_access"], allowed=F.col("_allowed"))
 
 
 def privileged_unusual_object(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
@@ -309,14 +369,12 @@ def object_enumeration(audit: DataFrame, n: int = 8, policy: Policy = DEFAULT_PO
 
 def risky_statement_anomaly(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Statements with broad risky keywords."""
-    return as_findings(audit.where(kw("Statement", policy.kw_broad)), "High-risk statement anomaly",
-                       "HighRiskStatement", 80, WORDING["risky_statement_anomaly"])
+    return _by_rule(audit, "risky_statement_anomaly", policy)
 
 
 def break_glass_activity(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every action of the break-glass account itself."""
-    return as_findings(audit.where(user_lower() == policy.break_glass), "Break-glass account used",
-                       "BreakGlass", 100, WORDING["break_glass_activity"])
+    return _by_rule(audit, "break_glass_activity", policy)
 
 
 def vip_access_spike(audit: DataFrame, n: int = 1, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -334,14 +392,7 @@ def vip_access_spike(audit: DataFrame, n: int = 1, policy: Policy = DEFAULT_POLI
 
 def cross_domain_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Users touching terms forbidden for their role; one row per matched pair."""
-    matches = F.array(*[
-        F.when((user_lower() == user)
-               & either_has("ObjectName", "Statement", term), F.lit(label))
-        for user, term, label in policy.forbidden])
-    rows = (audit.where(user_lower().isin(sorted({u for u, _, _ in policy.forbidden})))
-            .withColumn("_label", F.explode(F.filter(matches, lambda x: x.isNotNull()))))
-    return as_findings(rows, "Cross-domain access anomaly", "SegregationOfDuties", 72,
-                       WORDING["cross_domain_access"], label=F.col("_label"))
+    return _by_rule(audit, "cross_domain_access", policy)
 
 
 def volume_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_seconds: int = 900,
@@ -367,27 +418,22 @@ def volume_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_secon
                        WORDING["volume_anomaly"])
 
 
-RULE_DETECTIONS = (high_risk_statement, sensitive_by_standard_user, failed_login_burst,
-                   break_glass_used, permission_escalation, schema_tampering)
+def event_findings(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Findings that each come from one event: all row rules in one pass, and the two that need a baseline."""
+    return (apply_rules(audit, row_rules(policy)).unionByName(sensitive_access_anomaly(audit, as_of, policy))
+            .unionByName(privileged_unusual_object(audit, as_of, policy)))
+
+
+def grouped_findings(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Findings that each come from a group of events."""
+    return (failed_login_burst(audit, policy=policy).unionByName(volume_anomaly(audit, as_of, policy=policy))
+            .unionByName(object_enumeration(audit, policy=policy)).unionByName(vip_access_spike(audit, policy=policy)))
 
 
 def all_findings(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Bag union of every rule and behavioural detection with default parameters."""
-    parts = [
-        high_risk_statement(audit, policy), sensitive_by_standard_user(audit, policy),
-        failed_login_burst(audit, policy=policy), break_glass_used(audit, policy),
-        permission_escalation(audit, policy), schema_tampering(audit, policy),
-        volume_anomaly(audit, as_of, policy=policy),
-        sensitive_access_anomaly(audit, as_of, policy), outside_working_hours(audit, policy),
-        out_of_role_access(audit, policy), privileged_unusual_object(audit, as_of, policy),
-        object_enumeration(audit, policy=policy), risky_statement_anomaly(audit, policy),
-        break_glass_activity(audit, policy), vip_access_spike(audit, policy=policy),
-        cross_domain_access(audit, policy)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return event_findings(audit, as_of, policy).unionByName(grouped_findings(audit, as_of, policy))
 
 
 def detection_trend(found: DataFrame) -> DataFrame:

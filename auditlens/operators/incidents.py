@@ -26,8 +26,8 @@ def account_name(col: Column | str = "UserName") -> Column:
     return F.lower(F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", ""))
 
 
-def _names(sets: Column) -> Column:
-    """A compact JSON array of the distinct detection names, ascending."""
+def detection_names(sets: Column) -> Column:
+    """A compact JSON array of the distinct names in a column of sets, ascending."""
     return F.to_json(F.array_sort(F.array_distinct(F.flatten(sets))))
 
 
@@ -51,5 +51,5 @@ def incidents(found: DataFrame, gap: timedelta = timedelta(hours=1)) -> DataFram
     numbered = stretches.withColumn("_opens", opens.cast("long")).withColumn("_incident", F.sum("_opens").over(in_time))
     return (numbered.groupBy("UserName", "_incident")
             .agg(F.min("_first").alias("StartTime"), F.max("_last").alias("EndTime"), F.sum("_n").alias("Findings"),
-                 F.max("_score").alias("MaxScore"), _names(F.collect_list("_names")).alias("Detections"))
+                 F.max("_score").alias("MaxScore"), detection_names(F.collect_list("_names")).alias("Detections"))
             .drop("_incident"))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.tsql import masked
-from auditlens.operators import (alerts, dashboard, enrich, evidence, findings, identity, incidents,
-                                 permissions, profiles, reports, targeted)
+from auditlens.operators import (alerts, coverage, dashboard, enrich, evidence, findings, identity,
+                                 incidents, peers, permissions, profiles, reports, targeted)
 from auditlens.plans.inputs import audit, native_audit, stored
-from auditlens.plans.tables import write_partitioned, write_table
+from auditlens.plans.tables import write_partitioned
 from auditlens.policy import DEFAULT_AS_OF
 from auditlens.session import run_dir
 from auditlens.sources import lookups, uploads
@@ -157,14 +157,9 @@ def first_sensitive_access_job(spark: SparkSession, d: str) -> DataFrame:
     return targeted.first_sensitive_access(audit(spark, d), AS_OF)
 
 
-def stored_audit(spark: SparkSession, d: str) -> DataFrame:
-    """The audit rows written once and read back, for jobs that scan them many times."""
-    return write_table(audit(spark, d), run_dir(spark, "audit_scan"), AUDIT_COLUMNS)
-
-
 def findings_table(spark: SparkSession, d: str) -> DataFrame:
-    """All detections over the written audit table, written as the findings table."""
-    return write_partitioned(findings.all_findings(stored_audit(spark, d), AS_OF),
+    """The findings of all detections, written as one table."""
+    return write_partitioned(findings.all_findings(audit(spark, d), AS_OF),
                              run_dir(spark, "findings"), FINDING_COLUMNS)
 
 
@@ -184,6 +179,21 @@ def permission_ledger_job(spark: SparkSession, d: str) -> DataFrame:
     return permissions.permission_ledger(audit(spark, d))
 
 
+def detection_coverage_job(spark: SparkSession, d: str) -> DataFrame:
+    """Findings of the last 30 days per detection and source type, zeros included."""
+    return coverage.detection_coverage(audit(spark, d), AS_OF)
+
+
+def volume_tuning_job(spark: SparkSession, d: str) -> DataFrame:
+    """Batches per account and 5 minutes in each role, with the volume alerts they fire."""
+    return peers.volume_tuning(native_audit(spark, d), read_table(spark, d, "access_profiles"))
+
+
+def peer_comparison_job(spark: SparkSession, d: str) -> DataFrame:
+    """Each account's activity beside the median of its peers in the same role."""
+    return peers.peer_comparison(enrich.classified(audit(spark, d)), read_table(spark, d, "access_profiles"))
+
+
 def incidents_job(spark: SparkSession, d: str) -> DataFrame:
     """All findings as incidents, one per account and stretch of suspicious activity."""
     return incidents.incidents(findings_table(spark, d))
@@ -332,6 +342,11 @@ def recent_security_alerts_job(spark: SparkSession, d: str) -> DataFrame:
     return identity.recent_security_alerts(read_table(spark, d, "security_alerts"), AS_OF)
 
 
+def alert_correlation_job(spark: SparkSession, d: str) -> DataFrame:
+    """Recent alerts from other products with the findings of the accounts they name."""
+    return identity.alert_correlation(recent_security_alerts_job(spark, d), findings_table(spark, d))
+
+
 # ---------------------------------------------------------------- evidence
 
 def top_anomalies_job(spark: SparkSession, d: str) -> DataFrame:
