@@ -8,7 +8,8 @@ dealt to buckets, and one bucket is sorted at a time, in bounded memory.
 * A suffix's bucket follows from the smallest hash among the short byte
   strings at its head, so equal suffixes meet, and neighbours usually share a
   bucket and travel as one piece of text.
-* Inside a bucket, equal pieces are settled at once.  Suffixes of the others
+* A bucket is sorted in blocks, again by that hash, so that memory is bounded.
+* Inside a block, equal pieces are settled at once.  Suffixes of the others
   are sorted by their first 24 bytes, and only ties between documents go on.
   Those are told apart by difference-cover ranks: positions 0, 1 and 3 modulo 7 are
   ranked by their next 43 bytes through doubling.  Any two suffixes have a
@@ -32,7 +33,9 @@ from auditlens.llm.hashing import mix, piece_hashes, running_sums
 
 LENGTH = 50
 ANCHOR_BYTES = 12
-BUCKET_BYTES = 3 << 20  # text of the corpus per bucket; its pieces overlap and take about four times that
+SLICE_BYTES = 2 << 20
+BUCKET_BYTES = 8 << 20  # text of the corpus per bucket; its pieces overlap and take about four times that
+BUCKET_BLOCKS = 24      # sorted one after the other, as sorting takes some seventy times the text
 GROUP_BYTES = 12 << 20
 _PERIOD, _COVER, _RANKED = 7, (0, 1, 3), 43
 _HIGH, _LOW = np.uint64(0xFFFFFFFF00000000), np.uint64(0xFFFFFFFF)
@@ -177,7 +180,7 @@ def repeated_spans(docs: DataFrame, buckets: int, groups: int, length: int = LEN
     """group, spans: the removable spans of documents, packed by group of documents."""
     def cut(batches):
         for batch in batches:
-            for ids, texts in slices(batch):
+            for ids, texts in slices(batch, SLICE_BYTES):
                 known = np.flatnonzero(ids.is_valid().to_numpy(zero_copy_only=False))
                 ids, texts = ids.take(pa.array(known)), texts.take(pa.array(known))
                 raw, offsets = utf8(texts)
@@ -190,7 +193,9 @@ def repeated_spans(docs: DataFrame, buckets: int, groups: int, length: int = LEN
                 settled = doc[row] > first
                 done = merged_spans(_spans(doc[row][settled], code[row][settled], (start - offsets[row])[settled],
                                            (end - offsets[row])[settled]))
-                bucket = (piece_hashes(sums, anchor, anchor + ANCHOR_BYTES) % np.uint64(buckets)).astype(np.int64)
+                place = piece_hashes(sums, anchor, anchor + ANCHOR_BYTES)
+                bucket = (place % np.uint64(buckets)).astype(np.int64)
+                block = (place // np.uint64(buckets) % np.uint64(BUCKET_BLOCKS)).astype(np.uint8)
                 sent = np.flatnonzero(~settled)
                 sent = sent[np.argsort(bucket[sent], kind="stable")]
                 edges = np.searchsorted(bucket[sent], np.arange(buckets + 1))
@@ -203,7 +208,7 @@ def repeated_spans(docs: DataFrame, buckets: int, groups: int, length: int = LEN
                     size = end[p] - start[p]
                     out.append(_pack((doc[rows], code[rows], offsets[rows], _steps(where), _steps(start[p]),
                                       _small(size - length), _small(anchor[p] - start[p]),
-                                      _gather(raw, start[p], size), done[share == b])))
+                                      _gather(raw, start[p], size), block[p], done[share == b])))
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array(used, pa.int32()), "packed": pa.array([x for x, _ in out], pa.binary()),
                     "size": pa.array([n for _, n in out], pa.int64())})
@@ -215,14 +220,30 @@ def repeated_spans(docs: DataFrame, buckets: int, groups: int, length: int = LEN
         start = np.concatenate([np.cumsum(p[4], dtype=np.int64) - p[2][r] for p, r in zip(parts, rows)])
         size = np.concatenate([p[5] for p in parts]).astype(np.int64) + length
         anchor = np.concatenate([p[6] for p in parts]).astype(np.int64)
-        raw = np.concatenate([p[7] for p in parts])
+        raw, block = (np.concatenate([p[i] for p in parts]) for i in (7, 8))
+        done = [p[9] for p in parts]
+        del parts, rows
+        at = np.cumsum(size) - size
+        for b in range(BUCKET_BLOCKS):
+            own = np.flatnonzero(block == b)
+            done += sort_block(doc[own], code[own], start[own], size[own], anchor[own], _gather(raw, at[own], size[own]))
+        found = merged_spans(np.concatenate(done))
+        group = found["doc"] % groups
+        found = found[np.argsort(group, kind="stable")]
+        edges = np.searchsorted(np.sort(group), np.arange(groups + 1))
+        used = np.flatnonzero(np.diff(edges))
+        packed = [_pack(found[edges[g]:edges[g + 1]]) for g in used]
+        return pa.table({"group": pa.array(used, pa.int32()), "packed": pa.array([x for x, _ in packed], pa.binary()),
+                         "size": pa.array([n for _, n in packed], pa.int64())})
+
+    def sort_block(doc, code, start, size, anchor, raw) -> list[np.ndarray]:
         at = np.cumsum(size) - size
         sums = running_sums(raw)
         first, lead = _first_of(piece_hashes(sums, at, at + size), doc)
         anchors = piece_hashes(sums, at + anchor, at + anchor + ANCHOR_BYTES)
         del sums
         equal = doc > first
-        spans = [p[8] for p in parts] + [_spans(doc[equal], code[equal], start[equal], (start + size)[equal])]
+        spans = [_spans(doc[equal], code[equal], start[equal], (start + size)[equal])]
         # Different pieces with the same anchor may still share suffixes.
         stands = np.flatnonzero(lead == np.arange(len(lead)))
         _, kind, count = np.unique(anchors[stands], return_inverse=True, return_counts=True)
@@ -247,14 +268,7 @@ def repeated_spans(docs: DataFrame, buckets: int, groups: int, length: int = LEN
             each = np.repeat(rows, many)
             which = np.arange(len(each)) - np.repeat(np.cumsum(many) - many, many) + runs[slot[lead[each]]]
             spans.append(_spans(doc[each], code[each], start[each] + low[which], start[each] + high[which]))
-        found = merged_spans(np.concatenate(spans))
-        group = found["doc"] % groups
-        found = found[np.argsort(group, kind="stable")]
-        edges = np.searchsorted(np.sort(group), np.arange(groups + 1))
-        used = np.flatnonzero(np.diff(edges))
-        packed = [_pack(found[edges[g]:edges[g + 1]]) for g in used]
-        return pa.table({"group": pa.array(used, pa.int32()), "packed": pa.array([x for x, _ in packed], pa.binary()),
-                         "size": pa.array([n for _, n in packed], pa.int64())})
+        return spans
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(cut, "bucket int, packed binary, size long")
