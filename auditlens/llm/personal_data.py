@@ -100,7 +100,7 @@ def _email(text: str, anchor: int, floor: int) -> tuple[int, int, bool] | None:
 def _ip(text: str, anchor: int, floor: int) -> tuple[int, int, bool] | None:
     start = _widen(text, anchor - 1, _DIGITS, floor)
     m = _DOTTED.match(text, start) if start < anchor - 1 else None
-    return m and (start, m.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+    return m and (start, m.end(), all(len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split("."))))
 
 
 def _card(text: str, anchor: int, floor: int) -> tuple[int, int, bool] | None:
