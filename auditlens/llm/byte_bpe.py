@@ -91,9 +91,12 @@ class Encoder:
         self._whole = {}
         for rank, token in enumerate(tokens):
             try:
-                self._whole[token.decode()] = struct.pack("<I", rank)
+                text = token.decode()
             except UnicodeDecodeError:
-                pass  # a fragment of a character never is a whole pre-token
+                continue  # a fragment of a character never is a whole pre-token
+            # The pattern cuts through some tokens, such as 'S, which no text has then.
+            if self._split(text) == [text]:
+                self._whole[text] = struct.pack("<I", rank)
         self._known = dict(self._whole)
 
     def encode(self, text: str) -> bytes:
