@@ -278,7 +278,11 @@ def grouped_sets(docs: DataFrame, percent: int) -> DataFrame:
 
     wanted = broadcast_if_small(weight.select("class").join(classes, "class").select(
         F.col("least").alias("doc_id")).distinct(), 1_000_000)
-    codes = class_codes(docs.join(wanted, "doc_id", "left_semi")).dropDuplicates(["class"]).checkpoint()
+    readable = docs.join(wanted, "doc_id", "left_semi")
+    if not classes.where("least is null").isEmpty():
+        # Some text stands only in rows without doc_id.
+        readable = readable.unionByName(docs.where("doc_id is null"))
+    codes = class_codes(readable).dropDuplicates(["class"]).checkpoint()
 
     links = linked(first, codes, percent).checkpoint()
     joined = components(links).checkpoint()

@@ -61,6 +61,14 @@ def test_texts_under_one_id_are_judged_each_by_itself(spark):
                                             (None, "a", "c")], key=str)
 
 
+def test_a_text_without_an_id_passes_links_on(spark):
+    text = lambda *changed: " ".join(f"w{i}" + "x" * (i in changed) for i in range(80))
+    # Ten shingles apart each way: the outer two are linked through the middle one alone.
+    rows = [(4, text(0, 5), "c"), (None, text(), "c"), (9, text(70, 79), "c"), (2, text(40, 45, 50, 55), "c")]
+    got = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {4: 4, None: 4, 9: 4, 2: 2}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 90), (7, 7)], "a long, b long")
     got = {r.node: r.component for r in components(edges).collect()}

@@ -42,6 +42,24 @@ def test_byte_bpe_equals_the_rank_library_and_round_trips(spark):
     assert byte_bpe.encode_texts(docs.limit(0), path).count() == 0
 
 
+def test_tokens_that_the_pattern_splits_are_never_used_whole():
+    path = os.path.join(folder(), "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.read_ranks(path)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, special_tokens={},
+                                mergeable_ranks={t: i for i, t in enumerate(tokens)})
+    encoder = byte_bpe.Encoder(tokens, byte_bpe.sentencepiece_model(tokens))
+    rnd = random.Random(9)
+    parts = ["'S", "'RE", "'s", "'", "T", "ab", " ", "  ", "\n", "1", "é", "漢", ".", "\t", "\xa0", "'M x", "D"]
+    for text in ["'S", "'T", "'M", "'D", "'RE", *("".join(rnd.choices(parts, k=rnd.randint(1, 9))) for _ in range(20_000))]:
+        assert list(memoryview(encoder.encode(text)).cast("I")) == library.encode_ordinary(text), text
+
+
+def test_addresses_with_thousands_of_zeros(spark):
+    zeros = "0" * 5000
+    found = {r.doc_id: r for r in personal_data.personal_data_report(frame(spark, [f"x {zeros}.1.1.1 y", f"{zeros}7.1.0.1", f"{zeros}256.1.1.1", "9" * 6000 + ".1.1.1"])).collect()}
+    assert [found[i].n_ip for i in range(4)] == [1, 1, 0, 0]
+
+
 def test_prefix_counts_equal_the_tokenizer_at_every_word_end(spark):
     path = os.path.join(folder(), "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
