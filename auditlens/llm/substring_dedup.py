@@ -32,7 +32,7 @@ from auditlens.llm.arrow_text import slices, utf8
 from auditlens.llm.hashing import mix, piece_hashes, running_sums
 
 LENGTH = 50
-ANCHOR_BYTES = 12
+ANCHOR_BYTES = 10
 SLICE_BYTES = 2 << 20
 BUCKET_BYTES = 8 << 20  # text of the corpus per bucket; its pieces overlap and take about four times that
 BUCKET_BLOCKS = 24      # sorted one after the other, as sorting takes some seventy times the text
