@@ -33,6 +33,7 @@ FORM_CHARS, STEM_CHARS = 7, 4
 PRIOR_WORDS = 8.0
 DRIFT = 1.0
 MIN_TOXIC_COUNT = 3
+SIGNIFICANCE = 0.05
 _WORDS = re.compile(r"\w+").findall
 
 
@@ -62,6 +63,11 @@ class ToxicityModel:
         scores = [self.scale * s for _, _, s in segments]
         return max(scores, default=0.0) - math.log(n_words + 1), math.log1p(sum(scores))
 
+    def significant(self, n_words: int, segments: list[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+        """The segments of a score that chance gives at most ``SIGNIFICANCE`` times in a text of this length."""
+        least = math.log((n_words + 1) / SIGNIFICANCE)
+        return [s for s in segments if self.scale * s[2] >= least]
+
     def probability(self, evidence: tuple[float, float]) -> float:
         x = self.weights[0] + self.weights[1] * evidence[0] + self.weights[2] * evidence[1]
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, x))))
@@ -72,9 +78,11 @@ def maximal_segments(hits: list[tuple[int, float]], drift: float = DRIFT) -> lis
 
     ``hits`` are the positive words by position; each word between them
     costs ``drift``.  A segment is kept when no neighbour on its left can be
-    joined to it at a gain.
+    joined to it at a gain.  Each kept segment knows the nearest one on its
+    left with a smaller sum before it, so the search for a partner skips all
+    between them and the scan takes linear time.
     """
-    kept: list[tuple[int, int, float, float]] = []  # first, end, sum before it, sum after it
+    kept: list[tuple[int, int, float, float, int]] = []  # first, end, sum before it, sum after it, nearest lower one
     total, at = 0.0, 0
     for position, score in hits:
         total -= drift * (position - at)
@@ -84,13 +92,13 @@ def maximal_segments(hits: list[tuple[int, float]], drift: float = DRIFT) -> lis
         while True:
             j = len(kept) - 1
             while j >= 0 and kept[j][2] >= before:
-                j -= 1
+                j = kept[j][4]
             if j < 0 or kept[j][3] >= total:
                 break
             first, before = kept[j][0], kept[j][2]
             del kept[j:]
-        kept.append((first, at, before, total))
-    return [(a, b, after - before) for a, b, before, after in kept]
+        kept.append((first, at, before, total, j))
+    return [(a, b, after - before) for a, b, before, after, _ in kept]
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -200,8 +208,8 @@ def logistic_fit(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2, steps: int =
 def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, score (0 to 1), its evidence and the toxic passages, for every document.
 
-    ``passages`` are word positions (end exclusive) with their segment score.
-    Null and empty texts have no passage and a low score.
+    ``passages`` are the significant ones: word positions (end exclusive) with
+    their segment score.  Null and empty texts have no passage and a low score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -215,7 +223,7 @@ def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 segments = maximal_segments(hits)
                 evidence = learned.evidence(n, segments)
                 rows.append((learned.probability(evidence), *evidence,
-                             [{"first": a, "end": b, "score": s} for a, b, s in segments]))
+                             [{"first": a, "end": b, "score": s} for a, b, s in learned.significant(n, segments)]))
             score, best, all_, passages = zip(*rows)
             kind = pa.struct([("first", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
             return {"doc_id": ids, "score": pa.array(score, pa.float64()), "best_evidence": pa.array(best, pa.float64()),

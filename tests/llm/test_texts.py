@@ -192,6 +192,32 @@ def test_maximal_segments(hits):
     assert [(a, b) for a, b, _ in toxicity.maximal_segments(hits)] == best_segments(scores)
 
 
+def test_segments_of_random_words_equal_their_definition():
+    rnd = random.Random(12)
+    for _ in range(300):
+        n = rnd.randint(1, 24)
+        # Powers of two and a fraction keep all sums different.
+        hits = [(i, rnd.choice([0.5, 1, 2, 4]) + 2.0 ** -(8 + i)) for i in range(n) if rnd.random() < 0.5]
+        scores = [dict(hits).get(i, -1.0) for i in range(n)]
+        assert [(a, b) for a, b, _ in toxicity.maximal_segments(hits)] == best_segments(scores)
+
+
+def test_a_hundred_thousand_toxic_words_are_scanned_in_linear_time():
+    import time
+    # Every word is a segment of its own, and each sum lies below the one before.
+    hits = [(3 * i, 1.0) for i in range(100_000)]
+    start = time.process_time()
+    assert len(toxicity.maximal_segments(hits)) == len(hits)
+    rising = [(3 * i, 1.0 + i / 50_000) for i in range(100_000)]
+    toxicity.maximal_segments(rising)
+    assert time.process_time() - start < 2
+
+
+def test_only_passages_beyond_chance_are_reported():
+    model = toxicity.ToxicityModel(scale=1.0)
+    assert model.significant(99, [(0, 1, 7.5), (5, 9, 7.7)]) == [(5, 9, 7.7)]
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
