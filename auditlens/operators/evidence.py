@@ -163,6 +163,26 @@ def pack_evidence(rows: DataFrame, order: Sequence[Column], columns: Sequence[st
         F.col("rows_packed").cast("int"), F.col("rows_dropped").cast("int"))
 
 
+def pack_evidence_by(rows: DataFrame, by: Sequence[str], order: Sequence[Column], columns: Sequence[str],
+                     max_chars: int = MAX_CHARS) -> DataFrame:
+    """``pack_evidence`` for every group of ``by``: its keys, evidence, rows_packed, rows_dropped.
+
+    No row is shorter than its field names, which bounds how many of a group
+    can fit.  Only those are ranked in one place, however large the group is.
+    """
+    fitting = max_chars // (sum(len(c) + 4 for c in columns) + 2) + 1
+    first = Window.partitionBy(*by).orderBy(*order)
+    run = Window.partitionBy(*by).orderBy("_rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (rows.withColumn("_rank", F.row_number().over(first)).where(F.col("_rank") <= fitting)
+              .withColumn("_json", row_json(columns)).withColumn("_total", F.lit(1) + F.sum(F.length("_json") + 1).over(run)))
+    kept = F.sort_array(F.collect_list(F.when(F.col("_total") <= max_chars, F.struct("_rank", "_json"))))
+    packs = ranked.groupBy(*by).agg(kept.alias("_kept"))
+    totals = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"))
+    return packs.join(totals, list(by)).select(
+        *by, F.concat(F.lit("["), F.array_join(F.transform("_kept", lambda s: s["_json"]), ","), F.lit("]")).alias("evidence"),
+        F.size("_kept").cast("long").alias("rows_packed"), (F.col("_rows") - F.size("_kept")).alias("rows_dropped"))
+
+
 def pack_sections(sections: Sequence[tuple[str, DataFrame, Sequence[Column], Sequence[str]]],
                   max_chars: int = MAX_CHARS) -> DataFrame:
     """A JSON object of named arrays, dropping rows from the end of the last section first."""

@@ -7,11 +7,13 @@ Jobs that persist a table write it under the session's shared folder.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.tsql import masked
-from auditlens.operators import (alerts, coverage, dashboard, enrich, evidence, findings, identity,
+from auditlens.operators import (alerts, briefs, coverage, dashboard, enrich, evidence, findings, identity,
                                  incidents, peers, permissions, profiles, reports, targeted)
 from auditlens.plans.inputs import audit, native_audit, stored
 from auditlens.plans.tables import write_partitioned
@@ -22,6 +24,8 @@ from auditlens.sources.readers import read_table
 from auditlens.sources.schemas import AUDIT_COLUMNS, FINDING_COLUMNS, UNIFIED_COLUMNS
 
 AS_OF = DEFAULT_AS_OF
+# What compares the last day with the week before it reads no older events.
+WEEK_BEFORE = AS_OF - timedelta(days=7)
 
 
 def unified(spark: SparkSession, d: str) -> DataFrame:
@@ -139,22 +143,22 @@ vip_flag_lookups_job = _findings(targeted.vip_flag_lookups)
 
 def volume_anomaly_job(spark: SparkSession, d: str) -> DataFrame:
     """Users whose 15-minute batch counts over the last day rise above their trend."""
-    return findings.volume_anomaly(audit(spark, d), AS_OF)
+    return findings.volume_anomaly(audit(spark, d, WEEK_BEFORE), AS_OF)
 
 
 def sensitive_access_anomaly_job(spark: SparkSession, d: str) -> DataFrame:
     """Recent sensitive-customer-table touches new for the (user, object) pair."""
-    return findings.sensitive_access_anomaly(audit(spark, d), AS_OF)
+    return findings.sensitive_access_anomaly(audit(spark, d, WEEK_BEFORE), AS_OF)
 
 
 def privileged_unusual_object_job(spark: SparkSession, d: str) -> DataFrame:
     """Privileged accounts touching business-sensitive objects new to them."""
-    return findings.privileged_unusual_object(audit(spark, d), AS_OF)
+    return findings.privileged_unusual_object(audit(spark, d, WEEK_BEFORE), AS_OF)
 
 
 def first_sensitive_access_job(spark: SparkSession, d: str) -> DataFrame:
     """Recent reads of the sensitive customer table by pairs unseen in the lookback."""
-    return targeted.first_sensitive_access(audit(spark, d), AS_OF)
+    return targeted.first_sensitive_access(audit(spark, d, WEEK_BEFORE), AS_OF)
 
 
 def findings_table(spark: SparkSession, d: str) -> DataFrame:
@@ -179,6 +183,11 @@ def permission_ledger_job(spark: SparkSession, d: str) -> DataFrame:
     return permissions.permission_ledger(audit(spark, d))
 
 
+def incident_briefs_job(spark: SparkSession, d: str) -> DataFrame:
+    """One size-bounded evidence pack without data values and one prompt per incident."""
+    return briefs.incident_briefs(incidents_job(spark, d), unified(spark, d))
+
+
 def detection_coverage_job(spark: SparkSession, d: str) -> DataFrame:
     """Findings of the last 30 days per detection and source type, zeros included."""
     return coverage.detection_coverage(audit(spark, d), AS_OF)
@@ -227,9 +236,9 @@ alert_replay_job = _alert(alerts.alert_replay)
 
 # ---------------------------------------------------------- reports, hunts
 
-def _report(fn, **kw):
+def _report(fn, since=None, **kw):
     def job(spark: SparkSession, d: str) -> DataFrame:
-        return fn(enrich.classified(audit(spark, d)), **kw)
+        return fn(enrich.classified(audit(spark, d, since)), **kw)
     job.__doc__ = fn.__doc__
     job.__name__ = f"{fn.__name__}_job"
     return job
@@ -244,14 +253,14 @@ sensitive_access_counts_job = _report(reports.sensitive_access_counts)
 failed_logins_job = _report(reports.failed_logins)
 high_risk_log_job = _report(reports.high_risk_log)
 after_hours_by_user_job = _report(reports.after_hours_by_user)
-new_client_ips_job = _report(reports.new_client_ips, as_of=AS_OF)
+new_client_ips_job = _report(reports.new_client_ips, since=WEEK_BEFORE, as_of=AS_OF)
 activity_heatmap_job = _report(reports.activity_heatmap)
 privileged_timeline_job = _report(reports.privileged_timeline)
 investigation_table_job = _report(reports.investigation_table)
 user_profile_job = _report(reports.user_profile)
 user_profile_approx_job = _report(reports.user_profile_approx)
 rare_objects_job = _report(reports.rare_objects)
-first_time_sensitive_job = _report(reports.first_time_sensitive, as_of=AS_OF)
+first_time_sensitive_job = _report(reports.first_time_sensitive, since=WEEK_BEFORE, as_of=AS_OF)
 off_hours_privileged_job = _report(reports.off_hours_privileged)
 duty_breaches_job = _report(reports.duty_breaches)
 minute_bursts_job = _report(reports.minute_bursts)
@@ -328,12 +337,12 @@ def identity_priority_job(spark: SparkSession, d: str) -> DataFrame:
 
 def risky_entities_job(spark: SparkSession, d: str) -> DataFrame:
     """Users behind recent high-risk SQL activity."""
-    return identity.risky_entities(audit(spark, d), AS_OF)
+    return identity.risky_entities(audit(spark, d, WEEK_BEFORE), AS_OF)
 
 
 def correlate_identity_job(spark: SparkSession, d: str) -> DataFrame:
     """Risky SQL users enriched with identity-analytics context."""
-    return identity.correlate_identity(audit(spark, d), read_table(spark, d, "behavior_analytics"),
+    return identity.correlate_identity(audit(spark, d, WEEK_BEFORE), read_table(spark, d, "behavior_analytics"),
                                        AS_OF)
 
 
@@ -351,22 +360,22 @@ def alert_correlation_job(spark: SparkSession, d: str) -> DataFrame:
 
 def top_anomalies_job(spark: SparkSession, d: str) -> DataFrame:
     """The last day's twenty-five riskiest events under the evidence policy."""
-    return evidence.top_anomalies(audit(spark, d), AS_OF)
+    return evidence.top_anomalies(audit(spark, d, WEEK_BEFORE), AS_OF)
 
 
 def privileged_summary_job(spark: SparkSession, d: str) -> DataFrame:
     """Privileged accounts' activity in the last day."""
-    return evidence.privileged_summary(audit(spark, d), AS_OF)
+    return evidence.privileged_summary(audit(spark, d, WEEK_BEFORE), AS_OF)
 
 
 def sensitive_evidence_job(spark: SparkSession, d: str) -> DataFrame:
     """The fifty newest accesses in the last day to sensitive customer data."""
-    return evidence.sensitive_evidence(audit(spark, d), AS_OF)
+    return evidence.sensitive_evidence(audit(spark, d, WEEK_BEFORE), AS_OF)
 
 
 def user_evidence_job(spark: SparkSession, d: str) -> DataFrame:
     """One account's twenty newest events of the last day."""
-    return evidence.user_evidence(audit(spark, d), "dba_user", AS_OF)
+    return evidence.user_evidence(audit(spark, d, WEEK_BEFORE), "dba_user", AS_OF)
 
 
 def risk_summary_job(spark: SparkSession, d: str) -> DataFrame:
@@ -390,7 +399,7 @@ def evidence_prompts_job(spark: SparkSession, d: str) -> DataFrame:
 
 def daily_summary_prompt_job(spark: SparkSession, d: str) -> DataFrame:
     """Top anomalies, privileged summary and sensitive accesses as one bounded pack."""
-    a = audit(spark, d)
+    a = audit(spark, d, WEEK_BEFORE)
     top = evidence.top_anomalies(a, AS_OF)
     priv = evidence.privileged_summary(a, AS_OF)
     sens = evidence.sensitive_evidence(a, AS_OF)
@@ -437,7 +446,7 @@ def quarantine_report_job(spark: SparkSession, d: str) -> DataFrame:
 
 def case_summary_prompt_job(spark: SparkSession, d: str, user: str = "dba_user") -> DataFrame:
     """One account's newest events of the last day packed with the case-summary prompt."""
-    rows = evidence.user_evidence(audit(spark, d), user, AS_OF)
+    rows = evidence.user_evidence(audit(spark, d, WEEK_BEFORE), user, AS_OF)
     order = [F.col("EventTime").desc(),
              *[F.col(c).asc() for c in evidence.SENSITIVE_EVIDENCE_COLUMNS[1:]]]
     return evidence.build_prompts(

@@ -12,7 +12,9 @@ exactly once; the checkpoint makes a restart resume without loss or repeats.
 
 The watermark delay is the lateness the feed is allowed: rows later than
 it are dropped by Spark, so it must cover the feed's worst delivery delay
-relative to the newest time already seen.  The audit feed delivers up to
+relative to the newest time already seen.
+``dropped_rows`` counts what a query has dropped, and ``late_alerts`` replays
+the table to find the windows that such rows would have changed.  The audit feed delivers up to
 6 hours late and some sources stamp rows up to 2 hours ahead (clock skew),
 which moves the newest time forward, so the default is 9 hours.  State is
 kept per (rule, user, window) for that long.
@@ -24,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditlens.operators.alerts import SEVERITY, failed_logins_cond, row_rule_hits
+from auditlens.operators.alerts import SEVERITY, alert_replay, failed_logins_cond, row_rule_hits
 from auditlens.policy import DEFAULT_POLICY, Policy
 
+ALERT_KEY = ["Rule", "UserName", "WindowStart"]
 ALERT_COLUMNS = ["Rule", "Severity", "UserName", "WindowStart", "WindowEnd", "ResultCount"]
 
 
@@ -79,3 +82,29 @@ def start_alert_stream(native_stream: DataFrame, alerts_path: str, checkpoint: s
               .option("path", alerts_path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
+
+
+def dropped_rows(query: StreamingQuery) -> int:
+    """Rows later than the watermark that the query's recent micro-batches dropped.
+
+    A row counts once for each window that it would have changed.
+    """
+    return sum(int(state["numRowsDroppedByWatermark"]) for batch in query.recentProgress for state in batch["stateOperators"])
+
+
+def late_alerts(native: DataFrame, fired: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The windows of closed history that rows beyond the watermark changed, with their right counts.
+
+    ``native`` holds all rows of a period that the stream has closed, and
+    ``fired`` the alerts it wrote for it.  ``StreamedCount`` is what the stream
+    counted, 0 where it fired no alert.
+    """
+    streamed = fired.select(*ALERT_KEY, F.col("ResultCount").alias("StreamedCount"))
+    return (alert_replay(native, policy).join(streamed, ALERT_KEY, "left")
+            .withColumn("StreamedCount", F.coalesce("StreamedCount", F.lit(0).cast("long")))
+            .where(F.col("StreamedCount") != F.col("ResultCount")).select(*ALERT_COLUMNS, "StreamedCount"))
+
+
+def settled_alerts(fired: DataFrame, late: DataFrame) -> DataFrame:
+    """The alerts of a stream with the windows of ``late_alerts`` put right, each window once."""
+    return fired.select(*ALERT_COLUMNS).join(late, ALERT_KEY, "left_anti").unionByName(late.select(*ALERT_COLUMNS))

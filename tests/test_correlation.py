@@ -99,3 +99,26 @@ def test_percentiles_equal_interpolation(spark):
     for r in percentiles(rows, ["k"], "v", {"a": 0.0, "b": 0.5, "c": 0.99, "d": 1.0}).collect():
         assert r.n == len(groups[r.k])
         assert np.allclose([r.a, r.b, r.c, r.d], np.percentile(groups[r.k], [0, 50, 99, 100]))
+
+
+def test_briefs_hold_the_masked_events_around_an_incident(spark):
+    from auditlens.operators.briefs import incident_briefs
+    from auditlens.operators.enrich import enrich
+    event = lambda time, user, statement: {"EventTime": f"2026-11-{time}", "UserName": user, "Statement": statement}
+    unified = enrich(audit_rows(spark, [
+        event("20T23:59:59", "Ann", "SELECT 1"), event("20T23:59:59", "Ann", "SELECT 22"), event("21T00:14:58", "ann ", "DROP TABLE \"é\" --x"),
+        event("21T00:14:59", "ann", "too late"), event("20T23:59:58", "ann", "too early"), event("20T23:59:59", "bob", "no"),
+        *[event(f"25T10:{i // 60:02d}:{i % 60:02d}", "eve", f"SELECT a{i}") for i in range(900)]]))
+    cases = spark.createDataFrame([("ann", ts("2026-11-20T23:59:59"), ts("2026-11-20T23:59:59")), ("eve", ts("2026-11-25T10:00:00"), ts("2026-11-25T11:00:00")),
+                                   ("nobody", ts("2026-11-25T10:00:00"), ts("2026-11-25T11:00:00"))],
+                                  "UserName string, StartTime timestamp, EndTime timestamp")
+    got = {r.UserName: r for r in incident_briefs(cases, unified).collect()}
+    entries = json.loads(got["ann"].Evidence)
+    # The two look-ups differ in a value only, so they stand once.
+    assert [(e["EventTime"], e["Statement"]) for e in entries] == [("2026-11-21T00:14:58.000000Z", 'DROP TABLE "?"  '), ("2026-11-20T23:59:59.000000Z", "SELECT ?")]
+    assert (got["ann"].RowsPacked, got["ann"].RowsDropped, got["nobody"].Evidence, got["nobody"].RowsPacked) == (2, 0, "[]", 0)
+    eve = got["eve"]
+    packed = json.loads(eve.Evidence)
+    assert eve.RowsPacked == len(packed) and eve.RowsPacked + eve.RowsDropped == 900 and eve.Evidence in eve.Prompt
+    assert len(eve.Evidence) <= 24_000 < len(eve.Evidence) + 1 + len(json.dumps(packed[-1], separators=(",", ":")))
+    assert [e["Statement"] for e in packed] == [f"SELECT a{i}" for i in range(899, 899 - len(packed), -1)]

@@ -29,3 +29,10 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     df = jobs.alert_break_glass_job(spark, os.path.join(data_root, "sf0.001"))
     plan = _plan(df)
     assert "RenderedDescription" not in plan and "AffectedRows" not in plan
+
+
+@pytest.mark.parametrize("name", ["sensitive_access_anomaly", "privileged_unusual_object", "first_sensitive_access", "new_client_ips",
+                                  "first_time_sensitive", "risky_entities", "top_anomalies", "user_evidence", "privileged_summary"])
+def test_recent_questions_skip_old_history(spark, data_root, name):
+    plan = _plan(getattr(jobs, f"{name}_job")(spark, os.path.join(data_root, "sf0.001")))
+    assert "Or(GreaterThanOrEqual(EventTime_t," in plan

@@ -9,7 +9,8 @@ from auditlens.operators.enrich import baseline_snapshot, enrich
 from auditlens.plans.streams import native_stream
 from auditlens.sources.normalize import normalize_native
 from auditlens.sources.schemas import NATIVE, UNIFIED_COLUMNS
-from auditlens.streaming.alerts import ALERT_COLUMNS, start_alert_stream
+from auditlens.streaming.alerts import (ALERT_COLUMNS, dropped_rows, late_alerts, settled_alerts,
+                                        start_alert_stream)
 from auditlens.streaming.unified import snapshot_baseline, start_unified_stream
 
 T0 = datetime(2026, 11, 30, 12, 0, tzinfo=timezone.utc)
@@ -67,6 +68,26 @@ def test_alert_stream_equals_replay_across_restart(spark):
             "alert_escalation", "alert_high_risk", "alert_sensitive_access"} <= rules
 
 
+def test_rows_later_than_the_watermark_are_counted_and_put_right(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src, out, ckpt = f"{root}/src", f"{root}/alerts", f"{root}/ckpt"
+    on_time = [_native(T0, "breakglass_admin", stmt="SELECT 1")]
+    late = [_native(T0 + timedelta(minutes=1), "breakglass_admin", stmt="SELECT 2"), _native(T0, "dba_user", stmt="DROP TABLE x")]
+    for rows in (on_time, [_native(T0 + timedelta(hours=20), "u1")], late):
+        _write(spark, rows, src)
+        query = start_alert_stream(native_stream(spark, src), out, ckpt)
+        query.awaitTermination()
+    assert dropped_rows(query) >= 2
+    _heartbeat(spark, src, T0 + timedelta(days=3))
+    start_alert_stream(native_stream(spark, src), out, ckpt).awaitTermination()
+    fired = spark.read.parquet(out)
+    native = normalize_native(spark.read.schema(NATIVE).parquet(src))
+    found = late_alerts(native, fired)
+    assert {(r.Rule, r.UserName, r.ResultCount, r.StreamedCount) for r in found.collect()} == {
+        ("alert_break_glass", "breakglass_admin", 2, 1), ("alert_high_risk", "dba_user", 1, 0)}
+    assert _rows(settled_alerts(fired, found), ALERT_COLUMNS) == _rows(alert_replay(native), ALERT_COLUMNS)
+
+
 def test_unified_stream_equals_batch(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = f"{root}/src"
