@@ -7,8 +7,10 @@ byte in place; the words, joined by single spaces, run through the automaton
 once, and matches map back to words and from there to the original bytes.
 
 The automaton is held by every Python worker, so the benchmark is measured
-first.  Beyond ``group_bytes`` its items are dealt to several automata, and
-the documents pass them one after the other, each adding its hits.
+first.  Beyond ``group_bytes`` its items are dealt to several automata.  The
+documents pass them one after the other, each adding its hits, and are stored
+in between, so that a worker never holds more than one automaton and builds
+it once.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from auditlens.llm.arrow_text import per_worker, slices
 
 WINDOW_WORDS = 10
-GROUP_BYTES = 4 << 20
+GROUP_BYTES = 1 << 19  # an automaton takes some five hundred times its text
 _TABLE = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                for b in range(256))
 SCHEMA = ("doc_id long, n_words long, hit_words array<struct<first:int,end:int>>, "
@@ -104,7 +106,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS
     groups = item_groups(items, group_bytes)
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     for g, rows in enumerate(groups):
-        found = _scan(found, rows(), window, last=g == len(groups) - 1)
+        found = _scan(found if g == 0 else found.checkpoint(), rows(), window, last=g == len(groups) - 1)
     return found
 
 
@@ -117,10 +119,11 @@ def item_groups(items: DataFrame, group_bytes: int = GROUP_BYTES) -> list[Callab
     return [lambda g=g: sorted({(r.item_id, r.text) for r in part(g).collect()}) for g in range(count)]
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def without_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
+                      group_bytes: int = GROUP_BYTES) -> DataFrame:
     """The rows, all columns kept, whose text holds no window of any benchmark item."""
-    for rows in item_groups(items):
-        docs = docs.where(~_holds_any(docs.sparkSession, rows(), window)("text"))
+    for g, rows in enumerate(item_groups(items, group_bytes)):
+        docs = (docs if g == 0 else docs.checkpoint()).where(~_holds_any(docs.sparkSession, rows(), window)("text"))
     return docs
 
 

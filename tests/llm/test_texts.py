@@ -151,6 +151,37 @@ def test_benchmark_hits_equal_brute_force_in_one_or_many_groups(spark):
     assert {r.doc_id for r in decontaminate.without_benchmark(frame(spark, texts), items).collect()} == {2, 3, 4, None}
 
 
+def test_a_large_benchmark_gives_the_same_hits_in_groups(spark):
+    """Made-up items and documents against a plain search, with one automaton and with many."""
+    rnd = random.Random(4)
+    words = lambda n: [rnd.choice("abcdefg") + rnd.choice("xyz") for _ in range(n)]
+    items = {f"i{k}": words(rnd.choice([3, 10, 14, 30])) for k in range(40)}
+    texts = []
+    for _ in range(60):
+        source = rnd.choice(list(items.values()))
+        at = rnd.randrange(len(source))
+        texts.append(" ".join([*words(20), *source[at:at + rnd.randint(3, 30)], *words(5)]))
+    want = {}
+    for i, text in enumerate(texts):
+        own, hit, found = text.split(), set(), set()
+        for item, w in items.items():
+            for a in range(max(1, len(w) - 9)):
+                part = w[a:a + 10]
+                for b in range(len(own) - len(part) + 1):
+                    if own[b:b + len(part)] == part:
+                        hit |= set(range(b, b + len(part)))
+                        found.add(item)
+        want[i] = (len(hit), sorted(found))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], "item_id string, text string")
+    for size in (1 << 19, 300):
+        got = decontaminate.benchmark_hits(docs, table, group_bytes=size).collect()
+        assert {r.doc_id: (sum(s.end - s.first for s in r.hit_words), r.item_ids) for r in got} == want
+        kept = decontaminate.without_benchmark(docs, table, group_bytes=size).collect()
+        assert {r.doc_id for r in kept} == {i for i, (n, _) in want.items() if not n}
+    assert 0 < len(kept) < len(texts)
+
+
 def test_licence_notices(spark):
     filler = " ".join(f"word{i}" for i in range(40))
     texts = [f"{filler} Released under the MIT License. {filler}", f"{filler}. Licensed under the Apache License,\nVersion 2.0",
