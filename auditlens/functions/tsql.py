@@ -8,6 +8,7 @@ unclosed ``[`` is ordinary text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -70,6 +71,45 @@ def tokens(text: str) -> list[tuple[str, str]]:
     return out
 
 
+def executed_text(statement: str) -> str:
+    """The statement that a call of sp_executesql passes as text, else the statement itself."""
+    if "sp_executesql" in statement.lower():
+        parts = iter(tokens(statement))
+        for kind, part in parts:
+            if kind in ("word", "name") and part.lower() == "sp_executesql":
+                kind, part = next(parts, ("", ""))
+                if kind == "word" and part.lower() in ("@stmt", "@statement"):
+                    next(parts, None)  # the equals sign
+                    kind, part = next(parts, ("", ""))
+                if kind == "quoted":
+                    return part
+    return statement
+
+
+_VALUE = r"""(?:n?'\?'|"\?"|\?)"""
+_VALUES = re.compile(rf"({_VALUE})(?: ?, ?{_VALUE})+")
+
+
+def statement_shape(text: str) -> str:
+    """What statements that differ only in their values have in common.
+
+    The executed text without data values, in lower case and with single
+    spaces; a list of values counts as its first one, however long it is.
+    """
+    return _VALUES.sub(r"\1", " ".join(mask_statement(executed_text(text)).lower().split()))
+
+
+@F.pandas_udf(StringType())
+def _shape(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    for part in texts:
+        yield part.map(statement_shape, na_action="ignore")
+
+
+def shaped(col: Column | str) -> Column:
+    """``statement_shape`` over a column; null stays null."""
+    return _shape(col)
+
+
 @F.pandas_udf(StringType())
 def _mask(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for part in texts:

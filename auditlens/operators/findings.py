@@ -253,18 +253,45 @@ def _window_bounds(as_of: datetime, lookback: timedelta, recent: timedelta):
     return ts_lit(as_of - lookback), ts_lit(as_of - recent), ts_lit(as_of)
 
 
+@dataclass(frozen=True)
+class FirstTouchRule:
+    """A detection of accesses whose (user, object) the week before lacks."""
+
+    key: str                # of its wording
+    name: str
+    score: int
+    judged: Column          # events that may be findings
+    known: Column           # events of the baseline
+
+
+def first_touch_rules(policy: Policy = DEFAULT_POLICY) -> dict[str, FirstTouchRule]:
+    """The detections that need a baseline, by key."""
+    privileged = user_lower().isin(list(policy.priv2))
+    rules = [FirstTouchRule("sensitive_access_anomaly", "Sensitive object access anomaly", 70,
+                            either_has("ObjectName", "Statement", policy.scd), has_any("ObjectName", policy.scd)),
+             FirstTouchRule("privileged_unusual_object", "Privileged unusual object access", 75,
+                            privileged & has_any("ObjectName", policy.sens4p), privileged)]
+    return {r.key: r for r in rules}
+
+
+def first_touch_findings(fresh: DataFrame, rule: FirstTouchRule) -> DataFrame:
+    """Findings from the events that a rule judged to be first ones."""
+    return as_findings(fresh, rule.name, "SensitiveDataAccess", rule.score, WORDING[rule.key])
+
+
+def _first_touches(audit: DataFrame, key: str, as_of: datetime, policy: Policy) -> DataFrame:
+    rule = first_touch_rules(policy)[key]
+    lo, hi, _ = _window_bounds(as_of, timedelta(days=7), timedelta(days=1))
+    base = audit.where(F.col("EventTime").between(lo, hi) & rule.known).select("UserName", "ObjectName").distinct()
+    recent = audit.where((F.col("EventTime") > hi) & rule.judged)
+    return first_touch_findings(
+        recent.join(broadcast_if_small(base, policy.broadcast_max_rows), ["UserName", "ObjectName"], "left_anti"), rule)
+
+
 def sensitive_access_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                              policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Recent touches of the sensitive customer table new for the (user, object)."""
-    lo, hi, _ = _window_bounds(as_of, timedelta(days=7), timedelta(days=1))
-    recent = audit.where((F.col("EventTime") > hi)
-                         & either_has("ObjectName", "Statement", policy.scd))
-    base = (audit.where(F.col("EventTime").between(lo, hi) & has_any("ObjectName", policy.scd))
-            .select("UserName", "ObjectName").distinct())
-    base = broadcast_if_small(base, policy.broadcast_max_rows)
-    fresh = recent.join(base, ["UserName", "ObjectName"], "left_anti")
-    return as_findings(fresh, "Sensitive object access anomaly", "SensitiveDataAccess", 70,
-                       WORDING["sensitive_access_anomaly"])
+    return _first_touches(audit, "sensitive_access_anomaly", as_of, policy)
 
 
 def outside_working_hours(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
@@ -345,15 +372,7 @@ def out_of_role_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY,
 def privileged_unusual_object(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                               policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Privileged accounts touching a business-sensitive object new to them."""
-    lo, hi, _ = _window_bounds(as_of, timedelta(days=7), timedelta(days=1))
-    priv = user_lower().isin(list(policy.priv2))
-    recent = audit.where((F.col("EventTime") > hi) & priv & has_any("ObjectName", policy.sens4p))
-    base = (audit.where(F.col("EventTime").between(lo, hi) & priv)
-            .select("UserName", "ObjectName").distinct())
-    base = broadcast_if_small(base, policy.broadcast_max_rows)
-    fresh = recent.join(base, ["UserName", "ObjectName"], "left_anti")
-    return as_findings(fresh, "Privileged unusual object access", "SensitiveDataAccess", 75,
-                       WORDING["privileged_unusual_object"])
+    return _first_touches(audit, "privileged_unusual_object", as_of, policy)
 
 
 def object_enumeration(audit: DataFrame, n: int = 8, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -395,29 +414,37 @@ def cross_domain_access(audit: DataFrame, policy: Policy = DEFAULT_POLICY) -> Da
     return _by_rule(audit, "cross_domain_access", policy)
 
 
-def volume_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_seconds: int = 900,
-                   threshold: float = 1.5, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Users whose 15-minute batch counts over the last day rise above their trend."""
+def volume_hits(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_seconds: int = 900,
+                threshold: float = 1.5, by: Sequence[str] = ("UserName",)) -> DataFrame:
+    """Batch counts of the last day above the trend of their series: keys, EventTime, count, baseline, score."""
     from auditlens.operators.series import decompose_anomalies, make_series_range
     from auditlens.functions.timecols import floor_to
     start = floor_to(as_of - timedelta(days=1), step_seconds)
     end = floor_to(as_of, step_seconds)
     batches = audit.where(F.col("Action") == "BATCH COMPLETED")
-    series = make_series_range(batches, "EventTime", start, end, step_seconds, ["UserName"],
-                               include_end=True)
-    scored = decompose_anomalies(series, ["UserName"], threshold=threshold, seasonality=-1,
-                                 trend="linefit")
-    hits = scored.where((F.col("flag") == 1) & (F.col("count") > 20))
+    series = make_series_range(batches, "EventTime", start, end, step_seconds, by, include_end=True)
+    scored = decompose_anomalies(series, by, threshold=threshold, seasonality=-1, trend="linefit")
+    return (scored.where((F.col("flag") == 1) & (F.col("count") > 20))
+            .select(*by, F.col("bucket").alias("EventTime"), "count", "baseline", "score"))
+
+
+def volume_findings(hits: DataFrame) -> DataFrame:
+    """Findings from the rows of ``volume_hits``."""
     stmt = F.concat(F.lit("~"), F.col("count").cast("string"), F.lit(" queries in window (baseline "),
                     F.round(F.col("baseline"), 1).cast("decimal(38,1)").cast("string"), F.lit(")"))
-    prepared = hits.select(F.col("bucket").alias("EventTime"), "UserName",
-                           F.lit("").alias("DatabaseName"), F.lit("").alias("ObjectName"),
+    prepared = hits.select("EventTime", "UserName", F.lit("").alias("DatabaseName"), F.lit("").alias("ObjectName"),
                            stmt.alias("Statement"), "score")
     return as_findings(prepared, "Query volume anomaly", "BehaviorAnomaly",
                        (F.lit(50) + F.lit(10) * F.round(F.col("score"), 6)).cast("int"),
                        WORDING["volume_anomaly"])
 
 
+def volume_anomaly(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_seconds: int = 900,
+                   threshold: float = 1.5, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Users whose 15-minute batch counts over the last day rise above their trend."""
+    return volume_findings(volume_hits(audit, as_of, step_seconds, threshold))
+
+
 def event_findings(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Findings that each come from one event: all row rules in one pass, and the two that need a baseline."""
     return (apply_rules(audit, row_rules(policy)).unionByName(sensitive_access_anomaly(audit, as_of, policy))

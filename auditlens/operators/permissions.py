@@ -155,7 +155,7 @@ def _changes(statements: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield part.map(lambda s: [dict(zip(_CHANGES.elementType.names, c)) for c in permission_changes(s)])
 
 
-def _plain(name: str) -> Column:
+def plain_name(name: str) -> Column:
     """Lower-cased text without brackets and surrounding white space."""
     return F.lower(F.regexp_replace(F.regexp_replace(name, r"[\[\]]", ""), r"^\s+|\s+$", "")).alias(name)
 
@@ -163,7 +163,7 @@ def _plain(name: str) -> Column:
 def changes(audit: DataFrame) -> DataFrame:
     """One row per permission change that did not fail: subject columns, ends, At, By."""
     read = (audit.where(kw("Statement", CHANGE_KEYWORDS) & F.coalesce("Succeeded", F.lit(True)) & F.col("EventTime").isNotNull())
-            .select(_plain("ServerName"), _plain("DatabaseName"), "EventTime", _plain("UserName"),
+            .select(plain_name("ServerName"), plain_name("DatabaseName"), "EventTime", plain_name("UserName"),
                     F.explode(_changes("Statement")).alias("c")))
     return read.select("ServerName", "DatabaseName", F.col("c.permission").alias("Permission"),
                        F.col("c.securable").alias("Securable"), F.col("c.grantee").alias("Grantee"),

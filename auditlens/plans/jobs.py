@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditlens.functions.tsql import masked
-from auditlens.operators import (alerts, briefs, coverage, dashboard, enrich, evidence, findings, identity,
-                                 incidents, peers, permissions, profiles, reports, targeted)
+from auditlens.operators import (accuracy, alerts, backfill, breaches, briefs, coverage, dashboard, enrich, evidence,
+                                 findings, gaps, grant_use, identity, incidents, peers, permissions, profiles,
+                                 query_shapes, reports, targeted)
 from auditlens.plans.inputs import audit, native_audit, stored
 from auditlens.plans.tables import write_partitioned
 from auditlens.policy import DEFAULT_AS_OF
 from auditlens.session import run_dir
 from auditlens.sources import lookups, uploads
+from auditlens.sources.normalize import normalize_history
 from auditlens.sources.readers import read_table
 from auditlens.sources.schemas import AUDIT_COLUMNS, FINDING_COLUMNS, UNIFIED_COLUMNS
 
@@ -208,6 +210,44 @@ def incidents_job(spark: SparkSession, d: str) -> DataFrame:
     return incidents.incidents(findings_table(spark, d))
 
 
+def findings_backfill_job(spark: SparkSession, d: str, days: int = 30, table: str | None = None) -> DataFrame:
+    """The findings of each of the last ``days`` days, judged against the baseline of its own time.
+
+    ``table`` is the path of the table to extend; without it a new one is made.
+    """
+    from auditlens.plans.runs import read_runs, write_runs
+    table = table or run_dir(spark, "findings_by_run")
+    since = AS_OF - timedelta(days=days) - backfill.LOOKBACK
+    write_runs(backfill.findings_of_runs(audit(spark, d, since), AS_OF, days), backfill.run_times(AS_OF, days), table)
+    return read_runs(spark, table)
+
+
+def detection_accuracy_job(spark: SparkSession, d: str) -> DataFrame:
+    """The detections of the unified view measured against the labels stored with history."""
+    labelled = normalize_history(read_table(spark, d, "history_audit"), label="Label")
+    return accuracy.detection_accuracy(labelled, enrich.baseline_snapshot(audit(spark, d, WEEK_BEFORE), AS_OF), AS_OF)
+
+
+def audit_gaps_job(spark: SparkSession, d: str) -> DataFrame:
+    """Stretches in which a server sent no audit events, and how many it sent a week earlier."""
+    return gaps.audit_gaps(audit(spark, d), AS_OF)
+
+
+def breached_logins_job(spark: SparkSession, d: str) -> DataFrame:
+    """Successful logins that end a series of failed ones."""
+    return breaches.breached_logins(audit(spark, d))
+
+
+def grant_use_job(spark: SparkSession, d: str) -> DataFrame:
+    """What every granted permission or role was used for while it lasted."""
+    return grant_use.grant_use(permission_ledger_job(spark, d), audit(spark, d))
+
+
+def new_query_shapes_job(spark: SparkSession, d: str) -> DataFrame:
+    """Statements of the last day whose shape their account never ran before."""
+    return query_shapes.new_query_shapes(audit(spark, d), AS_OF)
+
+
 def daily_user_anomalies_job(spark: SparkSession, d: str) -> DataFrame:
     """Each user's daily batch counts over 90 days of stored history, scored."""
     from auditlens.operators.series import daily_user_anomalies

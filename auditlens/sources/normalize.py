@@ -111,9 +111,11 @@ def parse_event_log(raw: DataFrame) -> DataFrame:
     }))
 
 
-def normalize_history(raw: DataFrame) -> DataFrame:
+def normalize_history(raw: DataFrame, label: str | None = None) -> DataFrame:
     """Stored history rows as audit rows; the stored labels are dropped.
 
+    With ``label``, the stored detection name is kept in a column of that name.
+
     The event time is ``EventTime_t``; ``TimeGenerated`` is ingest time and is
     only the fallback when the event time is missing.
     """
@@ -135,7 +137,7 @@ def normalize_history(raw: DataFrame) -> DataFrame:
         "RawRecord": _s(raw, "Statement_s"),
         "Succeeded": F.lit(None).cast("boolean"),
         "AffectedRows": F.lit(None).cast("bigint"),
-    }))
+    }), *([_s(raw, "DetectionName_s").alias(label)] if label else []))
 
 
 def union_sources(*frames: DataFrame | None) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from auditlens.operators import (dashboard_sql, enrich_sql, findings_sql, identity_sql, peers_sql, profiles_sql,
+from auditlens.operators import (activity_sql, dashboard_sql, enrich_sql, findings_sql, identity_sql, peers_sql, profiles_sql,
                                  reports_sql, targeted_sql)
 from auditlens.plans import jobs
 from auditlens.sources import normalize_sql, uploads_sql
@@ -15,7 +15,7 @@ CASES = {
     "stored_audit_view": (jobs.stored_audit_view_job, normalize_sql.STORED_AUDIT_VIEW_SQL),
     "unified_audit": (jobs.unified_audit_job, enrich_sql.UNIFIED_AUDIT_SQL),
 }
-for _mod in (findings_sql, targeted_sql, reports_sql, dashboard_sql, identity_sql, peers_sql, profiles_sql, uploads_sql):
+for _mod in (activity_sql, findings_sql, targeted_sql, reports_sql, dashboard_sql, identity_sql, peers_sql, profiles_sql, uploads_sql):
     for _const in dir(_mod):
         if _const.endswith("_SQL") and not _const.startswith("_"):
             _name = _const[:-4].lower()
