@@ -1,26 +1,34 @@
-"""Licence notices in documents, found with DataFrame functions alone.
+"""Licence notices and whole licence texts in documents, found with DataFrame functions alone.
 
 Texts are cut into overlapping windows of word shingles.  A window is known by
 its smallest and largest member under several hash orders (MinHash, two bands
-per order); a notice is a candidate for a document when any band of any window equals a band of the
-notice's own windows.  A notice is then reported when the document holds at
-least ``CONTAINMENT`` of its shingles, counted exactly, and word for word the
-clause that tells the licence and its version from its relatives.
+per order).  A template is a candidate for a document when enough bands of the
+document's windows equal the template's own.  It is then reported when the
+document holds at least ``CONTAINMENT`` of its shingles, counted exactly, and
+word for word the clause that tells the licence from its relatives.
 
 The shortest notices have three shingles and lie whole inside some window of
 six.  An order misses them only if both its extremes are other shingles, which
 has probability one fifth, so ``ORDERS`` = 5 orders miss one in 3,000.  Longer
 notices fill whole windows and practically always meet.
+
+Whole licence texts are known by their ``KEYS`` smallest bands.  Those are the
+smallest of any window that holds them, so a document has nearly every one
+whose shingle it has: four fifths in a text just at the threshold, where
+one quarter is asked for.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW, STRIDE, ORDERS = 6, 3, 5
+KEYS = 64
 CONTAINMENT = 0.8
 
 _BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted"
@@ -63,6 +71,24 @@ def _common_notices() -> list[tuple[str, str, str, str]]:
 
 NOTICES = _common_notices()
 
+# What tells whole texts that share most of their words: a clause that must be
+# there and one that must not.
+_TELLING = {
+    "BSD-2-Clause": ("", _ENDORSE),
+    "BSD-3-Clause": (_ENDORSE, ""),
+    "LGPL-2.0": ("GNU Library General Public License", ""),
+    "LGPL-2.1": ("GNU Lesser General Public License", ""),
+}
+
+
+def common_templates(spark: SparkSession) -> DataFrame:
+    """license, kind, template, clause, foreign: common notices and the whole texts in ``license_texts``."""
+    rows = [(license, "notice", *rest) for license, *rest in NOTICES]
+    for file in sorted(resources.files(__package__).joinpath("license_texts").iterdir(), key=lambda f: f.name):
+        license = file.name.removesuffix(".txt")
+        rows.append((license, "text", file.read_text(encoding="utf-8"), *_TELLING.get(license, ("", ""))))
+    return spark.createDataFrame(rows, "license string, kind string, template string, clause string, foreign string")
+
 
 def _plain(text: Column) -> Column:
     """Lower-cased words with a space before and after each."""
@@ -95,28 +121,35 @@ def window_bands(shingles: Column) -> Column:
         F.array(s, *[reordered(s, k) for k in range(1, ORDERS)]), extremes)))
 
 
-def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str, str, str]] = NOTICES,
-                 containment: float = CONTAINMENT) -> DataFrame:
-    """doc_id, license, containment: a row per document and notice found in its whole text.
+def _constant(value: list, kind: str) -> Column:
+    """A literal of any nested type."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def find_licenses(docs: DataFrame, templates: DataFrame | None = None, containment: float = CONTAINMENT) -> DataFrame:
+    """doc_id, license, kind, containment: a row per document and template found in its whole text.
 
-    ``notices`` are (licence, notice, clause, foreign clause) templates, a
-    short list; a document must hold the clause and not the foreign one, and
-    '' asks for nothing.  Notices of fewer than three words match nothing.  Null, empty and very short texts
-    hold none; repeated documents are reported once per row.
+    ``templates`` has the columns of ``common_templates``, which are used
+    without it.  It is a short list of notices and licence texts, since every
+    task holds all of it.  A document must hold the clause and not the foreign
+    one; '' asks for nothing.  Templates with a null, or of fewer than three
+    words, match nothing.  Null, empty and very short texts hold none, and
+    texts of any length are searched whole; repeated documents are reported
+    once per row.
     """
-    given = docs.sparkSession.createDataFrame(list(notices), "license string, notice string, clause string, foreign string").dropna()
-    shingles = F.array_distinct(shingles_of(F.col("notice")))
-    rows = (given.select("license", shingles.alias("template"), window_bands(shingles_of(F.col("notice"))).alias("keys"),
+    given = common_templates(docs.sparkSession) if templates is None else templates
+    shingles = shingles_of(F.col("template"))
+    bands = F.array_sort(F.array_distinct(window_bands(shingles)))
+    rows = (given.select("license", "kind", F.array_distinct(shingles).alias("shingles"), F.slice(bands, 1, KEYS).alias("keys"),
+                         F.when(F.size(bands) > KEYS, KEYS // 4).otherwise(1).alias("least"),
                          _plain(F.col("clause")).alias("clause"), _plain(F.col("foreign")).alias("foreign"))
-            .dropna().collect())
-    longs = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
-    templates = F.array(*[F.struct(F.lit(r.license).alias("license"), longs(r.template).alias("template"),
-                                   longs(r["keys"]).alias("keys"), F.lit(r.clause).alias("clause"),
-                                   F.lit(r.foreign).alias("foreign")) for r in rows])
-    known = longs(sorted({k for r in rows for k in r["keys"]}))
-    candidates = _once(F.array_intersect(window_bands(F.col("shingles")), known),
-                       lambda met: F.filter(templates, lambda t: F.arrays_overlap(t["keys"], met)))
-    share = F.size(F.array_intersect("found.template", "shingles")) / F.size("found.template")
+            .dropna())
+    held = [r.asDict() for r in rows.collect()]
+    known = _constant(sorted({k for r in held for k in r["keys"]}), "array<bigint>")
+    all_templates = _constant(held, f"array<{rows.schema.simpleString()}>")
+    candidates = _once(F.array_intersect(window_bands(F.col("shingles")), known), lambda met: F.when(F.size(met) > 0, F.filter(
+        all_templates, lambda t: F.size(F.array_intersect(t["keys"], met)) >= t["least"])))
+    share = F.size(F.array_intersect("found.shingles", "shingles")) / F.size("found.shingles")
     words, foreign = _plain(F.col("text")), F.col("found.foreign")
     return (docs.select("doc_id", F.col("text").cast("string").alias("text"))
             .select("doc_id", "text", shingles_of(F.col("text")).alias("shingles"))
@@ -124,9 +157,9 @@ def find_notices(docs: DataFrame, notices: Sequence[tuple[str, str, str, str]] =
             .select("doc_id", "text", "shingles", F.explode_outer(candidates).alias("found"))
             .where((share >= containment) & F.contains(words, F.col("found.clause"))
                    & ((foreign == " ") | ~F.contains(words, foreign)))
-            .select("doc_id", "found.license", share.alias("containment")))
+            .select("doc_id", "found.license", "found.kind", share.alias("containment")))
 
 
 def scan_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences in the whole ``documents`` table of a folder."""
-    return find_notices(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return find_licenses(spark.read.parquet(f"{tables_dir}/documents.parquet"))

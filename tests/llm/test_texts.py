@@ -186,7 +186,7 @@ def test_licence_notices(spark):
     filler = " ".join(f"word{i}" for i in range(40))
     texts = [f"{filler} Released under the MIT License. {filler}", f"{filler}. Licensed under the Apache License,\nVersion 2.0",
              f"{filler} released the license", None, "", "two words"]
-    got = {(r.doc_id, r.license) for r in licenses.find_notices(frame(spark, texts)).collect()}
+    got = {(r.doc_id, r.license) for r in licenses.find_licenses(frame(spark, texts)).collect()}
     assert got == {(0, "MIT"), (1, "Apache-2.0")}
 
 
@@ -201,10 +201,52 @@ def test_licences_are_told_from_their_relatives(spark):
              ("Licensed under the Apache License, Version 1.1", None), ("dedicated under CC0 1.0 Universal", "CC0-1.0")]
     filler = " ".join(f"word{i}" for i in range(40))
     docs = spark.createDataFrame([(i, f"{filler} {t}. {filler}") for i, (t, _) in enumerate(cases)], "doc_id long, text string")
-    got = sorted((r.doc_id, r.license) for r in licenses.find_notices(docs).collect())
+    got = sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect())
     assert got == [(i, name) for i, (_, name) in enumerate(cases) if name]
 
 
+def word_triples(text):
+    words = [w for w in re.split(r"[\W_]+", text.lower()) if w]
+    return set(zip(words, words[1:], words[2:]))
+
+
+def test_whole_licence_texts_equal_an_exact_containment_count(spark):
+    rnd = random.Random(6)
+    texts = {r.license: r for r in licenses.common_templates(spark).where("kind = 'text'").collect()}
+    docs = []
+    for r in texts.values():
+        words = r.template.split(" ")
+        for changed in (0, 0.03, 0.06, 0.2):  # from an exact copy to one well below the threshold
+            copy = " ".join("other" if rnd.random() < changed else w for w in words)
+            docs.append(f"file header {copy} int main")
+        docs += [" ".join(words[:len(words) * part // 20]) for part in (10, 15, 17)]
+    docs += ["\n".join(r.template for r in texts.values()), "the terms of the license " * 20_000, None, ""]
+    plain = lambda t: " " + " ".join(w for w in re.split(r"[\W_]+", t.lower()) if w) + " "
+    want = set()
+    for i, text in enumerate(docs):
+        held, all_words = word_triples(text or ""), plain(text or "")
+        for name, r in texts.items():
+            own = word_triples(r.template)
+            if (len(own & held) >= 0.8 * len(own) and (not r.clause or plain(r.clause) in all_words)
+                    and not (r.foreign and plain(r.foreign) in all_words)):
+                want.add((i, name))
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    found = licenses.find_licenses(table).where("kind = 'text'").collect()
+    assert {(r.doc_id, r.license) for r in found} == want and len(found) == len(want)
+    exact = {(7 * i, name) for i, name in enumerate(texts)}
+    assert exact <= want and {n for i, n in want if i % 7 == 0 and i < 7 * len(texts)} == set(texts)
+    assert sum(i % 7 == 0 and i < 7 * len(texts) for i, _ in want) == len(texts)  # no relative is named as well
+
+
+def test_licences_from_a_given_table(spark):
+    own = spark.createDataFrame([("Own-1", "notice", "you may copy this only on Sundays", "", ""), ("Short", "notice", "do it", "", ""),
+                                 ("Null", "notice", None, "", "")], licenses.common_templates(spark).schema)
+    docs = spark.createDataFrame([(1, "Note: you may copy this only on sundays."), (2, "Released under the MIT License"), (3, "do it")],
+                                 "doc_id long, text string")
+    assert [(r.doc_id, r.license) for r in licenses.find_licenses(docs, own).collect()] == [(1, "Own-1")]
+    assert licenses.find_licenses(docs.limit(0)).count() == licenses.find_licenses(docs, own.limit(0)).count() == 0
+
+
 def best_segments(scores):
     """Maximal segments by their definition: take the best one, then both sides of it."""
     if not scores or max(scores) <= 0:
