@@ -6,7 +6,8 @@ from datetime import datetime, timedelta, timezone
 
 from auditlens.operators.alerts import alert_replay
 from auditlens.operators.enrich import baseline_snapshot, enrich
-from auditlens.plans.streams import native_stream
+from auditlens.plans.jobs import unified_audit_job
+from auditlens.plans.streams import native_stream, unified_audit_stream_job
 from auditlens.sources.normalize import normalize_native
 from auditlens.sources.schemas import NATIVE, UNIFIED_COLUMNS
 from auditlens.streaming.alerts import (ALERT_COLUMNS, dropped_rows, late_alerts, settled_alerts,
@@ -107,3 +108,13 @@ def test_unified_stream_equals_batch(spark):
     batch = enrich(audit, T0 + timedelta(hours=12))
     assert _rows(streamed, UNIFIED_COLUMNS) == _rows(batch, UNIFIED_COLUMNS)
     assert base.count() == baseline_snapshot(audit, T0 + timedelta(hours=12)).count()
+
+
+def test_unified_stream_reads_a_table_of_several_files_and_an_absent_one(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    assert unified_audit_stream_job(spark, folder).count() == 0
+    for rows in _chunks():
+        _write(spark, rows, f"{folder}/sql_audit_log.parquet")
+    streamed = _rows(unified_audit_stream_job(spark, folder), UNIFIED_COLUMNS)
+    assert len(streamed) == sum(map(len, _chunks()))
+    assert streamed == _rows(unified_audit_job(spark, folder), UNIFIED_COLUMNS)
