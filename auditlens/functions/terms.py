@@ -40,20 +40,26 @@ def _term_body(member: str) -> str:
     return _escape(lead) + body + _escape(trail)
 
 
+def _starting(members: Iterable[str]) -> str:
+    """Look-ahead for the first characters of the members, which rules out most places of a text at once."""
+    return "(?=[" + "".join(sorted({_escape(m[0]) for m in members})) + "])"
+
+
 def term_pattern(members: Iterable[str]) -> str:
     """Regex for ``has any of members`` (whole terms, any case)."""
-    alts = []
+    members, by_edge = list(members), {}
     for m in members:
         left = f"(?<![{_TERM_CHARS}])" if m[0].isalnum() else ""
         right = f"(?![{_TERM_CHARS}])" if m[-1].isalnum() else ""
-        alts.append(left + _term_body(m) + right)
-    return "(?i)(?:" + "|".join(alts) + ")"
+        by_edge.setdefault(left, []).append(_term_body(m) + right)
+    return f"(?i){_starting(members)}(?:" + "|".join(f"{left}(?:{'|'.join(alts)})" for left, alts in by_edge.items()) + ")"
 
 
 def keyword_pattern(keywords: Iterable[str]) -> str:
     """Regex for ``kw(keywords)``: whole keywords, any case, any white space."""
-    alts = [r"\s+".join(_escape(w) for w in k.split()) for k in keywords]
-    return (f"(?i)(?<![{_WORD_CHARS}])(?:" + "|".join(alts) + f")(?![{_WORD_CHARS}])")
+    words = [k.split() for k in keywords]
+    alts = [r"\s+".join(map(_escape, w)) for w in words]
+    return (f"(?i){_starting(w[0] for w in words)}(?<![{_WORD_CHARS}])(?:" + "|".join(alts) + f")(?![{_WORD_CHARS}])")
 
 
 def has_any(col: Column | str, members: Iterable[str] | str) -> Column:

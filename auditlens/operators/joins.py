@@ -1,4 +1,4 @@
-"""Join helpers with a checked broadcast size."""
+"""Frames stored once for several uses, and joins with a checked broadcast size."""
 
 from __future__ import annotations
 
@@ -17,11 +17,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    stored = df.checkpoint(eager=True) if _has_checkpoint_dir(df) else df
+    stored = stored_once(df)
     n = stored.limit(max_rows + 1).count()
     return F.broadcast(stored) if n <= max_rows else stored
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the checkpoint folder, or as it is where the session names none."""
+    return df.checkpoint(eager=True) if _has_checkpoint_dir(df) else df
+
+
 def _has_checkpoint_dir(df: DataFrame) -> bool:
     """Whether the session names a checkpoint folder (else the side is counted as is)."""
     spark = df.sparkSession

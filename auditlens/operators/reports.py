@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from auditlens.functions.lists import distinct_values
 from auditlens.functions.terms import has_any, kw
 from auditlens.functions.timecols import bucket_start, ts_lit, utc_hour, utc_weekday
-from auditlens.operators.joins import broadcast_if_small
+from auditlens.operators.joins import broadcast_if_small, stored_once
 from auditlens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 
 
 def newest_first(df: DataFrame) -> DataFrame:
-    """Newest rows first; equal times are ordered by the remaining columns."""
+    """Newest rows first; equal times are ordered by the remaining columns.
+
+    A sort reads its rows twice, the first time to find the ranges.  They are
+    stored before, so that the events behind them are searched once.
+    """
     rest = [F.col(c).asc() for c in df.columns if c != "EventTime"]
-    return df.orderBy(F.col("EventTime").desc(), *rest)
+    return stored_once(df).orderBy(F.col("EventTime").desc(), *rest)
 
 
 def _count(name: str = "Events"):
