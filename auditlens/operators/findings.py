@@ -27,6 +27,8 @@ from auditlens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 from auditlens.sources.schemas import FINDING_COLUMNS
 
 FAILED_LOGIN_ACTIONS = ("DATABASE AUTHENTICATION FAILED", "LOGIN FAILED")
+# A volume anomaly has more batches than this in its bucket.
+MIN_BATCHES = 20
 
 # Reason and recommended action per detection.  ``{Name}`` stands for the row's
 # column of that name or for a value that the detection works out.
@@ -422,9 +424,9 @@ def volume_hits(audit: DataFrame, as_of: datetime = DEFAULT_AS_OF, step_seconds:
     start = floor_to(as_of - timedelta(days=1), step_seconds)
     end = floor_to(as_of, step_seconds)
     batches = audit.where(F.col("Action") == "BATCH COMPLETED")
-    series = make_series_range(batches, "EventTime", start, end, step_seconds, by, include_end=True)
+    series = make_series_range(batches, "EventTime", start, end, step_seconds, by, include_end=True, above=MIN_BATCHES)
     scored = decompose_anomalies(series, by, threshold=threshold, seasonality=-1, trend="linefit")
-    return (scored.where((F.col("flag") == 1) & (F.col("count") > 20))
+    return (scored.where((F.col("flag") == 1) & (F.col("count") > MIN_BATCHES))
             .select(*by, F.col("bucket").alias("EventTime"), "count", "baseline", "score"))
 
 

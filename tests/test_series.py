@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditlens.operators.series import (decompose_anomalies, decompose_values, detect_period,
                                         make_series_range)
-from tests.conftest import audit_rows
+from tests.conftest import audit_rows, ts
 
 
 def test_flat_series_has_no_anomalies():
@@ -61,3 +61,10 @@ def test_decompose_in_spark_matches_numpy(spark):
     _, score, flag = decompose_values(np.array(y))
     assert [r.flag for r in out] == flag.tolist()
     assert [r.score for r in out] == score.tolist()
+
+
+def test_accounts_that_never_exceed_the_least_count_get_no_series(spark):
+    rows = audit_rows(spark, [{"UserName": u, "EventTime": "2026-11-30T12:00:00"} for u in ["busy"] * 3 + ["calm"] * 2])
+    start = ts("2026-11-30T11:45:00")
+    series = make_series_range(rows, "EventTime", start, ts("2026-11-30T12:30:00"), 900, ["UserName"], above=2)
+    assert sorted((r.UserName, r["count"]) for r in series.collect()) == [("busy", 0), ("busy", 0), ("busy", 3)]
