@@ -14,12 +14,15 @@ multi-word keyword.  Keywords inside comments and literals match too.
 
 Each list becomes one alternation pattern, built once on the driver and
 compiled once per task, so matching stays inside whole-stage code generation.
+Most texts lack the members' words altogether.  A plain search for these is
+much cheaper than a pattern, so it comes first.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,11 +65,21 @@ def keyword_pattern(keywords: Iterable[str]) -> str:
     return (f"(?i){_starting(w[0] for w in words)}(?<![{_WORD_CHARS}])(?:" + "|".join(alts) + f")(?![{_WORD_CHARS}])")
 
 
+def _found(text: Column, members: Iterable[str], words: str, pattern: str) -> Column:
+    """Whether ``pattern`` occurs, looked for only in texts that hold the longest word of a member."""
+    longest = {max(re.findall(words, m), key=len, default="").lower() for m in members}
+    match = text.rlike(pattern)
+    if all(w and w.isascii() for w in longest):
+        needed = sorted(w for w in longest if not any(other in w for other in longest - {w}))
+        match = reduce(Column.__or__, (F.lower(text).contains(w) for w in needed)) & match
+    return F.coalesce(match, F.lit(False))
+
+
 def has_any(col: Column | str, members: Iterable[str] | str) -> Column:
     """True when ``col`` has any member as a whole term (null text is false)."""
     members = [members] if isinstance(members, str) else list(members)
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(term_pattern(members)), F.lit(False))
+    return _found(c, members, f"[{_TERM_CHARS}]+", term_pattern(members))
 
 
 def names(col: Column | str, name: str) -> Column:
@@ -98,7 +111,8 @@ def column_has(col: Column | str, member: Column | str) -> Column:
 def kw(col: Column | str, keywords: Iterable[str]) -> Column:
     """True when ``col`` contains any keyword between word boundaries."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(c.rlike(keyword_pattern(keywords)), F.lit(False))
+    keywords = list(keywords)
+    return _found(c, keywords, r"\S+", keyword_pattern(keywords))
 
 
 def contains_ci(col: Column | str, members: Iterable[str]) -> Column:

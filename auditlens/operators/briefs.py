@@ -16,6 +16,8 @@ from auditlens.functions.timecols import MICROS_PER_SECOND
 from auditlens.functions.tsql import masked
 from auditlens.operators.evidence import EVIDENCE_COLUMNS, MAX_CHARS, PROMPTS, pack_evidence_by
 from auditlens.operators.incidents import account_name
+from auditlens.operators.joins import broadcast_if_small
+from auditlens.policy import DEFAULT_POLICY
 
 STATEMENT_CHARS = 300
 
@@ -32,6 +34,8 @@ def incident_briefs(cases: DataFrame, unified: DataFrame, after: timedelta = tim
     # Incidents meet events on the days that they cover.
     spans = (cases.select(F.col("UserName").alias("account"), F.unix_micros("StartTime").alias("low"), until.alias("high"), "StartTime")
              .withColumn("day", F.explode(F.sequence(F.floor(F.col("low") / day), F.floor(F.col("high") / day)))))
+    # Incidents are few beside the events, whose statements then stay where they are read.
+    spans = broadcast_if_small(spans, DEFAULT_POLICY.broadcast_max_rows)
     at = F.unix_micros("EventTime")
     near = (unified.withColumn("account", account_name()).withColumn("day", F.floor(at / day)).join(spans, ["account", "day"])
             .where((at >= F.col("low")) & (at < F.col("high"))))

@@ -198,9 +198,11 @@ def apply_rules(audit: DataFrame, rules: Sequence[RowRule]) -> DataFrame:
             F.lit(r.name).alias("DetectionName"), F.lit(r.category).alias("RiskCategory"), F.lit(r.score).alias("AnomalyScore"),
             reason.alias("Reason"), action.alias("RecommendedAction")))
 
-    found = F.filter(F.array(*map(finding, rules)), lambda f: f.isNotNull())
-    copied = [c for c in FINDING_COLUMNS if c in audit.columns]
-    return audit.select(*copied, *_source(audit), F.explode(found).alias("f")).select(*copied, "f.*", *_source(audit))
+    copied = [*(c for c in FINDING_COLUMNS if c in audit.columns), *_source(audit)]
+    # As a column of its own the array is worked out by generated code, with tests that rules share done once.
+    judged = audit.select(*copied, F.array(*map(finding, rules)).alias("_found"))
+    return (judged.select(*copied, F.explode(F.filter("_found", lambda f: f.isNotNull())).alias("f"))
+            .select(*(c for c in copied if c != "_source"), "f.*", *_source(audit)))
 
 
 def _by_rule(audit: DataFrame, key: str, policy: Policy) -> DataFrame:

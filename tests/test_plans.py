@@ -5,6 +5,7 @@ import os
 import pytest
 
 from auditlens.plans import jobs
+from tests.conftest import audit_rows
 
 PLAN_JOBS = ["unified_audit", "high_risk_statement", "failed_login_burst", "cross_domain_access",
              "outside_working_hours", "out_of_role_access", "object_enumeration", "alert_replay",
@@ -36,3 +37,11 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_recent_questions_skip_old_history(spark, data_root, name):
     plan = _plan(getattr(jobs, f"{name}_job")(spark, os.path.join(data_root, "sf0.001")))
     assert "Or(GreaterThanOrEqual(EventTime_t," in plan
+
+
+def test_row_rules_are_judged_by_generated_code(spark):
+    from auditlens.operators.findings import apply_rules, row_rules
+    rows = audit_rows(spark, [{"UserName": "ann", "Statement": "DROP TABLE a"}])
+    plan = apply_rules(rows, row_rules())._jdf.queryExecution().executedPlan().toString()
+    # What stands inside the generator is interpreted for each row.
+    assert "RLIKE" in plan and not [line for line in plan.splitlines() if "Generate explode" in line and "RLIKE" in line]

@@ -55,3 +55,8 @@ def test_keywords(spark, text, expected):
 def test_substring_match_counts_lookalikes(spark):
     text = "DELETE FROM payments.WireTransfersArchive"
     assert _eval(spark, text, lambda c: contains_ci(c, ["WireTransfers"])) is True
+
+
+@pytest.mark.parametrize("text", ["aLTer\t ROLE x", "é ALTER  role", "sp_AddRoleMember 'a'"])
+def test_keywords_of_several_words_in_any_case(spark, text):
+    assert _eval(spark, text, lambda c: kw(c, (k for k in ["DROP USER", "ALTER ROLE", "sp_addrolemember"])))

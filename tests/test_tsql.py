@@ -4,10 +4,16 @@ import random
 
 import pytest
 
-from auditlens.functions.tsql import mask_statement
+from auditlens.functions.tsql import mask_statement, masked
 from auditlens.operators.permissions import permission_changes
 
 
+def test_masked_column_equals_masked_statements(spark):
+    texts = ["SELECT a1 FROM b", "SELECT 1", "a.5 .5 [6 x]", "x\u0663 \u0663", "a--b", "a/*b*/c", "'a'", '"a', "é 1", "@p3", "a-1", "", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", masked("t").alias("m")).orderBy("i").collect()
+    assert [r.m for r in got] == [t if t is None else mask_statement(t) for t in texts]
+
+
 @pytest.mark.parametrize("statement, masked", [
     ("SELECT TOP 25 * FROM recon_03 WHERE x = 1.5e3", "SELECT TOP ? * FROM recon_03 WHERE x = ?"),
     ("a = .5 AND b.c1 = -7", "a = ? AND b.c1 = -?"),
