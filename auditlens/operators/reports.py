@@ -18,14 +18,15 @@ from auditlens.operators.joins import broadcast_if_small, stored_once
 from auditlens.policy import DEFAULT_AS_OF, DEFAULT_POLICY, Policy
 
 
-def newest_first(df: DataFrame) -> DataFrame:
+def newest_first(df: DataFrame, store: bool = True) -> DataFrame:
     """Newest rows first; equal times are ordered by the remaining columns.
 
     A sort reads its rows twice, the first time to find the ranges.  They are
-    stored before, so that the events behind them are searched once.
+    stored before, so that the events behind them are searched once.  Without
+    ``store`` they are not, for questions about the last days only.
     """
     rest = [F.col(c).asc() for c in df.columns if c != "EventTime"]
-    return stored_once(df).orderBy(F.col("EventTime").desc(), *rest)
+    return (stored_once(df) if store else df).orderBy(F.col("EventTime").desc(), *rest)
 
 
 def _count(name: str = "Events"):
@@ -179,7 +180,7 @@ def first_time_sensitive(u: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     return (u.where(sens & (F.col("EventTime") > hi))
             .join(base, ["UserName", "ObjectName"], "left_anti")
             .select("EventTime", "UserName", "ObjectName", "DatabaseName", "Statement")
-            .transform(newest_first))
+            .transform(newest_first, store=False))
 
 
 def off_hours_privileged(u: DataFrame) -> DataFrame:
